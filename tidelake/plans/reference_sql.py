@@ -1,0 +1,6 @@
+"""DuckDB SQL stating what some reports return, computed from the raw tables.
+
+Used by the tests as an independent check of the Spark plans.
+"""
+
+ORACLES: dict[str, str] = {}
