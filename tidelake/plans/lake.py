@@ -130,7 +130,7 @@ def registered_columns(spark: SparkSession, database: str, tables) -> DataFrame:
     """One row per table and column position: data columns in file order, then the partition keys."""
     rows = []
     for name in tables:
-        for i, c in enumerate(spark.catalog.listColumns(name, database), start=1):
+        for i, c in enumerate(spark.catalog.listColumns(f"{quote(database)}.{quote(name)}"), start=1):
             rows.append((name, i, c.name, c.dataType, bool(c.isPartition)))
     return spark.createDataFrame(rows, "table_name string, col_index int, column_name string, data_type string, is_partition boolean")
 
@@ -183,7 +183,7 @@ def report_drift(spark: SparkSession, database: str, name: str) -> DataFrame:
     files are never split, so one task reads each file from its start and
     the line with the smallest row id within a file is its first.
     """
-    declared = [c.name for c in spark.catalog.listColumns(name, database) if not c.isPartition]
+    declared = [c.name for c in spark.catalog.listColumns(f"{quote(database)}.{quote(name)}") if not c.isPartition]
     location = table_location(spark, database, name)
     lines = spark.read.text(location).select(
         F.col("_metadata.file_path").alias("file_path"), "value", F.monotonically_increasing_id().alias("_rid")
