@@ -27,7 +27,7 @@ def strip_control_chars(c, chars: str = "\n\t") -> Column:
 
 
 def extract_log_field(line, key: str) -> Column:
-    """Value of ``key(...)`` in a firewall log line.
+    r"""Value of ``key(...)`` in a firewall log line.
 
     The value runs from the first occurrence of ``key(`` anywhere in the line
     (keys are not anchored, so ``time(`` also matches inside
@@ -35,9 +35,10 @@ def extract_log_field(line, key: str) -> Column:
     parenthesis or a value holding a carriage return gives ''. A null line
     gives null.
 
-    One lazy regular expression anchored at the line start finds the first
-    occurrence; it stays a single expression per field, so plans that
-    repeat it (a pushed-down filter) stay small.
+    The leftmost match of ``key\(([^)]*)\)`` always starts at the first
+    ``key(``: if no ``)`` follows that one, none follows a later one either.
+    Each field refers to the line once, so a filter that Spark pushes below
+    the extraction repeats no work.
     """
-    value = F.regexp_extract(_col(line), "(?s)^.*?" + re.escape(key) + r"\(([^)]*)\)", 1)
-    return F.when(value.contains("\r"), F.lit("")).otherwise(value)
+    value = F.regexp_extract(_col(line), re.escape(key) + r"\(([^)]*)\)", 1)
+    return F.regexp_replace(value, "(?s)^.*\r.*$", "")
