@@ -1,0 +1,22 @@
+"""Request-log reports against DuckDB statements of the same results."""
+
+import duckdb
+import pytest
+
+from tidelake import jobs
+from tidelake.plans.reference_sql import ORACLES
+
+
+def _norm(rows):
+    return sorted(tuple("" if v is None else str(v) for v in r) for r in rows)
+
+
+@pytest.mark.parametrize("name", sorted(ORACLES))
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_matches_reference_sql(spark, request, name, which):
+    tables = request.getfixturevalue(which)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW request_logs AS SELECT * FROM read_parquet('{tables}/request_logs.parquet')")
+    expected = con.execute(ORACLES[name]).fetchall()
+    got = getattr(jobs, name)(spark, tables).collect()
+    assert _norm(got) == _norm(expected)

@@ -1,6 +1,63 @@
-"""DuckDB SQL stating what some reports return, computed from the raw tables.
+"""DuckDB SQL stating what some request-log reports return, computed straight from request_logs.
 
-Used by the tests as an independent check of the Spark plans.
+Each constant is an independent statement of a report, used by the tests
+to check the Spark plans. Field extraction follows the same rule: the text
+from the first ``key(`` to the next ``)``, '' when missing or holding a
+carriage return.
 """
 
-ORACLES: dict[str, str] = {}
+
+def _field(key: str) -> str:
+    value = f"regexp_extract(line, '{key}\\(([^)]*)\\)', 1)"
+    return f"CASE WHEN contains({value}, chr(13)) THEN '' ELSE {value} END AS {key}"
+
+
+_FIELDS = (
+    "WITH lines AS (SELECT topic, kafka_partition, kafka_offset, "
+    "replace(replace(try(decode(payload)), chr(10), ''), chr(9), '') AS line FROM request_logs), "
+    "fields AS (SELECT topic, kafka_partition, kafka_offset, "
+    + ", ".join(_field(k) for k in ("real_client_ip", "request_method", "request_path", "time"))
+    + " FROM lines), "
+    "kept AS (SELECT * FROM fields WHERE starts_with(request_path, '/launch/entries') AND request_method = 'POST')"
+)
+
+STRIPPED_REQUEST_LINES_SQL = (
+    "SELECT topic, kafka_partition, kafka_offset, "
+    "replace(replace(try(decode(payload)), chr(10), ''), chr(9), '') AS line FROM request_logs"
+)
+
+ENTRY_REQUESTS_SQL = _FIELDS + " SELECT topic, kafka_partition, kafka_offset, request_method, request_path FROM kept"
+
+ENTRY_REQUESTS_PER_CLIENT_DAY_SQL = (
+    _FIELDS
+    + ", dated AS (SELECT real_client_ip, CASE WHEN regexp_full_match(trim(time), "
+    "'\\d{4}(-\\d{1,2}(-\\d{1,2}([T ].*)?)?)?') THEN try(make_date("
+    "CAST(regexp_extract(trim(time), '^(\\d{4})', 1) AS INTEGER), "
+    "CAST(coalesce(nullif(regexp_extract(trim(time), '^\\d{4}-(\\d{1,2})', 1), ''), '1') AS INTEGER), "
+    "CAST(coalesce(nullif(regexp_extract(trim(time), '^\\d{4}-\\d{1,2}-(\\d{1,2})', 1), ''), '1') AS INTEGER))) "
+    "END AS d FROM kept) "
+    "SELECT CAST(year(d) AS INTEGER) AS year, strftime(d, '%m') AS month, strftime(d, '%d') AS day, "
+    "real_client_ip, count(*) AS n FROM dated GROUP BY ALL"
+)
+
+TOP_ENTRY_CLIENT_IPS_SQL = (
+    _FIELDS
+    + ", counts AS (SELECT real_client_ip, count(*) AS n FROM kept GROUP BY real_client_ip) "
+    "SELECT CAST(row_number() OVER (ORDER BY n DESC, real_client_ip ASC) AS INTEGER) AS rank, real_client_ip, n "
+    "FROM counts ORDER BY n DESC, real_client_ip ASC LIMIT 10"
+)
+
+FIRST_COPY_PER_PAYLOAD_SQL = (
+    "SELECT topic, kafka_partition, kafka_offset, copies FROM ("
+    "SELECT topic, kafka_partition, kafka_offset, count(*) OVER (PARTITION BY payload) AS copies, "
+    "row_number() OVER (PARTITION BY payload ORDER BY kafka_ts, kafka_partition, kafka_offset) AS rn "
+    "FROM request_logs WHERE payload IS NOT NULL) WHERE rn = 1"
+)
+
+ORACLES: dict[str, str] = {
+    "strip_request_control_chars": STRIPPED_REQUEST_LINES_SQL,
+    "filter_entry_requests": ENTRY_REQUESTS_SQL,
+    "requests_per_client_day": ENTRY_REQUESTS_PER_CLIENT_DAY_SQL,
+    "top_client_ips": TOP_ENTRY_CLIENT_IPS_SQL,
+    "dedupe_request_messages": FIRST_COPY_PER_PAYLOAD_SQL,
+}
