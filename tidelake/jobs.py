@@ -216,15 +216,29 @@ def _lake(spark: SparkSession, name: str) -> LakePaths:
     return LakePaths(new_run_folder(spark, name))
 
 
+def _replay(spark: SparkSession, tables: str, name: str, max_files_per_trigger=None) -> DataFrame:
+    """A stored table replayed as a stream, spread over all cores when it is stored as few large files.
+
+    A shard stream or topic delivers one partition per shard or topic
+    partition; a replayed file delivers one per file split, so a table kept
+    in a single row group is re-spread like a batch input (see ``spread``).
+    """
+    path = f"{tables.rstrip('/')}/{name}.parquet"
+    stream = table_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
+    cores = spark.sparkContext.defaultParallelism
+    if table(spark, tables, name).rdd.getNumPartitions() < cores:
+        return stream.repartition(cores)
+    return stream
+
+
 def change_stream(spark: SparkSession, tables: str, max_files_per_trigger=None) -> DataFrame:
     """change_records replayed as a stream of record payloads, as the shard stream delivers them."""
-    return table_stream(spark, f"{tables.rstrip('/')}/change_records.parquet", max_files_per_trigger=max_files_per_trigger)
+    return _replay(spark, tables, "change_records", max_files_per_trigger)
 
 
 def request_stream(spark: SparkSession, tables: str, max_files_per_trigger=None) -> DataFrame:
     """request_logs replayed as a stream of message payloads, as the topic delivers them."""
-    stream = table_stream(spark, f"{tables.rstrip('/')}/request_logs.parquet", max_files_per_trigger=max_files_per_trigger)
-    return stream.select(F.col("payload").alias("value"))
+    return _replay(spark, tables, "request_logs", max_files_per_trigger).select(F.col("payload").alias("value"))
 
 
 def ingest_changes(spark: SparkSession, tables: str, paths: LakePaths) -> str:

@@ -30,9 +30,11 @@ def extract_log_fields(df: DataFrame, col_name: str = LINE, keys=LOG_FIELDS, kee
 def filter_requests(df: DataFrame, path_prefix: str = "/launch/entries", method: str = "POST") -> DataFrame:
     """Keep entry submissions: case-sensitive path prefix and method equality.
 
-    Null or missing fields never pass; the response status is ignored.
+    Null or missing fields never pass; the response status is ignored. The
+    method is tested first: it sits before the long body in a log line, so
+    other methods are rejected without scanning for the path.
     """
-    return df.where(F.col("request_path").startswith(path_prefix) & (F.col("request_method") == F.lit(method)))
+    return df.where((F.col("request_method") == F.lit(method)) & F.col("request_path").startswith(path_prefix))
 
 
 def parse_json_columns(df: DataFrame, schemas: dict) -> DataFrame:
