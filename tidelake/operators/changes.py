@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.functions.text import decode_payload
+from tidelake.operators.nested import computed_once
 from tidelake.layouts import (
     EMBEDDED_LEAVES,
     IMAGE_ATTRIBUTES,
@@ -47,11 +48,13 @@ def parse_change_envelope(
     """Parse the change JSON in ``col`` (bytes or text) into a struct column ``alias``.
 
     Only the row images in ``images`` are part of the parse schema, so an
-    image the caller never reads is never built. ``keep`` lists the columns
+    image the caller never reads is never built. The envelope is parsed
+    once per record even when later filters read parsed fields (see
+    ``computed_once``). ``keep`` lists the columns
     carried along (default: all but ``col``).
     """
     schema = change_envelope_schema(images, attributes)
-    return df.select(*_keep(df, keep, drop=(col,)), F.from_json(decode_payload(col), schema).alias(alias))
+    return computed_once(df, F.from_json(decode_payload(col), schema), alias, _keep(df, keep, drop=(col,)))
 
 
 def change_metadata_columns(envelope: str = ENVELOPE) -> list[Column]:

@@ -16,6 +16,19 @@ def col(name: str) -> Column:
     return F.col(quote(name))
 
 
+def computed_once(df: DataFrame, expr: Column, alias: str, keep) -> DataFrame:
+    """``keep`` columns plus ``expr`` as ``alias``, computed exactly once per row.
+
+    Spark pushes a filter below the projection that computes the columns it
+    reads, copying the expression into the filter; for a JSON parse or a
+    whole-line rewrite that doubles the work. The value is produced through
+    a one-element ``explode`` instead: a filter on a generated column stays
+    above the generator, so the expression is evaluated once, after any
+    repartitioning below it.
+    """
+    return df.select(*[col(c) for c in keep], F.explode(F.array(expr)).alias(alias))
+
+
 def project_columns(df: DataFrame, columns) -> DataFrame:
     """Keep exactly ``columns``, in that order."""
     return df.select(*[col(c) for c in columns])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidelake.functions.text import decode_payload, extract_log_field, strip_control_chars
 from tidelake.layouts import DEFAULT_USER_HEADER, LOG_FIELDS, device_info_schema, request_body_schema, request_header_schema
-from tidelake.operators.nested import col
+from tidelake.operators.nested import col, computed_once
 
 LINE = "_line"
 
@@ -18,8 +18,12 @@ def _keep(df: DataFrame, keep, drop=()) -> list[str]:
 
 
 def log_lines(df: DataFrame, col_name: str = "payload", alias: str = LINE, keep=None) -> DataFrame:
-    """Payload bytes as text with line feeds and tabs deleted, so multi-line records match."""
-    return df.select(*_keep(df, keep, drop=(col_name,)), strip_control_chars(decode_payload(col_name)).alias(alias))
+    """Payload bytes as text with line feeds and tabs deleted, so multi-line records match.
+
+    The line is computed once per message even though the entry filter reads
+    fields extracted from it (see ``computed_once``).
+    """
+    return computed_once(df, strip_control_chars(decode_payload(col_name)), alias, _keep(df, keep, drop=(col_name,)))
 
 
 def extract_log_fields(df: DataFrame, col_name: str = LINE, keys=LOG_FIELDS, keep=None) -> DataFrame:
