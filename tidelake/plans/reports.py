@@ -263,7 +263,8 @@ def change_arrival_lag_percentiles(records: DataFrame, accuracy: int = 10_000) -
     ev = change_events(records, keep=("arrival_ts",))
     change_ms = F.col("change_time").try_cast("double")
     lag = (F.unix_micros("arrival_ts") / F.lit(1e6)) - change_ms / F.lit(1000.0)
-    timed = ev.where(change_ms.isNotNull() & ~F.isnan(change_ms)).select(
+    finite = change_ms.isNotNull() & ~F.isnan(change_ms) & (F.abs(change_ms) < F.lit(float("inf")))
+    timed = ev.where(finite).select(
         epoch_ms_date("change_time").alias("change_date"), lag.alias("lag")
     )
     q = F.percentile_approx("lag", [0.5, 0.95, 0.99], accuracy)
