@@ -150,3 +150,43 @@ def test_lag_percentiles_within_rank_error(spark, tables):
             exact_rank = max(1, math.ceil(q * n))
             ranks = [i + 1 for i, v in enumerate(values) if abs(v - est) < 1e-3]
             assert ranks and min(abs(k - exact_rank) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_own_launch_reports(spark, tables):
+    import datetime as dt
+
+    state = {r.db_item_key: r for r in jobs.entry_latest_state(spark, tables).collect()}
+    launches = {r.launch_id: r for r in spark.read.parquet(f"{tables}/launches.parquet").collect()}
+    funnel = Counter()
+    for r in state.values():
+        if r.launchId is None:
+            continue
+        funnel[(r.launchId, "n")] += 1
+        funnel[(r.launchId, "w")] += r.status == "WINNER"
+        funnel[(r.launchId, "p")] += r.paymentStatus == "PAID"
+        funnel[(r.launchId, "f")] += r.paymentStatus == "PAYMENT_FAILED"
+    got = {r.launch_id: (r.n_entries, r.n_winners, r.n_paid, r.n_payment_failed) for r in jobs.launch_entry_funnel(spark, tables).collect()}
+    assert got == {lid: tuple(funnel[(lid, k)] for k in "nwpf") for lid in launches}
+
+    status, clients, window = Counter(), defaultdict(set), Counter()
+    for _, line in _entry_lines(spark, tables):
+        key = B.day_keys(B.text_date(B.log_field(line, "time"))) + (B.log_field(line, "status"),)
+        status[key] += 1
+        if B.log_field(line, "real_client_ip"):
+            clients[key].add(B.log_field(line, "real_client_ip"))
+        doc = B.body(line)
+        lid = doc.get("launchId") if doc else None
+        if lid in launches:
+            text = B.log_field(line, "time").strip()
+            try:
+                at = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+                at = at.astimezone(dt.timezone.utc).replace(tzinfo=None) if at.tzinfo else at
+            except ValueError:
+                at = None
+            lo, hi = launches[lid].opens_at, launches[lid].closes_at
+            kind = "u" if at is None else "b" if at < lo else "a" if at > hi else "i"
+            window[(lid, kind)] += 1
+    got = {tuple(r)[:4]: (r.n_requests, r.n_clients) for r in jobs.entry_request_status_by_day(spark, tables).collect()}
+    assert got == {k: (n, len(clients[k])) for k, n in status.items()}
+    got = {r.launch_id: (r.n_before_open, r.n_in_window, r.n_after_close, r.n_untimed) for r in jobs.requests_outside_entry_window(spark, tables).collect()}
+    assert got == {lid: tuple(window[(lid, k)] for k in "biau") for lid in launches}

@@ -422,3 +422,18 @@ def query_entries_by_day_range(spark: SparkSession, tables: str, first=DEFAULT_F
 def query_requests_by_day_range(spark: SparkSession, tables: str, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY) -> DataFrame:
     _, db = _landed_lake(spark, tables, "query_requests_by_day_range")
     return lake.query_day_range(spark, db, REQUESTS, first, last)
+
+
+# ------------------------------------------------------------------ launch operations
+
+
+def launch_entry_funnel(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.launch_entry_funnel(_records(spark, tables), table(spark, tables, "launches"))
+
+
+def entry_request_status_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.entry_request_status_by_day(_logs(spark, tables))
+
+
+def requests_outside_entry_window(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.requests_outside_entry_window(_logs(spark, tables), table(spark, tables, "launches"))

@@ -176,16 +176,21 @@ def query_day_range(spark: SparkSession, database: str, name: str, first: str, l
 # ------------------------------------------------------------------ drift
 
 
-def report_drift(spark: SparkSession, database: str, name: str) -> DataFrame:
+def report_drift(spark: SparkSession, database: str, name: str, days=None) -> DataFrame:
     """Published files whose header differs from the declared columns, and registered partitions without files.
 
     The table is only read. Headers are the first line of each file: gzip
     files are never split, so one task reads each file from its start and
-    the line with the smallest row id within a file is its first.
+    the line with the smallest row id within a file is its first. ``days``
+    (yyyy-mm-dd strings) limits the header check to those day folders, which
+    Spark then lists and reads alone; by default every day is checked.
     """
     declared = [c.name for c in spark.catalog.listColumns(f"{quote(database)}.{quote(name)}") if not c.isPartition]
     location = table_location(spark, database, name)
-    lines = spark.read.text(location).select(
+    text = spark.read.schema("value string, year string, month string, day string").text(location)
+    if days is not None:
+        text = text.where(F.concat_ws("-", *DAY_KEYS).isin(list(days)))
+    lines = text.select(
         F.col("_metadata.file_path").alias("file_path"), "value", F.monotonically_increasing_id().alias("_rid")
     )
     headers = lines.groupBy("file_path").agg(F.min_by("value", "_rid").alias("header"))

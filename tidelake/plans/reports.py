@@ -456,3 +456,63 @@ def request_entry_outcomes(logs: DataFrame, records: DataFrame) -> DataFrame:
         F.count(F.when(F.col("checkoutId").isNotNull() & F.col("won").isNotNull(), 1)).alias("n_entries"),
         F.count(F.when(F.col("checkoutId").isNotNull() & F.col("won"), 1)).alias("n_winners"),
     )
+
+
+# ---------------------------------------------------------------- launch operations
+
+
+def launch_entry_funnel(records: DataFrame, launches: DataFrame) -> DataFrame:
+    """Per launch: entries that currently exist, how many of them won, paid, or failed payment.
+
+    Built on the current state of every entry (latest event per key, deleted
+    entries absent), so an entry counts once however many changes it had.
+    """
+    state = entry_latest_state(records).select(
+        F.col("launchId").alias("launch_id"), "status", "paymentStatus"
+    )
+    per_launch = state.where(F.col("launch_id").isNotNull()).groupBy("launch_id").agg(
+        F.count(F.lit(1)).alias("n_entries"),
+        F.count(F.when(F.col("status") == "WINNER", 1)).alias("n_winners"),
+        F.count(F.when(F.col("paymentStatus") == "PAID", 1)).alias("n_paid"),
+        F.count(F.when(F.col("paymentStatus") == "PAYMENT_FAILED", 1)).alias("n_payment_failed"),
+    )
+    counts = ["n_entries", "n_winners", "n_paid", "n_payment_failed"]
+    return launches.select("launch_id", "product_name", "entry_method").join(per_launch, "launch_id", "left").select(
+        "launch_id", "product_name", "entry_method", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts]
+    )
+
+
+def entry_request_status_by_day(logs: DataFrame) -> DataFrame:
+    """Entry submissions per written request day and response status, with distinct non-empty client IPs.
+
+    A day with many 429, 403 or 5xx answers shows throttled or failing submissions.
+    """
+    req = entry_requests(logs).select(*date_text_day_keys("time"), "status", "real_client_ip")
+    per_client = req.groupBy("year", "month", "day", "status", "real_client_ip").agg(F.count(F.lit(1)).alias("c"))
+    return per_client.groupBy("year", "month", "day", "status").agg(
+        F.sum("c").cast("bigint").alias("n_requests"),
+        F.count(F.when(F.col("real_client_ip") != "", 1)).alias("n_clients"),
+    )
+
+
+def requests_outside_entry_window(logs: DataFrame, launches: DataFrame) -> DataFrame:
+    """Per launch: entry submissions timed before its entry window opened, inside it, after it closed, or untimed.
+
+    The request instant is the time field read as an ISO-8601 timestamp
+    with its offset; text that is not a timestamp counts as untimed.
+    """
+    req = parsed_entry_requests(logs).select(
+        F.col("_body.launchId").alias("launch_id"),
+        F.regexp_replace("time", r"^\s+|\s+$", "").try_cast("timestamp").alias("at"),
+    )
+    per_launch = launches.select("launch_id", "opens_at", "closes_at").join(req, "launch_id", "inner")
+    counts = per_launch.groupBy("launch_id").agg(
+        F.count(F.when(F.col("at") < F.col("opens_at"), 1)).alias("n_before_open"),
+        F.count(F.when((F.col("at") >= F.col("opens_at")) & (F.col("at") <= F.col("closes_at")), 1)).alias("n_in_window"),
+        F.count(F.when(F.col("at") > F.col("closes_at"), 1)).alias("n_after_close"),
+        F.count(F.when(F.col("at").isNull(), 1)).alias("n_untimed"),
+    )
+    cols = ["n_before_open", "n_in_window", "n_after_close", "n_untimed"]
+    return launches.select("launch_id", "opens_at", "closes_at").join(counts, "launch_id", "left").select(
+        "launch_id", "opens_at", "closes_at", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in cols]
+    )
