@@ -1,0 +1 @@
+"""Transforms, jobs and reports assembled from the operators."""

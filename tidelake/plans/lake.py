@@ -158,6 +158,11 @@ def table_location(spark: SparkSession, database: str, name: str) -> str:
     return rows[0].data_type
 
 
+def query_tables(spark: SparkSession, sql: str, args: dict | None = None) -> DataFrame:
+    """Run SQL over the registered lake tables; predicates on year, month and day prune day folders."""
+    return spark.sql(sql, args=args)
+
+
 def query_day_range(spark: SparkSession, database: str, name: str, first: str, last: str) -> DataFrame:
     """Rows of a registered table whose partition day lies in [first, last] (yyyy-mm-dd).
 

@@ -80,3 +80,14 @@ def ingest_available(df: DataFrame, path: str, checkpoint: str, **kwargs) -> Str
     query = partitioned_csv_sink(df, path, checkpoint, trigger={"availableNow": True}, **kwargs)
     query.awaitTermination()
     return query
+
+
+def resume_ingest(df: DataFrame, path: str, checkpoint: str, interval: str | None = DEFAULT_INTERVAL, **kwargs):
+    """Restart an ingest on its existing checkpoint.
+
+    The source continues from the positions saved with the last committed
+    micro-batch and the sink's commit log skips a batch it already
+    committed, so no committed row is lost or written twice. Records the
+    source itself delivers twice stay twice.
+    """
+    return micro_batch_ingest(df, path, checkpoint, interval, **kwargs)
