@@ -1,4 +1,4 @@
-"""Request-log reports against DuckDB statements of the same results."""
+"""Reports against DuckDB statements of the same results."""
 
 import duckdb
 import pytest
@@ -12,11 +12,12 @@ def _norm(rows):
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-@pytest.mark.parametrize("which", ["small", "odd"])
+@pytest.mark.parametrize("which", ["small", "medium", "odd"])
 def test_matches_reference_sql(spark, request, name, which):
     tables = request.getfixturevalue(which)
     con = duckdb.connect()
-    con.execute(f"CREATE VIEW request_logs AS SELECT * FROM read_parquet('{tables}/request_logs.parquet')")
+    for name_ in ("request_logs", "change_records"):
+        con.execute(f"CREATE VIEW {name_} AS SELECT * FROM read_parquet('{tables}/{name_}.parquet')")
     expected = con.execute(ORACLES[name]).fetchall()
     got = getattr(jobs, name)(spark, tables).collect()
     assert _norm(got) == _norm(expected)

@@ -1,4 +1,4 @@
-"""DuckDB SQL stating what some request-log reports return, computed straight from request_logs.
+"""DuckDB SQL stating what some reports return, computed straight from the raw tables.
 
 Each constant is an independent statement of a report, used by the tests
 to check the Spark plans. Field extraction follows the same rule: the text
@@ -54,7 +54,32 @@ FIRST_COPY_PER_PAYLOAD_SQL = (
     "FROM request_logs WHERE payload IS NOT NULL) WHERE rn = 1"
 )
 
+_CREATION_DAYS = (
+    "WITH env AS (SELECT shard_id, sequence_number, try(decode(data)) AS doc FROM change_records), "
+    "fields AS (SELECT shard_id, sequence_number, "
+    "try(json_extract_string(doc, '$.dynamodb.NewImage.creationTimestamp.N')) AS creationTimestamp, "
+    "try(json_extract_string(doc, '$.dynamodb.NewImage.launchId.S')) AS launchId, "
+    "try(json_extract_string(doc, '$.dynamodb.NewImage.status.S')) AS status FROM env), "
+    "ms AS (SELECT *, TRY_CAST(trim(creationTimestamp) AS DOUBLE) AS v FROM fields), "
+    "days AS (SELECT *, CASE WHEN v IS NOT NULL AND NOT isnan(v) AND floor(v / 86400000) BETWEEN -719162 AND 2932896 "
+    "THEN DATE '1970-01-01' + CAST(floor(v / 86400000) AS INTEGER) END AS d FROM ms)"
+)
+
+CREATION_DAY_KEYS_SQL = (
+    _CREATION_DAYS
+    + " SELECT shard_id, sequence_number, creationTimestamp, CAST(year(d) AS INTEGER) AS year, "
+    "strftime(d, '%m') AS month, strftime(d, '%d') AS day FROM days"
+)
+
+ENTRY_CHANGES_PER_DAY_LAUNCH_STATUS_SQL = (
+    _CREATION_DAYS
+    + " SELECT CAST(year(d) AS INTEGER) AS year, strftime(d, '%m') AS month, strftime(d, '%d') AS day, "
+    "launchId, status, count(*) AS n FROM days WHERE d IS NOT NULL GROUP BY ALL"
+)
+
 ORACLES: dict[str, str] = {
+    "daily_entry_counts": ENTRY_CHANGES_PER_DAY_LAUNCH_STATUS_SQL,
+    "epoch_ms_day_keys": CREATION_DAY_KEYS_SQL,
     "strip_request_control_chars": STRIPPED_REQUEST_LINES_SQL,
     "filter_entry_requests": ENTRY_REQUESTS_SQL,
     "requests_per_client_day": ENTRY_REQUESTS_PER_CLIENT_DAY_SQL,
