@@ -21,6 +21,43 @@ _FIELDS = (
     "kept AS (SELECT * FROM fields WHERE starts_with(request_path, '/launch/entries') AND request_method = 'POST')"
 )
 
+_ALL_KEYS = (
+    "host", "http_user_agent", "https", "http_cookie", "real_client_ip", "status", "request_method",
+    "request_body", "request_path", "request_traceid", "time", "user_id", "wxbb_info_tbl", "request_header",
+)
+
+REQUEST_LOG_FIELDS_SQL = (
+    "WITH lines AS (SELECT topic, kafka_partition, kafka_offset, "
+    "replace(replace(try(decode(payload)), chr(10), ''), chr(9), '') AS line FROM request_logs) "
+    "SELECT topic, kafka_partition, kafka_offset, " + ", ".join(_field(k) for k in _ALL_KEYS) + " FROM lines"
+)
+
+
+def _written_date(text: str) -> str:
+    t = f"trim({text})"
+    return (
+        f"CASE WHEN regexp_full_match({t}, '\\d{{4}}(-\\d{{1,2}}(-\\d{{1,2}}([T ].*)?)?)?') THEN try(make_date("
+        f"CAST(regexp_extract({t}, '^(\\d{{4}})', 1) AS INTEGER), "
+        f"CAST(coalesce(nullif(regexp_extract({t}, '^\\d{{4}}-(\\d{{1,2}})', 1), ''), '1') AS INTEGER), "
+        f"CAST(coalesce(nullif(regexp_extract({t}, '^\\d{{4}}-\\d{{1,2}}-(\\d{{1,2}})', 1), ''), '1') AS INTEGER))) END"
+    )
+
+
+REQUEST_TIME_DAY_KEYS_SQL = (
+    "WITH f AS (" + REQUEST_LOG_FIELDS_SQL + "), d AS (SELECT topic, kafka_partition, kafka_offset, time, "
+    + _written_date("time")
+    + " AS d FROM f) SELECT topic, kafka_partition, kafka_offset, time, CAST(year(d) AS INTEGER) AS year, "
+    "strftime(d, '%m') AS month, strftime(d, '%d') AS day FROM d"
+)
+
+ENTRY_REQUESTS_PER_DAY_LAUNCH_SQL = (
+    "WITH f AS (" + REQUEST_LOG_FIELDS_SQL + "), kept AS (SELECT * FROM f WHERE request_method = 'POST' "
+    "AND starts_with(request_path, '/launch/entries')), d AS (SELECT " + _written_date("time") + " AS d, "
+    "try(json_extract_string(request_body, '$.launchId')) AS launchId FROM kept) "
+    "SELECT CAST(year(d) AS INTEGER) AS year, strftime(d, '%m') AS month, strftime(d, '%d') AS day, launchId, "
+    "count(*) AS n_requests FROM d GROUP BY ALL"
+)
+
 STRIPPED_REQUEST_LINES_SQL = (
     "SELECT topic, kafka_partition, kafka_offset, "
     "replace(replace(try(decode(payload)), chr(10), ''), chr(9), '') AS line FROM request_logs"
@@ -81,6 +118,9 @@ ORACLES: dict[str, str] = {
     "daily_entry_counts": ENTRY_CHANGES_PER_DAY_LAUNCH_STATUS_SQL,
     "epoch_ms_day_keys": CREATION_DAY_KEYS_SQL,
     "strip_request_control_chars": STRIPPED_REQUEST_LINES_SQL,
+    "extract_request_fields": REQUEST_LOG_FIELDS_SQL,
+    "request_time_day_keys": REQUEST_TIME_DAY_KEYS_SQL,
+    "daily_entry_requests": ENTRY_REQUESTS_PER_DAY_LAUNCH_SQL,
     "filter_entry_requests": ENTRY_REQUESTS_SQL,
     "requests_per_client_day": ENTRY_REQUESTS_PER_CLIENT_DAY_SQL,
     "top_client_ips": TOP_ENTRY_CLIENT_IPS_SQL,
