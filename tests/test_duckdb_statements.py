@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from tidelake import jobs
-from tidelake.plans.reference_sql import ORACLES
+from tidelake.plans.duckdb_statements import ORACLES
 
 
 def _norm(rows):
@@ -13,7 +13,7 @@ def _norm(rows):
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
 @pytest.mark.parametrize("which", ["small", "medium", "odd"])
-def test_matches_reference_sql(spark, request, name, which):
+def test_matches_duckdb_statement(spark, request, name, which):
     tables = request.getfixturevalue(which)
     con = duckdb.connect()
     for name_ in ("request_logs", "change_records"):
