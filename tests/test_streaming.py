@@ -95,3 +95,36 @@ def test_stateful_streams_equal_batch(spark, odd, scratch):
 def test_batch_and_stream_jobs_agree(spark, small):
     assert _rows(jobs.change_stream_ingest(spark, small)) == _rows(jobs.change_batch_replay(spark, small))
     assert _rows(jobs.request_log_ingest(spark, small)) == _rows(jobs.request_batch_replay(spark, small))
+
+
+def test_continuous_ingest_with_interval(spark, small, scratch):
+    from tidelake.streaming.sinks import micro_batch_ingest
+
+    records = spark.read.parquet(f"{small}/change_records.parquet")
+    first, second = _halves(records)
+    first.write.parquet(f"{scratch}/landing/d1")
+    stream = table_stream(spark, f"{scratch}/landing/*/*.parquet", schema=records.schema).select("data")
+    query = micro_batch_ingest(change_transform(stream), f"{scratch}/raw", f"{scratch}/ck", interval="1 second")
+    try:
+        query.processAllAvailable()
+        second.write.parquet(f"{scratch}/landing/d2")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert _rows(ingest.read_history(spark, f"{scratch}/raw")) == _rows(change_transform(records))
+
+
+def test_day_keys_in_the_middle_of_a_read_schema(spark, small, scratch):
+    from pyspark.sql import types as T
+
+    from tidelake.layouts import launch_entries_schema
+    from tidelake.sources.streams import csv_table_scan
+
+    records = spark.read.parquet(f"{small}/change_records.parquet")
+    raw = f"{scratch}/raw"
+    ingest.change_stream_job(table_stream(spark, f"{small}/change_records.parquet").select("data"), raw, f"{scratch}/ck")
+    fields = launch_entries_schema(T.IntegerType()).fields
+    keys, data = fields[-3:], fields[:-3]
+    middle = T.StructType(data[:20] + keys + data[20:])
+    got = csv_table_scan(spark, raw, middle, year_type=T.IntegerType()).select(*[f"`{f.name}`" for f in fields])
+    assert _rows(got) == _rows(change_transform(records))

@@ -13,10 +13,9 @@ the day keys.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidelake.functions.dates import epoch_ms_day_keys
-from tidelake.layouts import DAY_KEYS, EMBEDDED_LEAVES, LAUNCH_ENTRIES_DATA_COLUMNS, METADATA_COLUMNS, PLAIN_ATTRIBUTES
+from tidelake.layouts import DAY_KEYS, LAUNCH_ENTRIES_DATA_COLUMNS, METADATA_COLUMNS, PLAIN_ATTRIBUTES
 from tidelake.operators.changes import (
     ENVELOPE,
     change_metadata_columns,
@@ -57,10 +56,3 @@ def parsed_changes(df: DataFrame, keep=(), images=("NewImage", "OldImage")) -> D
     """Records with their parsed envelope in ``_envelope``, for reports over both images."""
     return parse_change_envelope(df, "data", images=images, keep=list(keep))
 
-
-def leaf_names() -> tuple[str, ...]:
-    return tuple(n for n, _, _ in EMBEDDED_LEAVES)
-
-
-def undated(df: DataFrame) -> DataFrame:
-    return df.where(F.col("year").isNull())

@@ -18,7 +18,7 @@ from tidelake.operators.partitions import exclude_undated
 from tidelake.plans.changes import LAUNCH_ENTRIES_COLUMNS, change_transform
 from tidelake.plans.requests import request_transform
 from tidelake.sources.streams import csv_table_scan
-from tidelake.streaming.sinks import DEFAULT_INTERVAL, ingest_available, partitioned_csv_sink
+from tidelake.streaming.sinks import DEFAULT_INTERVAL, partitioned_csv_sink
 from tidelake.streaming.state import latest_rows, run_update_log
 
 AVAILABLE_NOW = {"availableNow": True}

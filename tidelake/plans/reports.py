@@ -36,10 +36,6 @@ def _env(path: str) -> Column:
     return c
 
 
-def _image_attr(image: str, name: str, tag: str = "S") -> Column:
-    return _env(f"dynamodb.{image}.{name}.{tag}")
-
-
 def change_events(records: DataFrame, keep=("arrival_ts", "shard_id", "sequence_number")) -> DataFrame:
     """One row per change record with the fields most reports read from its envelope."""
     parsed = parsed_changes(records, keep=keep)
