@@ -445,7 +445,11 @@ def request_entry_outcomes(logs: DataFrame, records: DataFrame) -> DataFrame:
         .groupBy("checkoutId")
         .agg(F.max(F.coalesce("won", F.lit(False))).alias("won"))
     )
-    joined = pairs.join(checkouts, "checkoutId", "left")
+    # Pairs without a checkout id skip the join: in a sort-merge join their
+    # null keys would all land in one task.
+    keyed = pairs.where(F.col("checkoutId").isNotNull()).join(checkouts, "checkoutId", "left")
+    unkeyed = pairs.where(F.col("checkoutId").isNull()).withColumn("won", F.lit(None).cast("boolean"))
+    joined = keyed.unionByName(unkeyed)
     return joined.groupBy("real_client_ip").agg(
         F.sum("c").cast("bigint").alias("n_requests"),
         F.count("checkoutId").alias("n_checkouts"),
