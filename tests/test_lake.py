@@ -63,7 +63,7 @@ def test_publish_is_incremental_and_idempotent(spark, small, scratch):
 
 
 def test_tables_partitions_and_drift(spark, small):
-    paths, db = jobs._landed_lake(spark, small, "test_lake")
+    paths, db = jobs.landed_lake(spark, small, "test_lake")
     cols = jobs.register_lake_tables(spark, small)
     declared = spark.read.parquet(f"{small}/table_columns.parquet")
     assert sorted((r.table_name, r.col_index, r.column_name.lower()) for r in cols.collect()) == sorted(

@@ -56,78 +56,97 @@ def _logs(spark, tables):
 
 
 def daily_entry_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """History rows per creation day, launch and status; undated rows never count."""
     return reports.daily_entry_counts(_records(spark, tables))
 
 
 def entry_latest_state(spark: SparkSession, tables: str) -> DataFrame:
+    """One current row per entry: latest INSERT or MODIFY by change time; deleted entries absent."""
     return reports.entry_latest_state(_records(spark, tables))
 
 
 def dedupe_change_events(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per event id with its first delivery and number of copies."""
     return reports.dedupe_change_events(_records(spark, tables))
 
 
 def entry_status_transitions(spark: SparkSession, tables: str) -> DataFrame:
+    """Update events per (old status, new status), each event once."""
     return reports.entry_status_transitions(_records(spark, tables))
 
 
 def launch_entry_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per launch: distinct entries seen in either image and distinct winning entries."""
     return reports.launch_entry_summary(_records(spark, tables), table(spark, tables, "launches"))
 
 
 def daily_change_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Records and distinct events per UTC change day and event type."""
     return reports.daily_change_counts(_records(spark, tables))
 
 
 def decode_change_payload(spark: SparkSession, tables: str) -> DataFrame:
+    """Each record's payload as UTF-8 text, keyed by shard and sequence number."""
     return reports.decode_change_payload(_records(spark, tables))
 
 
 def change_event_metadata(spark: SparkSession, tables: str) -> DataFrame:
+    """Event id, event name, table name, change time and item key of every record."""
     return reports.change_event_metadata(_records(spark, tables))
 
 
 def unwrap_new_image(spark: SparkSession, tables: str) -> DataFrame:
+    """The 33 plain attributes of every record's new image, type wrappers removed."""
     return reports.unwrap_image(_records(spark, tables), "NewImage")
 
 
 def unwrap_old_image(spark: SparkSession, tables: str) -> DataFrame:
+    """The 33 plain attributes of every record's old image, type wrappers removed."""
     return reports.unwrap_image(_records(spark, tables), "OldImage")
 
 
 def parse_embedded_shipping(spark: SparkSession, tables: str) -> DataFrame:
+    """The eleven leaves of the shipping and validation-summary documents of every record."""
     return reports.parse_embedded_shipping(_records(spark, tables))
 
 
 def epoch_ms_day_keys(spark: SparkSession, tables: str) -> DataFrame:
+    """Creation-time day keys (UTC) of every record."""
     return reports.epoch_ms_day_keys_report(_records(spark, tables))
 
 
 def removed_entries(spark: SparkSession, tables: str) -> DataFrame:
+    """Deleted entries with their last state from the old image, one row per event."""
     return reports.removed_entries(_records(spark, tables))
 
 
 def late_change_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per partition day: history rows, and rows changed on a later day than created."""
     return reports.late_change_report(_records(spark, tables))
 
 
 def undated_rows_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """Records landing in the undated partition, with the reason."""
     return reports.undated_rows_quarantine(_records(spark, tables))
 
 
 def change_arrival_lag_percentiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Per change day: record count and approximate arrival-lag percentiles in seconds."""
     return reports.change_arrival_lag_percentiles(_records(spark, tables))
 
 
 def multi_entry_members(spark: SparkSession, tables: str) -> DataFrame:
+    """Members holding two or more entries in one launch."""
     return reports.multi_entry_members(_records(spark, tables))
 
 
 def attribute_tag_census(spark: SparkSession, tables: str) -> DataFrame:
+    """Type-tag occurrences per image and attribute, flagging pairs the declared layout does not read."""
     return reports.attribute_tag_census(_records(spark, tables))
 
 
 def flatten_change_envelope(spark: SparkSession, tables: str) -> DataFrame:
+    """Every leaf of every parsed envelope, both images, one column each, breadth first."""
     return reports.flatten_change_envelope(_records(spark, tables))
 
 
@@ -140,54 +159,67 @@ def infer_change_schema(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def strip_request_control_chars(spark: SparkSession, tables: str) -> DataFrame:
+    """Every log message as text without line feeds and tabs."""
     return reports.strip_request_control_chars(_logs(spark, tables))
 
 
 def extract_request_fields(spark: SparkSession, tables: str) -> DataFrame:
+    """The 14 key(value) fields of every log message."""
     return reports.extract_request_fields(_logs(spark, tables))
 
 
 def request_time_day_keys(spark: SparkSession, tables: str) -> DataFrame:
+    """Day keys of every log message from the date written in its time field."""
     return reports.request_time_day_keys(_logs(spark, tables))
 
 
 def filter_entry_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """Entry-submission messages: POST to a path under /launch/entries."""
     return reports.filter_entry_requests(_logs(spark, tables))
 
 
 def daily_entry_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """Entry submissions per written request day and body launch id."""
     return reports.daily_entry_requests(_logs(spark, tables))
 
 
 def requests_per_client_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Entry submissions per written request day and client IP."""
     return reports.requests_per_client_day(_logs(spark, tables))
 
 
 def top_client_ips(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten client IPs with the most entry submissions."""
     return reports.top_client_ips(_logs(spark, tables))
 
 
 def distinct_clients_per_launch_approx(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct client IPs submitting entries per launch."""
     return reports.distinct_clients_per_launch_approx(_logs(spark, tables))
 
 
 def dedupe_request_messages(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per distinct log payload: its first copy and number of copies."""
     return reports.dedupe_request_messages(_logs(spark, tables))
 
 
 def request_body_parse_failures(spark: SparkSession, tables: str) -> DataFrame:
+    """Entry submissions whose body is not a complete JSON object."""
     return reports.request_body_parse_failures(_logs(spark, tables))
 
 
 def explode_invoice_items(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per invoice item of every entry submission; requests without items keep one row."""
     return reports.explode_invoice_items(_logs(spark, tables))
 
 
 def requests_vs_entries_by_launch(spark: SparkSession, tables: str) -> DataFrame:
+    """Per launch: entry submissions in the log against new entries in the history."""
     return reports.requests_vs_entries_by_launch(_logs(spark, tables), _records(spark, tables), table(spark, tables, "launches"))
 
 
 def request_entry_outcomes(spark: SparkSession, tables: str) -> DataFrame:
+    """Per client IP: submissions, checkouts, checkouts that became entries and that won."""
     return reports.request_entry_outcomes(_logs(spark, tables), _records(spark, tables))
 
 
@@ -278,6 +310,7 @@ def request_log_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def request_batch_replay(spark: SparkSession, tables: str) -> DataFrame:
+    """The request transform over saved log messages as one batch, written without a checkpoint."""
     raw = _lake(spark, "request_batch_replay").raw(REQUESTS)
     ingest.request_log_job(_logs(spark, tables).select(F.col("payload").alias("value")), raw)
     return read_requests(spark, raw)
@@ -320,6 +353,7 @@ def lossless_csv_round_trip(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def daily_entry_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Running per-day, launch and status counts kept by a stream job, read after it drains."""
     paths = _lake(spark, "daily_entry_counts_stream")
     log = paths.work("counts_log")
     ingest.daily_entry_counts_stream(change_stream(spark, tables), log, paths.checkpoint("counts"))
@@ -327,6 +361,7 @@ def daily_entry_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def entry_state_stream_merge(spark: SparkSession, tables: str) -> DataFrame:
+    """Current entry state kept by a stream job merging every micro-batch, read after it drains."""
     paths = _lake(spark, "entry_state_stream_merge")
     log = paths.work("state_log")
     ingest.entry_state_stream(change_stream(spark, tables), log, paths.checkpoint("state"))
@@ -334,6 +369,7 @@ def entry_state_stream_merge(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def dedupe_change_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """History landed by a stream job that drops repeated deliveries of an event id."""
     paths = _lake(spark, "dedupe_change_stream")
     raw = paths.raw(CHANGES)
     ingest.dedupe_change_stream_job(change_stream(spark, tables), raw, paths.checkpoint(CHANGES))
@@ -349,6 +385,7 @@ def lake_schemas(spark: SparkSession, tables: str) -> dict:
 
 
 def publish_launch_entries(spark: SparkSession, tables: str) -> DataFrame:
+    """The launch_entries published zone after landing and publishing the change history."""
     paths = _lake(spark, "publish_launch_entries")
     raw = ingest_changes(spark, tables, paths)
     lake.publish_incremental(spark, raw, paths.published(CHANGES), paths.manifest(CHANGES), launch_entries_schema())
@@ -356,6 +393,7 @@ def publish_launch_entries(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def publish_waf_entries(spark: SparkSession, tables: str) -> DataFrame:
+    """The waf_entries published zone after landing and publishing entry submissions."""
     paths = _lake(spark, "publish_waf_entries")
     raw = ingest_requests(spark, tables, paths)
     lake.publish_incremental(spark, raw, paths.published(REQUESTS), paths.manifest(REQUESTS), waf_entries_schema())
@@ -367,6 +405,7 @@ def _database(paths: LakePaths) -> str:
 
 
 def register_lake_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """Registered columns of both lake tables, declared from the shared layout table."""
     paths = _lake(spark, "register_lake_tables")
     db = _database(paths)
     for name, schema in lake_schemas(spark, tables).items():
@@ -383,7 +422,7 @@ def refresh(spark: SparkSession, tables: str, paths: LakePaths, database: str) -
         lake.discover_partitions(spark, database, name)
 
 
-def _landed_lake(spark: SparkSession, tables: str, name: str) -> tuple[LakePaths, str]:
+def landed_lake(spark: SparkSession, tables: str, name: str) -> tuple[LakePaths, str]:
     paths = _lake(spark, name)
     ingest_changes(spark, tables, paths)
     ingest_requests(spark, tables, paths)
@@ -394,7 +433,7 @@ def _landed_lake(spark: SparkSession, tables: str, name: str) -> tuple[LakePaths
 
 def lake_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """Rows per table and partition day visible through SQL after a refresh of a freshly landed lake."""
-    _, db = _landed_lake(spark, tables, "lake_refresh")
+    _, db = landed_lake(spark, tables, "lake_refresh")
     return day_counts(spark, db)
 
 
@@ -410,17 +449,20 @@ def day_counts(spark: SparkSession, database: str) -> DataFrame:
 
 
 def discover_partitions(spark: SparkSession, tables: str) -> DataFrame:
-    _, db = _landed_lake(spark, tables, "discover_partitions")
+    """Registered day partitions of both tables after landing, publishing and discovery."""
+    _, db = landed_lake(spark, tables, "discover_partitions")
     return lake.partitions(spark, db, CHANGES).unionByName(lake.partitions(spark, db, REQUESTS))
 
 
 def query_entries_by_day_range(spark: SparkSession, tables: str, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY) -> DataFrame:
-    _, db = _landed_lake(spark, tables, "query_entries_by_day_range")
+    """launch_entries rows of a day range, read through SQL with partition pruning."""
+    _, db = landed_lake(spark, tables, "query_entries_by_day_range")
     return lake.query_day_range(spark, db, CHANGES, first, last)
 
 
 def query_requests_by_day_range(spark: SparkSession, tables: str, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY) -> DataFrame:
-    _, db = _landed_lake(spark, tables, "query_requests_by_day_range")
+    """waf_entries rows of a day range, read through SQL with partition pruning."""
+    _, db = landed_lake(spark, tables, "query_requests_by_day_range")
     return lake.query_day_range(spark, db, REQUESTS, first, last)
 
 
@@ -428,12 +470,15 @@ def query_requests_by_day_range(spark: SparkSession, tables: str, first=DEFAULT_
 
 
 def launch_entry_funnel(spark: SparkSession, tables: str) -> DataFrame:
+    """Per launch: current entries, winners, paid and failed payments."""
     return reports.launch_entry_funnel(_records(spark, tables), table(spark, tables, "launches"))
 
 
 def entry_request_status_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Entry submissions per written day and response status, with distinct client IPs."""
     return reports.entry_request_status_by_day(_logs(spark, tables))
 
 
 def requests_outside_entry_window(spark: SparkSession, tables: str) -> DataFrame:
+    """Per launch: entry submissions before, inside and after its entry window, or untimed."""
     return reports.requests_outside_entry_window(_logs(spark, tables), table(spark, tables, "launches"))
