@@ -152,3 +152,22 @@ def dedupe_change_stream_job(records: DataFrame, raw: str, checkpoint: str, trig
     keyed = rows.withColumn("_dedupe_key", F.coalesce(F.col("metadata_eventId"), record_id))
     unique = keyed.dropDuplicates(["_dedupe_key"]).select(*[f"`{c}`" for c in LAUNCH_ENTRIES_COLUMNS])
     return _run(partitioned_csv_sink(unique, raw, checkpoint, trigger=trigger, **sink), trigger)
+
+
+def change_stream_pipeline(source: DataFrame, path: str, checkpoint: str, trigger=EVERY_30_SECONDS, payload="data", **sink):
+    """Start the continuous change ingest: a source of change payloads to the launch_entries raw zone.
+
+    One row per record; a micro-batch every 30 seconds by default. Returns
+    the running query (or, with ``AVAILABLE_NOW``, the drained one).
+    """
+    return change_stream_job(source, path, checkpoint, trigger=trigger, payload=payload, **sink)
+
+
+def request_log_pipeline(source: DataFrame, path: str, checkpoint: str, trigger=None, payload="value", **sink):
+    """Start the continuous request-log ingest: entry submissions to the waf_entries raw zone.
+
+    With no trigger, micro-batches run back to back as messages arrive.
+    """
+    rows = request_transform(source, payload=payload)
+    query = partitioned_csv_sink(rows, path, checkpoint, trigger=trigger, **sink)
+    return _run(query, trigger)
