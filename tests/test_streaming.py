@@ -128,3 +128,18 @@ def test_day_keys_in_the_middle_of_a_read_schema(spark, small, scratch):
     middle = T.StructType(data[:20] + keys + data[20:])
     got = csv_table_scan(spark, raw, middle, year_type=T.IntegerType()).select(*[f"`{f.name}`" for f in fields])
     assert _rows(got) == _rows(change_transform(records))
+
+
+def test_request_pipeline_back_to_back(spark, small, scratch):
+    from tidelake.plans.requests import request_transform
+
+    logs = spark.read.parquet(f"{small}/request_logs.parquet")
+    logs.write.parquet(f"{scratch}/landing/d1")
+    stream = table_stream(spark, f"{scratch}/landing/*/*.parquet", schema=logs.schema).select(F.col("payload").alias("value"))
+    query = ingest.request_log_pipeline(stream, f"{scratch}/raw", f"{scratch}/ck")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = request_transform(logs.select(F.col("payload").alias("value")), payload="value")
+    assert _rows(jobs.read_requests(spark, f"{scratch}/raw")) == _rows(expected)
