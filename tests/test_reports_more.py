@@ -190,3 +190,24 @@ def test_own_launch_reports(spark, tables):
     assert got == {k: (n, len(clients[k])) for k, n in status.items()}
     got = {r.launch_id: (r.n_before_open, r.n_in_window, r.n_after_close, r.n_untimed) for r in jobs.requests_outside_entry_window(spark, tables).collect()}
     assert got == {lid: tuple(window[(lid, k)] for k in "biau") for lid in launches}
+
+
+def test_redelivered_records(spark, tables):
+    import datetime as dt
+
+    rows = []
+    for r in _records(spark, tables).itertuples():
+        env = B.envelope(r.data)
+        rows.append((r.shard_id, r.arrival_ts, (len(r.sequence_number.lstrip("0") or "0"), r.sequence_number.lstrip("0") or "0"), B.as_text(B._get(env, "eventID"))))
+    first = {}
+    for shard, at, seq, eid in rows:
+        if eid is not None and (eid not in first or (at, shard, seq) < first[eid]):
+            first[eid] = (at, shard, seq)
+    expected = Counter()
+    repeats = Counter()
+    for shard, at, seq, eid in rows:
+        day = at.astimezone(dt.timezone.utc).date() if at.tzinfo else at.date()
+        expected[(shard, day)] += 1
+        repeats[(shard, day)] += eid is not None and first[eid] != (at, shard, seq)
+    got = {(r.shard_id, r.arrival_date): (r.n_records, r.n_redelivered) for r in jobs.redelivered_records_by_shard_day(spark, tables).collect()}
+    assert got == {k: (n, repeats[k]) for k, n in expected.items()}

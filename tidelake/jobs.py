@@ -482,3 +482,8 @@ def entry_request_status_by_day(spark: SparkSession, tables: str) -> DataFrame:
 def requests_outside_entry_window(spark: SparkSession, tables: str) -> DataFrame:
     """Per launch: entry submissions before, inside and after its entry window, or untimed."""
     return reports.requests_outside_entry_window(_logs(spark, tables), table(spark, tables, "launches"))
+
+
+def redelivered_records_by_shard_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Per shard and arrival day: records, and records repeating an event delivered earlier."""
+    return reports.redelivered_records_by_shard_day(_records(spark, tables))

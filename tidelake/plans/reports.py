@@ -516,3 +516,31 @@ def requests_outside_entry_window(logs: DataFrame, launches: DataFrame) -> DataF
     return launches.select("launch_id", "opens_at", "closes_at").join(counts, "launch_id", "left").select(
         "launch_id", "opens_at", "closes_at", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in cols]
     )
+
+
+def redelivered_records_by_shard_day(records: DataFrame) -> DataFrame:
+    """Per shard and UTC arrival day: records, and records that repeat an event already delivered earlier.
+
+    The first delivery of each event id (earliest arrival, then shard, then
+    sequence number) is found by aggregation; every other record carrying
+    that id counts as a redelivery, wherever it arrived. Records without an
+    event id are never redeliveries. A high share points at a producer or
+    stream retrying.
+    """
+    ev = change_events(records).select(
+        "shard_id",
+        "sequence_number",
+        "arrival_ts",
+        "eventID",
+        F.struct("arrival_ts", "shard_id", digits_order_key("sequence_number").alias("seq_key")).alias("order"),
+    )
+    first = ev.where(F.col("eventID").isNotNull()).groupBy("eventID").agg(F.min("order").alias("first"))
+    keyed = ev.where(F.col("eventID").isNotNull()).join(first, "eventID", "inner").select(
+        "shard_id", "arrival_ts", (F.col("order") != F.col("first")).alias("repeat")
+    )
+    unkeyed = ev.where(F.col("eventID").isNull()).select("shard_id", "arrival_ts", F.lit(False).alias("repeat"))
+    rows = keyed.unionByName(unkeyed)
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("arrival_ts") / F.lit(86_400_000_000)).cast("int"))
+    return rows.groupBy("shard_id", utc_day.alias("arrival_date")).agg(
+        F.count(F.lit(1)).alias("n_records"), F.count(F.when(F.col("repeat"), 1)).alias("n_redelivered")
+    )
