@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,12 +26,16 @@ PARTITION_PATTERN = r"year=([^/]+)/month=([^/]+)/day=([^/]+)/"
 # ------------------------------------------------------------------ publishing
 
 
+MANIFEST_SCHEMA = "file_path string, published_at timestamp"
+
+
 def _manifest(spark: SparkSession, manifest: str) -> DataFrame:
+    """Files published so far; a manifest that does not exist yet is empty."""
     try:
-        return spark.read.schema("file_path string, published_at timestamp").parquet(manifest)
-    except Exception as err:  # a manifest that does not exist yet is empty
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], "file_path string, published_at timestamp")
+        return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], MANIFEST_SCHEMA)
         raise
 
 
