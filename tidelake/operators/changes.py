@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.functions.text import decode_payload
-from tidelake.operators.nested import computed_once
+from tidelake.operators.nested import col, computed_once
 from tidelake.layouts import (
     EMBEDDED_LEAVES,
     IMAGE_ATTRIBUTES,
@@ -102,11 +102,23 @@ def embedded_leaf_columns() -> list[Column]:
     return [_field(F.col("_doc_" + doc), path).alias(name) for name, doc, path in EMBEDDED_LEAVES]
 
 
-def parse_embedded_json(df: DataFrame, envelope: str = ENVELOPE, image: str = "NewImage") -> DataFrame:
+def lift_embedded_documents(df: DataFrame, envelope: str = ENVELOPE, image: str = "NewImage") -> DataFrame:
     """Add the eleven leaves of the JSON documents held inside shipping and validationSummary.
 
     Each document is parsed on its own, so broken JSON in one nulls only
     that document's columns.
     """
     docs = df.select("*", *embedded_document_columns(envelope, image))
-    return docs.select(*df.columns, *embedded_leaf_columns())
+    return docs.select(*[col(c) for c in df.columns], *embedded_leaf_columns())
+
+
+def parse_embedded_json(df: DataFrame, column: str, schema, prefix: str, keep, sep: str = "_") -> DataFrame:
+    """Parse the JSON text in ``column`` with ``schema`` and add the leaves in ``keep``.
+
+    ``keep`` holds dotted paths; each becomes a column named ``prefix``,
+    ``sep`` and the path with its dots replaced by ``sep``. Broken JSON
+    nulls only these columns; a number or object where text is declared is
+    kept as its JSON text.
+    """
+    parsed = F.from_json(col(column), schema)
+    return df.select("*", *[_field(parsed, p).alias(prefix + sep + p.replace(".", sep)) for p in keep])
