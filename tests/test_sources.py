@@ -39,3 +39,13 @@ def test_payload_steps(spark):
     text = decode_payload(df, "data", "text", keep=["shard"])
     assert text.columns == ["shard", "text"]
     assert strip_control_chars(text, "text").first().text == "abc"
+
+
+def test_command_line_runner(spark, small, scratch):
+    from tidelake.__main__ import job_names, main
+
+    assert "entry_latest_state" in job_names() and "table" not in job_names()
+    main(["daily_entry_counts", small, f"{scratch}/out"])
+    from tidelake import jobs
+
+    assert spark.read.parquet(f"{scratch}/out").count() == jobs.daily_entry_counts(spark, small).count()

@@ -263,25 +263,25 @@ def _replay(spark: SparkSession, tables: str, name: str, max_files_per_trigger=N
     return stream
 
 
-def change_stream(spark: SparkSession, tables: str, max_files_per_trigger=None) -> DataFrame:
+def replayed_change_records(spark: SparkSession, tables: str, max_files_per_trigger=None) -> DataFrame:
     """change_records replayed as a stream of record payloads, as the shard stream delivers them."""
     return _replay(spark, tables, "change_records", max_files_per_trigger)
 
 
-def request_stream(spark: SparkSession, tables: str, max_files_per_trigger=None) -> DataFrame:
+def replayed_request_logs(spark: SparkSession, tables: str, max_files_per_trigger=None) -> DataFrame:
     """request_logs replayed as a stream of message payloads, as the topic delivers them."""
     return _replay(spark, tables, "request_logs", max_files_per_trigger).select(F.col("payload").alias("value"))
 
 
 def ingest_changes(spark: SparkSession, tables: str, paths: LakePaths) -> str:
     raw = paths.raw(CHANGES)
-    ingest.change_stream_job(change_stream(spark, tables).select("data"), raw, paths.checkpoint(CHANGES))
+    ingest.change_stream_job(replayed_change_records(spark, tables).select("data"), raw, paths.checkpoint(CHANGES))
     return raw
 
 
 def ingest_requests(spark: SparkSession, tables: str, paths: LakePaths) -> str:
     raw = paths.raw(REQUESTS)
-    ingest.request_log_job(request_stream(spark, tables), raw, paths.checkpoint(REQUESTS))
+    ingest.request_log_job(replayed_request_logs(spark, tables), raw, paths.checkpoint(REQUESTS))
     return raw
 
 
@@ -319,7 +319,7 @@ def request_batch_replay(spark: SparkSession, tables: str) -> DataFrame:
 def kinesis_change_source(spark: SparkSession, tables: str) -> DataFrame:
     """Record payloads as a change-stream subscription delivers them: bytes unchanged, transport columns dropped."""
     paths = _lake(spark, "kinesis_change_source")
-    query = change_stream(spark, tables).select("data").writeStream.format("parquet").option(
+    query = replayed_change_records(spark, tables).select("data").writeStream.format("parquet").option(
         "path", paths.work("delivered")
     ).option("checkpointLocation", paths.checkpoint("delivered")).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -329,7 +329,7 @@ def kinesis_change_source(spark: SparkSession, tables: str) -> DataFrame:
 def kafka_request_source(spark: SparkSession, tables: str) -> DataFrame:
     """Message payloads as a topic subscription delivers them, as ``value``."""
     paths = _lake(spark, "kafka_request_source")
-    query = request_stream(spark, tables).writeStream.format("parquet").option(
+    query = replayed_request_logs(spark, tables).writeStream.format("parquet").option(
         "path", paths.work("delivered")
     ).option("checkpointLocation", paths.checkpoint("delivered")).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -356,7 +356,7 @@ def daily_entry_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Running per-day, launch and status counts kept by a stream job, read after it drains."""
     paths = _lake(spark, "daily_entry_counts_stream")
     log = paths.work("counts_log")
-    ingest.daily_entry_counts_stream(change_stream(spark, tables), log, paths.checkpoint("counts"))
+    ingest.daily_entry_counts_stream(replayed_change_records(spark, tables), log, paths.checkpoint("counts"))
     return ingest.daily_entry_counts_table(spark, log)
 
 
@@ -364,7 +364,7 @@ def entry_state_stream_merge(spark: SparkSession, tables: str) -> DataFrame:
     """Current entry state kept by a stream job merging every micro-batch, read after it drains."""
     paths = _lake(spark, "entry_state_stream_merge")
     log = paths.work("state_log")
-    ingest.entry_state_stream(change_stream(spark, tables), log, paths.checkpoint("state"))
+    ingest.entry_state_stream(replayed_change_records(spark, tables), log, paths.checkpoint("state"))
     return ingest.entry_state_table(spark, log)
 
 
@@ -372,7 +372,7 @@ def dedupe_change_stream(spark: SparkSession, tables: str) -> DataFrame:
     """History landed by a stream job that drops repeated deliveries of an event id."""
     paths = _lake(spark, "dedupe_change_stream")
     raw = paths.raw(CHANGES)
-    ingest.dedupe_change_stream_job(change_stream(spark, tables), raw, paths.checkpoint(CHANGES))
+    ingest.dedupe_change_stream_job(replayed_change_records(spark, tables), raw, paths.checkpoint(CHANGES))
     return ingest.read_history(spark, raw)
 
 
