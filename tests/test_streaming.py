@@ -143,3 +143,25 @@ def test_request_pipeline_back_to_back(spark, small, scratch):
         query.stop()
     expected = request_transform(logs.select(F.col("payload").alias("value")), payload="value")
     assert _rows(jobs.read_requests(spark, f"{scratch}/raw")) == _rows(expected)
+
+
+def test_update_log_compaction(spark, odd, scratch):
+    from tidelake.plans import reports
+    from tidelake.streaming.state import compact_update_log
+
+    records = spark.read.parquet(f"{odd}/change_records.parquet")
+    first, second = _halves(records)
+    landing = f"{scratch}/landing"
+    first.write.parquet(f"{landing}/d1")
+
+    def run():
+        stream = table_stream(spark, f"{landing}/*/*.parquet", schema=records.schema)
+        ingest.entry_state_stream(stream, f"{scratch}/state", f"{scratch}/ck")
+
+    run()
+    before = _rows(ingest.entry_state_table(spark, f"{scratch}/state"))
+    assert compact_update_log(spark, f"{scratch}/state", ["db_item_key"]) is not None
+    assert _rows(ingest.entry_state_table(spark, f"{scratch}/state")) == before
+    second.write.parquet(f"{landing}/d2")
+    run()
+    assert _rows(ingest.entry_state_table(spark, f"{scratch}/state")) == _rows(reports.entry_latest_state(records))
