@@ -46,6 +46,7 @@ def publish_incremental(
     manifest: str,
     schema: T.StructType,
     max_records_per_file: int | None = None,
+    compact: bool = True,
 ) -> DataFrame:
     """Bring newly committed raw files into the published zone; returns the files published.
 
@@ -58,7 +59,9 @@ def publish_incremental(
        with dynamic partition overwrite, so other days are left alone and
        a day's earlier rows are written again with the new ones: nothing
        published is ever lost, and a rerun after a failure gives the same
-       files' rows.
+       files' rows. With ``compact`` (the default) the rows are rebalanced
+       by day first, which turns the many small files of frequent
+       micro-batches into few files of Spark's advisory partition size.
     4. Append the new files to the manifest. A rerun with no new files
        writes nothing.
     """
@@ -75,6 +78,10 @@ def publish_incremental(
     if touched:
         day = F.concat_ws("/", *DAY_KEYS)
         rows = raw_rows.where(day.isin(["/".join(t) for t in touched]))
+        if compact:
+            # Adaptive rebalancing by day packs each day into files of the
+            # advisory partition size and splits a hot day over several tasks.
+            rows = rows.hint("rebalance", *DAY_KEYS)
         opts = dict(LAKE_CSV_WRITE_OPTIONS)
         opts["partitionOverwriteMode"] = "dynamic"
         if max_records_per_file:
