@@ -526,21 +526,30 @@ def redelivered_records_by_shard_day(records: DataFrame) -> DataFrame:
     that id counts as a redelivery, wherever it arrived. Records without an
     event id are never redeliveries. A high share points at a producer or
     stream retrying.
+
+    Records are first reduced to one row per (event id, shard, day) with a
+    count and the group's earliest delivery, so an event copied very many
+    times reaches the join as a handful of rows.
     """
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("arrival_ts") / F.lit(86_400_000_000)).cast("int"))
     ev = change_events(records).select(
         "shard_id",
-        "sequence_number",
-        "arrival_ts",
+        utc_day.alias("arrival_date"),
         "eventID",
         F.struct("arrival_ts", "shard_id", digits_order_key("sequence_number").alias("seq_key")).alias("order"),
     )
-    first = ev.where(F.col("eventID").isNotNull()).groupBy("eventID").agg(F.min("order").alias("first"))
-    keyed = ev.where(F.col("eventID").isNotNull()).join(first, "eventID", "inner").select(
-        "shard_id", "arrival_ts", (F.col("order") != F.col("first")).alias("repeat")
+    groups = ev.groupBy("eventID", "shard_id", "arrival_date").agg(
+        F.count(F.lit(1)).alias("n"), F.min("order").alias("group_first")
     )
-    unkeyed = ev.where(F.col("eventID").isNull()).select("shard_id", "arrival_ts", F.lit(False).alias("repeat"))
-    rows = keyed.unionByName(unkeyed)
-    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("arrival_ts") / F.lit(86_400_000_000)).cast("int"))
-    return rows.groupBy("shard_id", utc_day.alias("arrival_date")).agg(
-        F.count(F.lit(1)).alias("n_records"), F.count(F.when(F.col("repeat"), 1)).alias("n_redelivered")
+    keyed = groups.where(F.col("eventID").isNotNull())
+    first = keyed.groupBy("eventID").agg(F.min("group_first").alias("first"))
+    repeats = keyed.join(first, "eventID", "inner").select(
+        "shard_id",
+        "arrival_date",
+        "n",
+        (F.col("n") - F.when(F.col("group_first") == F.col("first"), 1).otherwise(0)).alias("repeats"),
+    )
+    unkeyed = groups.where(F.col("eventID").isNull()).select("shard_id", "arrival_date", "n", F.lit(0).cast("bigint").alias("repeats"))
+    return repeats.unionByName(unkeyed).groupBy("shard_id", "arrival_date").agg(
+        F.sum("n").cast("bigint").alias("n_records"), F.sum("repeats").cast("bigint").alias("n_redelivered")
     )
