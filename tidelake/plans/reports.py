@@ -505,12 +505,19 @@ def requests_outside_entry_window(logs: DataFrame, launches: DataFrame) -> DataF
         F.col("_body.launchId").alias("launch_id"),
         F.regexp_replace("time", r"^\s+|\s+$", "").try_cast("timestamp").alias("at"),
     )
-    per_launch = launches.select("launch_id", "opens_at", "closes_at").join(req, "launch_id", "inner")
+    # Requests are counted per (launch, instant) before the join, so a busy
+    # launch reaches it as one row per distinct instant.
+    per_instant = req.where(F.col("launch_id").isNotNull()).groupBy("launch_id", "at").agg(F.count(F.lit(1)).alias("c"))
+    per_launch = launches.select("launch_id", "opens_at", "closes_at").join(per_instant, "launch_id", "inner")
+
+    def total(cond):
+        return F.sum(F.when(cond, F.col("c")).otherwise(0))
+
     counts = per_launch.groupBy("launch_id").agg(
-        F.count(F.when(F.col("at") < F.col("opens_at"), 1)).alias("n_before_open"),
-        F.count(F.when((F.col("at") >= F.col("opens_at")) & (F.col("at") <= F.col("closes_at")), 1)).alias("n_in_window"),
-        F.count(F.when(F.col("at") > F.col("closes_at"), 1)).alias("n_after_close"),
-        F.count(F.when(F.col("at").isNull(), 1)).alias("n_untimed"),
+        total(F.col("at") < F.col("opens_at")).alias("n_before_open"),
+        total((F.col("at") >= F.col("opens_at")) & (F.col("at") <= F.col("closes_at"))).alias("n_in_window"),
+        total(F.col("at") > F.col("closes_at")).alias("n_after_close"),
+        total(F.col("at").isNull()).alias("n_untimed"),
     )
     cols = ["n_before_open", "n_in_window", "n_after_close", "n_untimed"]
     return launches.select("launch_id", "opens_at", "closes_at").join(counts, "launch_id", "left").select(
