@@ -114,7 +114,34 @@ ENTRY_CHANGES_PER_DAY_LAUNCH_STATUS_SQL = (
     "launchId, status, count(*) AS n FROM days WHERE d IS NOT NULL GROUP BY ALL"
 )
 
+_CHANGE_FIELDS = (
+    "WITH env AS (SELECT try(decode(data)) AS doc FROM change_records), "
+    "e AS (SELECT try(json_extract_string(doc, '$.eventID')) AS eventID, "
+    "try(json_extract_string(doc, '$.eventName')) AS eventName, "
+    "try(json_extract_string(doc, '$.dynamodb.Keys.id.S')) AS db_item_key, "
+    "try(json_extract_string(doc, '$.dynamodb.OldImage.status.S')) AS old_status, "
+    "try(json_extract_string(doc, '$.dynamodb.NewImage.status.S')) AS new_status, "
+    "try(json_extract_string(doc, '$.dynamodb.NewImage.launchId.S')) AS launchId, "
+    "try(json_extract_string(doc, '$.dynamodb.NewImage.upmId.S')) AS upmId FROM env)"
+)
+
+STATUS_TRANSITIONS_OF_UPDATES_SQL = (
+    _CHANGE_FIELDS
+    + ", m AS (SELECT DISTINCT eventID, old_status, new_status FROM e "
+    "WHERE eventName = 'MODIFY' AND eventID IS NOT NULL) "
+    "SELECT old_status, new_status, count(*) AS n FROM m GROUP BY ALL"
+)
+
+MEMBERS_WITH_SEVERAL_ENTRIES_IN_A_LAUNCH_SQL = (
+    _CHANGE_FIELDS
+    + " SELECT launchId, upmId, count(DISTINCT db_item_key) AS n_entries FROM e "
+    "WHERE launchId IS NOT NULL AND upmId IS NOT NULL AND db_item_key IS NOT NULL "
+    "GROUP BY launchId, upmId HAVING count(DISTINCT db_item_key) >= 2"
+)
+
 ORACLES: dict[str, str] = {
+    "entry_status_transitions": STATUS_TRANSITIONS_OF_UPDATES_SQL,
+    "multi_entry_members": MEMBERS_WITH_SEVERAL_ENTRIES_IN_A_LAUNCH_SQL,
     "daily_entry_counts": ENTRY_CHANGES_PER_DAY_LAUNCH_STATUS_SQL,
     "epoch_ms_day_keys": CREATION_DAY_KEYS_SQL,
     "strip_request_control_chars": STRIPPED_REQUEST_LINES_SQL,
