@@ -7,7 +7,7 @@ import pytest
 import brute as B
 from tidelake import jobs
 
-TABLE_SETS = ["small", "odd"]
+TABLE_SETS = ["small", "medium", "odd"]
 
 
 @pytest.fixture(params=TABLE_SETS)

@@ -9,7 +9,7 @@ import brute as B
 from tidelake import jobs
 
 
-@pytest.fixture(params=["small", "odd"])
+@pytest.fixture(params=["small", "medium", "odd"])
 def tables(request):
     return request.getfixturevalue(request.param)
 

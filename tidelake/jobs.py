@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidelake.functions.json import is_json_object, parse_json_object
 from tidelake.layouts import launch_entries_schema, waf_entries_schema
 from tidelake.operators.inference import CORRUPT_RECORD, infer_json_schema, leaves_frame
 from tidelake.plans import ingest, lake, reports
@@ -235,10 +236,13 @@ def plain_item_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Plain entry items as rows under their inferred schema; malformed lines keep their text in _corrupt_record."""
     docs = table(spark, tables, "entry_docs")
     schema = infer_json_schema(docs, "body")
-    if CORRUPT_RECORD not in schema.fieldNames():
-        schema = schema.add(CORRUPT_RECORD, T.StringType())
-    parsed = docs.select("doc_id", F.from_json("body", schema, {"columnNameOfCorruptRecord": CORRUPT_RECORD}).alias("item"))
-    return parsed.select("doc_id", "item.*")
+    fields = T.StructType([f for f in schema.fields if f.name != CORRUPT_RECORD])
+    parsed = docs.select(
+        "doc_id",
+        parse_json_object("body", fields).alias("item"),
+        F.when(~is_json_object("body"), F.col("body")).alias(CORRUPT_RECORD),
+    )
+    return parsed.select("doc_id", *[F.col("item").getField(f.name).alias(f.name) for f in fields.fields], CORRUPT_RECORD)
 
 
 # ------------------------------------------------------------------ landing the raw zones

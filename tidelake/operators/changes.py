@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidelake.functions.json import parse_json_object
 from tidelake.functions.text import decode_payload
 from tidelake.operators.nested import col, computed_once
 from tidelake.layouts import (
@@ -54,7 +55,7 @@ def parse_change_envelope(
     carried along (default: all but ``col``).
     """
     schema = change_envelope_schema(images, attributes)
-    return computed_once(df, F.from_json(decode_payload(col), schema), alias, _keep(df, keep, drop=(col,)))
+    return computed_once(df, parse_json_object(decode_payload(col), schema), alias, _keep(df, keep, drop=(col,)))
 
 
 def change_metadata_columns(envelope: str = ENVELOPE) -> list[Column]:
@@ -91,8 +92,8 @@ def embedded_document_columns(envelope: str = ENVELOPE, image: str = "NewImage")
     """The shipping and validation-summary documents, each parsed from its own text."""
     img = F.col(envelope).getField("dynamodb").getField(image)
     return [
-        F.from_json(img.getField("shipping").getField("S"), SHIPPING_DOCUMENT_DDL).alias("_doc_shipping"),
-        F.from_json(img.getField("validationSummary").getField("S"), VALIDATION_DOCUMENT_DDL).alias(
+        parse_json_object(img.getField("shipping").getField("S"), SHIPPING_DOCUMENT_DDL).alias("_doc_shipping"),
+        parse_json_object(img.getField("validationSummary").getField("S"), VALIDATION_DOCUMENT_DDL).alias(
             "_doc_validationSummary"
         ),
     ]
@@ -120,5 +121,5 @@ def parse_embedded_json(df: DataFrame, column: str, schema, prefix: str, keep, s
     nulls only these columns; a number or object where text is declared is
     kept as its JSON text.
     """
-    parsed = F.from_json(col(column), schema)
+    parsed = parse_json_object(col(column), schema)
     return df.select("*", *[_field(parsed, p).alias(prefix + sep + p.replace(".", sep)) for p in keep])

@@ -13,19 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidelake.functions.json import is_json_object
+
 CORRUPT_RECORD = "_corrupt_record"
 
 
 def infer_json_schema(df: DataFrame, col: str) -> T.StructType:
-    """Schema that fits every non-empty JSON document in text column ``col``.
+    """Schema that fits every non-empty JSON object in text column ``col``.
 
-    The documents go to Spark's JSON reader as a distributed collection of
-    strings, so a document holding a raw line break stays one document.
+    Documents that are one complete JSON object go to Spark's JSON reader
+    as a distributed collection of strings, so a document holding a raw
+    line break stays one document. If any other non-empty document is
+    present (cut off, not an object, not UTF-8), a ``_corrupt_record``
+    string field is added, as Spark's reader does for malformed input.
     """
     spark = df.sparkSession
     docs = df.select(F.col(col).cast("string").alias("doc")).where(F.col("doc").isNotNull() & (F.trim("doc") != ""))
-    texts = docs.rdd.map(lambda r: r[0])
-    return spark.read.option("columnNameOfCorruptRecord", CORRUPT_RECORD).json(texts).schema
+    objects = docs.where(is_json_object("doc")).rdd.map(lambda r: r[0])
+    schema = spark.read.json(objects).schema
+    if docs.where(~is_json_object("doc")).limit(1).count() > 0 and CORRUPT_RECORD not in schema.fieldNames():
+        schema = schema.add(CORRUPT_RECORD, T.StringType())
+    return schema
 
 
 def type_name(dtype: T.DataType) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelake.functions.json import parse_json_object
 from tidelake.functions.text import decode_payload, extract_log_field, strip_control_chars
 from tidelake.layouts import DEFAULT_USER_HEADER, LOG_FIELDS, device_info_schema, request_body_schema, request_header_schema
 from tidelake.operators.nested import col, computed_once
@@ -45,9 +46,10 @@ def parse_json_columns(df: DataFrame, schemas: dict) -> DataFrame:
     """Parse each named text column into a struct column ``{new_name: (text_column, schema)}``.
 
     Each column is parsed on its own and the raw text is kept, so a broken
-    body does not hide the rest of the request.
+    body does not hide the rest of the request. Text that is not one
+    complete JSON object gives null.
     """
-    return df.select("*", *[F.from_json(col(src), schema).alias(name) for name, (src, schema) in schemas.items()])
+    return df.select("*", *[parse_json_object(col(src), schema).alias(name) for name, (src, schema) in schemas.items()])
 
 
 def request_json_schemas(user_header: str = DEFAULT_USER_HEADER) -> dict:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelake.functions.dates import date_text_day_keys, epoch_ms_date, epoch_ms_day_keys
+from tidelake.functions.json import is_json_object, parse_json_object
 from tidelake.functions.numbers import digits_order_key, epoch_ms_long
 from tidelake.functions.text import decode_payload, strip_control_chars
 from tidelake.layouts import DECLARED_TAGS, LOG_FIELDS, PLAIN_ATTRIBUTES
@@ -238,8 +239,8 @@ def undated_rows_quarantine(records: DataFrame) -> DataFrame:
     text = decode_payload("data")
     parsed = records.select(
         *RECORD_KEYS,
-        (F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull()).alias("is_object"),
-        F.from_json(text, "eventName string, dynamodb struct<NewImage: struct<creationTimestamp: struct<N: string>>>").alias("e"),
+        is_json_object(text).alias("is_object"),
+        parse_json_object(text, "eventName string, dynamodb struct<NewImage: struct<creationTimestamp: struct<N: string>>>").alias("e"),
     )
     created = F.col("e.dynamodb.NewImage.creationTimestamp.N")
     reason = (
@@ -282,7 +283,7 @@ def multi_entry_members(records: DataFrame) -> DataFrame:
 
 def attribute_tag_census(records: DataFrame) -> DataFrame:
     """Occurrences of each type tag per image and attribute, flagging pairs the declared schema does not read."""
-    images = F.from_json(
+    images = parse_json_object(
         decode_payload("data"), "dynamodb struct<NewImage: map<string, string>, OldImage: map<string, string>>"
     )
     per_image = records.select(images.alias("e")).select(
@@ -295,7 +296,7 @@ def attribute_tag_census(records: DataFrame) -> DataFrame:
     )
     attrs = per_image.select("i.image", F.explode("i.attrs").alias("attribute", "value"))
     tags = attrs.select(
-        "image", "attribute", F.explode(F.map_keys(F.from_json("value", "map<string, string>"))).alias("tag")
+        "image", "attribute", F.explode(F.map_keys(parse_json_object("value", "map<string, string>"))).alias("tag")
     )
     counts = tags.groupBy("image", "attribute", "tag").agg(F.count(F.lit(1)).alias("n"))
     declared = F.create_map(*[x for name, tag in DECLARED_TAGS.items() for x in (F.lit(name), F.lit(tag))])
@@ -374,7 +375,7 @@ def dedupe_request_messages(logs: DataFrame) -> DataFrame:
 def request_body_parse_failures(logs: DataFrame) -> DataFrame:
     """Kept entry requests whose extracted body is not a complete JSON object."""
     req = entry_requests(logs, keep=MESSAGE_KEYS)
-    return req.where(F.json_object_keys("request_body").isNull()).select(
+    return req.where(~is_json_object("request_body")).select(
         *MESSAGE_KEYS, "request_traceid", F.length("request_body").alias("body_chars")
     )
 
