@@ -211,3 +211,99 @@ def test_redelivered_records(spark, tables):
         repeats[(shard, day)] += eid is not None and first[eid] != (at, shard, seq)
     got = {(r.shard_id, r.arrival_date): (r.n_records, r.n_redelivered) for r in jobs.redelivered_records_by_shard_day(spark, tables).collect()}
     assert got == {k: (n, repeats[k]) for k, n in expected.items()}
+
+
+def test_change_transform_rows(spark, tables):
+    import json
+
+    from tidelake.layouts import EMBEDDED_LEAVES, METADATA_COLUMNS, PLAIN_ATTRIBUTES
+
+    def doc_of(text):
+        if text is None:
+            return None
+        try:
+            d = json.loads(text)
+        except ValueError:
+            return None
+        return d if isinstance(d, dict) else None
+
+    expected = Counter()
+    for data in _records(spark, tables).data:
+        env = B.envelope(data)
+        row = [B.attr(env, "NewImage", name, tag) for name, tag in PLAIN_ATTRIBUTES]
+        docs = {d: doc_of(B.attr(env, "NewImage", d)) for d in ("shipping", "validationSummary")}
+        row += [B.as_text(B._get(docs[d], *path.split("."))) for _, d, path in EMBEDDED_LEAVES]
+        row += [B.as_text(B._get(env, *path.split("."))) for _, path in METADATA_COLUMNS]
+        row += list(B.day_keys(B.epoch_ms_date(B.attr(env, "NewImage", "creationTimestamp", "N"))))
+        expected[tuple(row)] += 1
+    got = Counter(tuple(r) for r in jobs.change_batch_replay(spark, tables).collect())
+    assert got == expected
+
+
+def _leaf_paths(dtype, path=()):
+    """(path, type) of every leaf of a struct type, breadth first, arrays marked by None."""
+    from pyspark.sql import types as T
+
+    queue = [(path + (f.name,), f.dataType) for f in dtype.fields]
+    out = []
+    while queue:
+        i = next((k for k, (_, t) in enumerate(queue) if isinstance(t, (T.StructType, T.ArrayType))), None)
+        if i is None:
+            return queue
+        p, t = queue[i]
+        if isinstance(t, T.StructType):
+            del queue[i]
+            queue += [(p + (f.name,), f.dataType) for f in t.fields]
+        else:
+            queue[i] = (p + (None,), t.elementType)
+    return out
+
+
+def test_request_transform_rows(spark, tables):
+    import json
+
+    from pyspark.sql import types as T
+
+    from tidelake.layouts import promoted_request_schema
+
+    def doc_of(text):
+        try:
+            d = json.loads(text)
+        except (ValueError, TypeError):
+            return None
+        return d if isinstance(d, dict) else None
+
+    def value(v, dtype):
+        if isinstance(dtype, T.DoubleType):
+            return float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+        return B.as_text(v)
+
+    leaves = _leaf_paths(promoted_request_schema())
+    expected = Counter()
+    for _, line in _entry_lines(spark, tables):
+        body = doc_of(B.log_field(line, "request_body"))
+        device = doc_of(B.log_field(line, "wxbb_info_tbl"))
+        header = doc_of(B.log_field(line, "request_header"))
+        top = dict(body or {})
+        top = {k: (body or {}).get(k) for k in promoted_request_schema().fieldNames()}
+        top["umid"] = (device or {}).get("umid")
+        top["x-app-upmid"] = (header or {}).get("x-app-upmid")
+        for k in ("host", "http_user_agent", "https", "http_cookie", "real_client_ip", "status", "request_method",
+                  "request_path", "request_traceid", "time", "user_id", "request_body", "wxbb_info_tbl", "request_header"):
+            top[k] = B.log_field(line, k)
+        items = top.get("invoiceInfo")
+        items = items if isinstance(items, list) and items else [None]
+        keys = B.day_keys(B.text_date(top["time"]))
+        for item in items:
+            row = []
+            for path, dtype in leaves:
+                v = top
+                for part in path:
+                    if part is None:
+                        v = item
+                    else:
+                        v = v.get(part) if isinstance(v, dict) else None
+                row.append(value(v, dtype))
+            expected[tuple(row) + keys] += 1
+    got = Counter(tuple(r) for r in jobs.request_batch_replay(spark, tables).collect())
+    assert got == expected
