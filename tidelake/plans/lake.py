@@ -52,7 +52,7 @@ def publish_incremental(
 
     1. List the raw zone's committed data files. Reading a streaming sink's
        root goes through its commit log, so files of a batch that never
-       committed are not listed. Only paths are listed, no data is read.
+       committed are not listed. Only paths are read, as a DataFrame.
     2. Files not in the manifest are new; their day folders are the days
        touched. Undated files are recorded but never published.
     3. Rewrite each touched day from all committed raw rows of that day,
@@ -67,7 +67,10 @@ def publish_incremental(
     """
     read_schema = with_day_keys_last(schema, T.StringType())
     raw_rows = csv_table_scan(spark, raw, read_schema)
-    listed = spark.createDataFrame([(p,) for p in raw_rows.inputFiles()], "file_path string")
+    # The binary-file source lists the same committed files through the
+    # commit log; selecting only the path never opens a file, and the list
+    # stays a distributed DataFrame however many files the zone holds.
+    listed = spark.read.format("binaryFile").load(raw).select(F.col("path").alias("file_path"))
     new_files = listed.join(_manifest(spark, manifest).select("file_path"), "file_path", "left_anti")
     keyed = new_files.select(
         "file_path",
