@@ -307,3 +307,81 @@ def test_request_transform_rows(spark, tables):
             expected[tuple(row) + keys] += 1
     got = Counter(tuple(r) for r in jobs.request_batch_replay(spark, tables).collect())
     assert got == expected
+
+
+def _inferred(docs):
+    """Leaf path -> type by the widening rules, computed from parsed JSON objects."""
+    import json
+
+    kinds = defaultdict(set)
+    corrupt = False
+
+    def walk(value, path):
+        if isinstance(value, dict):
+            kinds[path].add("object")
+            for k, v in value.items():
+                walk(v, path + (k,))
+        elif isinstance(value, bool):
+            kinds[path].add("boolean")
+        elif isinstance(value, int):
+            kinds[path].add("bigint")
+        elif isinstance(value, float):
+            kinds[path].add("double")
+        elif isinstance(value, str):
+            kinds[path].add("string")
+        elif value is None:
+            kinds[path].add("null")
+        else:
+            kinds[path].add("array")
+
+    for text in docs:
+        if text is None or not text.strip():
+            continue
+        try:
+            doc = json.loads(text)
+        except ValueError:
+            doc = None
+        if not isinstance(doc, dict):
+            corrupt = True
+            continue
+        for k, v in doc.items():
+            walk(v, (k,))
+
+    out = {}
+
+    def resolve(path):
+        ks = kinds[path] - {"null"}
+        if "object" in ks and len(ks) > 1:
+            out[".".join(path)] = "string"
+        elif ks == {"object"}:
+            children = [p for p in kinds if len(p) == len(path) + 1 and p[: len(path)] == path]
+            for c in children:
+                resolve(c)
+        elif not ks:
+            out[".".join(path)] = "string"
+        elif ks <= {"bigint", "double"}:
+            out[".".join(path)] = "double" if "double" in ks else "bigint"
+        elif len(ks) == 1:
+            out[".".join(path)] = next(iter(ks))
+        else:
+            out[".".join(path)] = "string"
+
+    for p in [p for p in kinds if len(p) == 1]:
+        resolve(p)
+    if corrupt:
+        out["_corrupt_record"] = "string"
+    return out
+
+
+def test_schema_inference(spark, tables):
+    items = spark.read.parquet(f"{tables}/entry_docs.parquet").toPandas().body
+    got = {r.field_path: r.data_type for r in jobs.infer_item_schema(spark, tables).collect()}
+    assert got == _inferred(items)
+    payloads = []
+    for data in _records(spark, tables).data:
+        try:
+            payloads.append(bytes(data).decode("utf-8"))
+        except UnicodeDecodeError:
+            payloads.append("\u0000not json")
+    got = {r.field_path: r.data_type for r in jobs.infer_change_schema(spark, tables).collect()}
+    assert got == _inferred(payloads)

@@ -1,7 +1,7 @@
 """Schema inference over JSON text held in a column.
 
-Spark's JSON schema inference runs distributed: each partition infers the
-types of its documents and the partial schemas are merged, widening
+Spark's JSON schema inference runs distributed: each task infers the types
+of its documents and the partial schemas are merged, widening
 conflicting types (whole number with fraction gives double, any other
 mix gives string, only-null gives string). An unparseable document adds a
 ``_corrupt_record`` field.
@@ -18,20 +18,28 @@ from tidelake.functions.json import is_json_object
 CORRUPT_RECORD = "_corrupt_record"
 
 
-def infer_json_schema(df: DataFrame, col: str) -> T.StructType:
+def infer_json_schema(df: DataFrame, col: str, work_dir: str | None = None) -> T.StructType:
     """Schema that fits every non-empty JSON object in text column ``col``.
 
-    Documents that are one complete JSON object go to Spark's JSON reader
-    as a distributed collection of strings, so a document holding a raw
-    line break stays one document. If any other non-empty document is
-    present (cut off, not an object, not UTF-8), a ``_corrupt_record``
-    string field is added, as Spark's reader does for malformed input.
+    Documents that are one complete JSON object are written as JSON lines
+    to ``work_dir`` (default: a fresh folder under the session's shared
+    checkpoint folder) and inferred by Spark's JSON reader, so all work
+    stays in the JVM. A raw line break inside a complete JSON document can
+    only sit between tokens, so it is written as a space. If any other
+    non-empty document is present (cut off, not an object, not UTF-8), a
+    ``_corrupt_record`` string field is added, as Spark's reader does for
+    malformed input.
     """
+    from tidelake.workspace import new_run_folder
+
     spark = df.sparkSession
     docs = df.select(F.col(col).cast("string").alias("doc")).where(F.col("doc").isNotNull() & (F.trim("doc") != ""))
-    objects = docs.where(is_json_object("doc")).rdd.map(lambda r: r[0])
-    schema = spark.read.json(objects).schema
-    if docs.where(~is_json_object("doc")).limit(1).count() > 0 and CORRUPT_RECORD not in schema.fieldNames():
+    folder = work_dir or new_run_folder(spark, "json-inference")
+    objects = docs.where(is_json_object("doc")).select(F.regexp_replace("doc", "[\r\n]", " ").alias("value"))
+    objects.write.mode("overwrite").text(folder)
+    schema = spark.read.option("lineSep", "\n").json(folder).schema
+    schema = T.StructType([f for f in schema.fields if f.name != CORRUPT_RECORD])
+    if docs.where(~is_json_object("doc")).limit(1).count() > 0:
         schema = schema.add(CORRUPT_RECORD, T.StringType())
     return schema
 
