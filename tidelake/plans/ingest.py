@@ -86,7 +86,7 @@ def entry_events(records: DataFrame) -> DataFrame:
     """Counted change events: a key, a known event name and a numeric change time."""
     from tidelake.plans.reports import change_events
 
-    ev = change_events(records).select(
+    ev = change_events(records, images=("NewImage",)).select(
         "db_item_key",
         "eventID",
         "eventName",

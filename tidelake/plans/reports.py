@@ -19,7 +19,7 @@ from tidelake.functions.dates import date_text_day_keys, epoch_ms_date, epoch_ms
 from tidelake.functions.json import is_json_object, parse_json_object
 from tidelake.functions.numbers import digits_order_key, epoch_ms_long
 from tidelake.functions.text import decode_payload, strip_control_chars
-from tidelake.layouts import DECLARED_TAGS, LOG_FIELDS, PLAIN_ATTRIBUTES
+from tidelake.layouts import DECLARED_TAGS, LOG_FIELDS, PLAIN_ATTRIBUTES, image_schema
 from tidelake.operators.changes import ENVELOPE, change_metadata_columns, embedded_document_columns, embedded_leaf_columns, unwrap_columns
 from tidelake.operators.nested import flatten, promote_structs
 from tidelake.operators.partitions import exclude_undated
@@ -37,9 +37,22 @@ def _env(path: str) -> Column:
     return c
 
 
-def change_events(records: DataFrame, keep=("arrival_ts", "shard_id", "sequence_number")) -> DataFrame:
-    """One row per change record with the fields most reports read from its envelope."""
-    parsed = parsed_changes(records, keep=keep)
+def change_events(
+    records: DataFrame, keep=("arrival_ts", "shard_id", "sequence_number"), images=("NewImage", "OldImage")
+) -> DataFrame:
+    """One row per change record with the fields most reports read from its envelope.
+
+    Only the row images in ``images`` are parsed; a report that reads one
+    image (or none) does not pay for building the other.
+    """
+    parsed = parsed_changes(records, keep=keep, images=images)
+    dynamodb = F.col(ENVELOPE).getField("dynamodb")
+
+    def image(name):
+        if name in images:
+            return dynamodb.getField(name)
+        return F.lit(None).cast(image_schema())
+
     return parsed.select(
         *keep,
         _env("eventID").alias("eventID"),
@@ -47,8 +60,8 @@ def change_events(records: DataFrame, keep=("arrival_ts", "shard_id", "sequence_
         _env("userIdentity").alias("userIdentity"),
         _env("dynamodb.Keys.id.S").alias("db_item_key"),
         _env("dynamodb.ApproximateCreationDateTime").alias("change_time"),
-        F.col(ENVELOPE).getField("dynamodb").getField("NewImage").alias("new_image"),
-        F.col(ENVELOPE).getField("dynamodb").getField("OldImage").alias("old_image"),
+        image("NewImage").alias("new_image"),
+        image("OldImage").alias("old_image"),
     )
 
 
@@ -75,7 +88,7 @@ def entry_latest_state(records: DataFrame) -> DataFrame:
     Ties on change time go to the later arrival, then the greater sequence
     number. Copies of one event are collapsed first, by (key, eventID).
     """
-    ev = change_events(records).select(
+    ev = change_events(records, images=("NewImage",)).select(
         "db_item_key",
         "eventID",
         "eventName",
@@ -111,7 +124,7 @@ def entry_latest_state(records: DataFrame) -> DataFrame:
 
 def dedupe_change_events(records: DataFrame) -> DataFrame:
     """One row per event id: the first delivery (arrival, shard, sequence number) and the number of copies."""
-    ev = change_events(records).where(F.col("eventID").isNotNull())
+    ev = change_events(records, images=()).where(F.col("eventID").isNotNull())
     first = F.struct(
         F.col("arrival_ts"),
         F.col("shard_id"),
@@ -171,7 +184,7 @@ def launch_entry_summary(records: DataFrame, launches: DataFrame) -> DataFrame:
 
 def daily_change_counts(records: DataFrame) -> DataFrame:
     """Records and distinct events per UTC change day and event type."""
-    ev = change_events(records, keep=()).select(
+    ev = change_events(records, keep=(), images=()).select(
         epoch_ms_date("change_time").alias("change_date"), "eventName", "eventID"
     )
     per_event = ev.where(F.col("change_date").isNotNull()).groupBy("change_date", "eventName", "eventID").agg(
@@ -211,7 +224,7 @@ def epoch_ms_day_keys_report(records: DataFrame) -> DataFrame:
 
 def removed_entries(records: DataFrame) -> DataFrame:
     """Deleted entries with their last state from the old image, one row per event."""
-    ev = change_events(records, keep=()).where((F.col("eventName") == "REMOVE") & F.col("eventID").isNotNull())
+    ev = change_events(records, keep=(), images=("OldImage",)).where((F.col("eventName") == "REMOVE") & F.col("eventID").isNotNull())
     row = F.struct(
         F.col("db_item_key"),
         epoch_ms_long("change_time").alias("removed_ms"),
@@ -257,7 +270,7 @@ def undated_rows_quarantine(records: DataFrame) -> DataFrame:
 
 def change_arrival_lag_percentiles(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per UTC change day: record count and approximate 50th, 95th and 99th percentile arrival lag in seconds."""
-    ev = change_events(records, keep=("arrival_ts",))
+    ev = change_events(records, keep=("arrival_ts",), images=())
     change_ms = F.col("change_time").try_cast("double")
     lag = (F.unix_micros("arrival_ts") / F.lit(1e6)) - change_ms / F.lit(1000.0)
     finite = change_ms.isNotNull() & ~F.isnan(change_ms) & (F.abs(change_ms) < F.lit(float("inf")))
@@ -272,7 +285,7 @@ def change_arrival_lag_percentiles(records: DataFrame, accuracy: int = 10_000) -
 
 def multi_entry_members(records: DataFrame) -> DataFrame:
     """Members holding two or more distinct entries in one launch."""
-    ev = change_events(records, keep=())
+    ev = change_events(records, keep=(), images=("NewImage",))
     pairs = (
         ev.select(_new("launchId").alias("launchId"), _new("upmId").alias("upmId"), "db_item_key")
         .where(F.col("launchId").isNotNull() & F.col("upmId").isNotNull() & F.col("db_item_key").isNotNull())
@@ -406,7 +419,7 @@ def requests_vs_entries_by_launch(logs: DataFrame, records: DataFrame, launches:
         .agg(F.count(F.lit(1)).alias("n_requests"))
     )
     inserts = (
-        change_events(records, keep=())
+        change_events(records, keep=(), images=("NewImage",))
         .where((F.col("eventName") == "INSERT") & F.col("db_item_key").isNotNull())
         .select(_new("launchId").alias("launch_id"), "db_item_key")
         .where(F.col("launch_id").isNotNull())
@@ -440,7 +453,7 @@ def request_entry_outcomes(logs: DataFrame, records: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("c"))
     )
     checkouts = (
-        change_events(records, keep=())
+        change_events(records, keep=(), images=("NewImage",))
         .select(_new("checkoutId").alias("checkoutId"), (_new("status") == "WINNER").alias("won"))
         .where(F.col("checkoutId").isNotNull())
         .groupBy("checkoutId")
@@ -540,7 +553,7 @@ def redelivered_records_by_shard_day(records: DataFrame) -> DataFrame:
     times reaches the join as a handful of rows.
     """
     utc_day = F.date_from_unix_date(F.floor(F.unix_micros("arrival_ts") / F.lit(86_400_000_000)).cast("int"))
-    ev = change_events(records).select(
+    ev = change_events(records, images=()).select(
         "shard_id",
         utc_day.alias("arrival_date"),
         "eventID",
