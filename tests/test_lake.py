@@ -87,3 +87,26 @@ def test_tables_partitions_and_drift(spark, small):
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "concat" in plan
     assert pruned.where("concat(year,'-',month,'-',day) < '2026-03-09'").count() == 0
+
+
+def test_publish_compacts_and_drift_can_check_chosen_days(spark, small):
+    paths, db = jobs.landed_lake(spark, small, "test_compaction")
+    raw_files = glob.glob(paths.raw("launch_entries") + "/year=2*/month=*/day=*/*.csv.gz")
+    published = glob.glob(paths.published("launch_entries") + "/year=*/month=*/day=*/*.csv.gz")
+    days = glob.glob(paths.published("launch_entries") + "/year=*/month=*/day=*")
+    assert len(published) <= len(raw_files) and len(published) == len(days)
+    first = sorted(published)[0]
+    with gzip.open(first, "rt", encoding="utf-8", newline="") as f:
+        header, rest = f.read().split("\n", 1)
+    with gzip.open(first, "wt", encoding="utf-8", newline="") as f:
+        f.write(header.replace("locale,", "") + "\n" + rest)
+    crc = os.path.join(os.path.dirname(first), "." + os.path.basename(first) + ".crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    parts = first.split("/")
+    day = "-".join(p.split("=")[1] for p in parts[-4:-1])
+    other = [d for d in days if d.split("/")[-3:] != parts[-4:-1]][0].split("/")[-3:]
+    other_day = "-".join(p.split("=")[1] for p in other)
+    found = lake.report_drift(spark, db, "launch_entries", days=[day]).where("kind = 'header'").collect()
+    assert found and all(r.file_path.endswith(os.path.basename(first)) for r in found)
+    assert lake.report_drift(spark, db, "launch_entries", days=[other_day]).where("kind = 'header'").count() == 0
