@@ -16,7 +16,7 @@ def _norm(rows):
 def test_matches_duckdb_statement(spark, request, name, which):
     tables = request.getfixturevalue(which)
     con = duckdb.connect()
-    for name_ in ("request_logs", "change_records"):
+    for name_ in ("request_logs", "change_records", "launches"):
         con.execute(f"CREATE VIEW {name_} AS SELECT * FROM read_parquet('{tables}/{name_}.parquet')")
     expected = con.execute(ORACLES[name]).fetchall()
     got = getattr(jobs, name)(spark, tables).collect()

@@ -139,7 +139,40 @@ MEMBERS_WITH_SEVERAL_ENTRIES_IN_A_LAUNCH_SQL = (
     "GROUP BY launchId, upmId HAVING count(DISTINCT db_item_key) >= 2"
 )
 
+_CHANGE_KEYS = (
+    "WITH c AS (SELECT try(decode(data)) AS doc FROM change_records), "
+    "ce AS (SELECT try(json_extract_string(doc, '$.eventName')) AS event_name, "
+    "try(json_extract_string(doc, '$.dynamodb.Keys.id.S')) AS k, "
+    "try(json_extract_string(doc, '$.dynamodb.NewImage.launchId.S')) AS nl, "
+    "try(json_extract_string(doc, '$.dynamodb.OldImage.launchId.S')) AS ol, "
+    "try(json_extract_string(doc, '$.dynamodb.NewImage.status.S')) AS st FROM c)"
+)
+
+ENTRIES_AND_WINNERS_PER_LAUNCH_SQL = (
+    _CHANGE_KEYS
+    + ", p AS (SELECT nl AS launch_id, k, coalesce(st = 'WINNER', false) AS won FROM ce "
+    "WHERE k IS NOT NULL AND nl IS NOT NULL "
+    "UNION ALL SELECT ol AS launch_id, k, false AS won FROM ce WHERE k IS NOT NULL AND ol IS NOT NULL), "
+    "agg AS (SELECT launch_id, count(DISTINCT k) AS n_entries, count(DISTINCT CASE WHEN won THEN k END) AS n_winners "
+    "FROM p GROUP BY launch_id) "
+    "SELECT l.launch_id, l.product_name, coalesce(a.n_entries, 0) AS n_entries, coalesce(a.n_winners, 0) AS n_winners "
+    "FROM launches l LEFT JOIN agg a ON a.launch_id = l.launch_id"
+)
+
+REQUESTS_AND_NEW_ENTRIES_PER_LAUNCH_SQL = (
+    _CHANGE_KEYS
+    + ", ins AS (SELECT nl AS launch_id, count(DISTINCT k) AS n FROM ce "
+    "WHERE event_name = 'INSERT' AND k IS NOT NULL AND nl IS NOT NULL GROUP BY nl), "
+    "f AS (" + REQUEST_LOG_FIELDS_SQL + "), "
+    "rq AS (SELECT try(json_extract_string(request_body, '$.launchId')) AS launch_id, count(*) AS n FROM f "
+    "WHERE request_method = 'POST' AND starts_with(request_path, '/launch/entries') GROUP BY 1) "
+    "SELECT l.launch_id, coalesce(rq.n, 0) AS n_requests, coalesce(ins.n, 0) AS n_new_entries FROM launches l "
+    "LEFT JOIN rq ON rq.launch_id = l.launch_id LEFT JOIN ins ON ins.launch_id = l.launch_id"
+)
+
 ORACLES: dict[str, str] = {
+    "launch_entry_summary": ENTRIES_AND_WINNERS_PER_LAUNCH_SQL,
+    "requests_vs_entries_by_launch": REQUESTS_AND_NEW_ENTRIES_PER_LAUNCH_SQL,
     "entry_status_transitions": STATUS_TRANSITIONS_OF_UPDATES_SQL,
     "multi_entry_members": MEMBERS_WITH_SEVERAL_ENTRIES_IN_A_LAUNCH_SQL,
     "daily_entry_counts": ENTRY_CHANGES_PER_DAY_LAUNCH_STATUS_SQL,
