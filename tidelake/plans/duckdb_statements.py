@@ -170,7 +170,47 @@ REQUESTS_AND_NEW_ENTRIES_PER_LAUNCH_SQL = (
     "LEFT JOIN rq ON rq.launch_id = l.launch_id LEFT JOIN ins ON ins.launch_id = l.launch_id"
 )
 
+def _utc_date(ms: str) -> str:
+    return (
+        f"CASE WHEN {ms} IS NOT NULL AND NOT isnan({ms}) AND floor({ms} / 86400000) BETWEEN -719162 AND 2932896 "
+        f"THEN DATE '1970-01-01' + CAST(floor({ms} / 86400000) AS INTEGER) END"
+    )
+
+
+_CHANGE_TIMES = (
+    "WITH c AS (SELECT try(decode(data)) AS doc FROM change_records), "
+    "e AS (SELECT try(json_extract_string(doc, '$.eventID')) AS eventID, "
+    "try(json_extract_string(doc, '$.eventName')) AS eventName, "
+    "TRY_CAST(trim(try(json_extract_string(doc, '$.dynamodb.ApproximateCreationDateTime'))) AS DOUBLE) AS change_ms, "
+    "TRY_CAST(trim(try(json_extract_string(doc, '$.dynamodb.NewImage.creationTimestamp.N'))) AS DOUBLE) AS created_ms "
+    "FROM c), "
+    "d AS (SELECT *, " + _utc_date("change_ms") + " AS change_date, " + _utc_date("created_ms") + " AS created FROM e)"
+)
+
+RECORDS_AND_EVENTS_PER_CHANGE_DAY_SQL = (
+    _CHANGE_TIMES
+    + " SELECT change_date, eventName, count(*) AS n_records, count(DISTINCT eventID) AS n_events "
+    "FROM d WHERE change_date IS NOT NULL GROUP BY ALL"
+)
+
+LATE_CHANGES_PER_CREATION_DAY_SQL = (
+    _CHANGE_TIMES
+    + " SELECT CAST(year(created) AS INTEGER) AS year, strftime(created, '%m') AS month, "
+    "strftime(created, '%d') AS day, count(*) AS n_rows, "
+    "count(*) FILTER (WHERE change_date > created) AS n_late FROM d WHERE created IS NOT NULL GROUP BY ALL"
+)
+
+UNPARSEABLE_ENTRY_REQUEST_BODIES_SQL = (
+    "WITH f AS (" + REQUEST_LOG_FIELDS_SQL + ") "
+    "SELECT topic, kafka_partition, kafka_offset, request_traceid, CAST(length(request_body) AS INTEGER) AS body_chars "
+    "FROM f WHERE request_method = 'POST' AND starts_with(request_path, '/launch/entries') "
+    "AND NOT coalesce(CASE WHEN json_valid(request_body) THEN try(json_type(request_body)) = 'OBJECT' END, false)"
+)
+
 ORACLES: dict[str, str] = {
+    "daily_change_counts": RECORDS_AND_EVENTS_PER_CHANGE_DAY_SQL,
+    "late_change_report": LATE_CHANGES_PER_CREATION_DAY_SQL,
+    "request_body_parse_failures": UNPARSEABLE_ENTRY_REQUEST_BODIES_SQL,
     "launch_entry_summary": ENTRIES_AND_WINNERS_PER_LAUNCH_SQL,
     "requests_vs_entries_by_launch": REQUESTS_AND_NEW_ENTRIES_PER_LAUNCH_SQL,
     "entry_status_transitions": STATUS_TRANSITIONS_OF_UPDATES_SQL,
