@@ -207,7 +207,22 @@ UNPARSEABLE_ENTRY_REQUEST_BODIES_SQL = (
     "AND NOT coalesce(CASE WHEN json_valid(request_body) THEN try(json_type(request_body)) = 'OBJECT' END, false)"
 )
 
+UNDATED_RECORDS_WITH_REASON_SQL = (
+    "WITH c AS (SELECT shard_id, sequence_number, try(decode(data)) AS doc FROM change_records), "
+    "v AS (SELECT *, coalesce(CASE WHEN json_valid(doc) THEN try(json_type(doc)) = 'OBJECT' END, false) AS is_obj FROM c), "
+    "e AS (SELECT shard_id, sequence_number, is_obj, "
+    "CASE WHEN is_obj THEN try(json_extract_string(doc, '$.eventName')) END AS eventName, "
+    "CASE WHEN is_obj THEN try(json_type(doc, '$.dynamodb.NewImage')) END AS image_type, "
+    "CASE WHEN is_obj THEN TRY_CAST(trim(try(json_extract_string(doc, '$.dynamodb.NewImage.creationTimestamp.N'))) "
+    "AS DOUBLE) END AS created_ms FROM v), "
+    "d AS (SELECT *, " + _utc_date("created_ms") + " AS created FROM e) "
+    "SELECT shard_id, sequence_number, eventName, CASE WHEN NOT is_obj THEN 'unparseable' "
+    "WHEN image_type IS NULL OR image_type <> 'OBJECT' THEN 'no_new_image' ELSE 'bad_creation_time' END AS reason "
+    "FROM d WHERE created IS NULL"
+)
+
 ORACLES: dict[str, str] = {
+    "undated_rows_quarantine": UNDATED_RECORDS_WITH_REASON_SQL,
     "daily_change_counts": RECORDS_AND_EVENTS_PER_CHANGE_DAY_SQL,
     "late_change_report": LATE_CHANGES_PER_CREATION_DAY_SQL,
     "request_body_parse_failures": UNPARSEABLE_ENTRY_REQUEST_BODIES_SQL,
