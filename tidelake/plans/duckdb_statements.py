@@ -221,7 +221,24 @@ UNDATED_RECORDS_WITH_REASON_SQL = (
     "FROM d WHERE created IS NULL"
 )
 
+REMOVED_ENTRIES_WITH_LAST_STATE_SQL = (
+    "WITH c AS (SELECT try(decode(data)) AS doc FROM change_records), "
+    "e AS (SELECT try(json_extract_string(doc, '$.eventID')) AS eventID, "
+    "try(json_extract_string(doc, '$.eventName')) AS event_name, "
+    "try(json_extract_string(doc, '$.dynamodb.Keys.id.S')) AS db_item_key, "
+    "trim(try(json_extract_string(doc, '$.dynamodb.ApproximateCreationDateTime'))) AS t, "
+    "try(json_extract_string(doc, '$.dynamodb.OldImage.launchId.S')) AS launchId, "
+    "try(json_extract_string(doc, '$.dynamodb.OldImage.status.S')) AS status, "
+    "try(json_extract_string(doc, '$.dynamodb.OldImage.paymentStatus.S')) AS paymentStatus, "
+    "try(json_extract_string(doc, '$.dynamodb.OldImage.upmId.S')) AS upmId, "
+    "try(json_extract_string(doc, '$.userIdentity')) IS NOT NULL AS by_service FROM c) "
+    "SELECT DISTINCT eventID, db_item_key, CASE WHEN regexp_full_match(t, '[+-]?[0-9]+') THEN TRY_CAST(t AS BIGINT) "
+    "ELSE TRY_CAST(floor(TRY_CAST(t AS DOUBLE)) AS BIGINT) END AS removed_ms, launchId, status, paymentStatus, "
+    "upmId, by_service FROM e WHERE event_name = 'REMOVE' AND eventID IS NOT NULL"
+)
+
 ORACLES: dict[str, str] = {
+    "removed_entries": REMOVED_ENTRIES_WITH_LAST_STATE_SQL,
     "undated_rows_quarantine": UNDATED_RECORDS_WITH_REASON_SQL,
     "daily_change_counts": RECORDS_AND_EVENTS_PER_CHANGE_DAY_SQL,
     "late_change_report": LATE_CHANGES_PER_CREATION_DAY_SQL,
