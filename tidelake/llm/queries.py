@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.llm import packing, repeats, simhash, token_store
+from tidelake.llm import decontaminate, packing, quality, repeats, simhash, token_counts, token_store, url_rules, warc
 from tidelake.llm.tokens import tokenizer_file
 from tidelake.workspace import new_run_folder
 
 SEQUENCE_TOKENS = 2048
+#: Hosts with the beginnings of paths, and whether their pages are wanted.
+URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -44,3 +46,38 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, tables, "documents")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def judged_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts, tokenizer measures and the verdict on every document."""
+    docs, vocabulary = table(spark, tables, "documents"), tokenizer_file("piece_bpe_32k.model")
+    bands = quality.fit_bands(docs, table(spark, tables, "labels"), vocabulary)
+    judged = quality.judge(docs.select("doc_id", "lang", "text"), vocabulary, bands)
+    return judged.select("doc_id", *quality.COUNTS, "base_failed", "kept", *quality.MEASURES)
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with its place and length."""
+    return decontaminate.leaks(table(spark, tables, "documents"), table(spark, tables, "benchmark")).drop("text_hash")
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Write every page to web archives and describe each record as read back."""
+    pages = table(spark, tables, "pages").select("page_id", "url", F.col("html").cast("binary").alias("payload"))
+    archives = warc.write_archives(warc.with_revisits(pages), new_run_folder(spark, "archives"))
+    page = "nullif(regexp_extract({}, '<urn:page:(.*)>', 1), '')"
+    return warc.read_archives(archives).select(
+        F.expr(page.format("record_id")).cast("long").alias("page_id"), "payload_bytes", F.col("payload_sha1").alias("payload_digest"),
+        "record_type", F.expr(page.format("refers_to")).cast("long").alias("refers_to"), "target_uri",
+    )
+
+
+def judged_urls(spark: SparkSession, tables: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's address."""
+    return url_rules.judge(table(spark, tables, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def token_counts_by_document(spark: SparkSession, tables: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds one training sequence."""
+    counted = token_counts.count_tokens(table(spark, tables, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)

@@ -83,3 +83,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     rooted = distinct.join(roots, distinct.fingerprint == roots.node, "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     return rows.join(rooted.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose id is the smallest of their near-duplicates, unchanged.
+
+    Of rows with the same id any one stays; rows without an id all stay.
+    """
+    groups = near_duplicates(docs, shingle_words, max_distance, doc_id, text)
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_first"))
+    named = docs.join(first, docs[doc_id] == F.col("_first"), "left_semi").dropDuplicates([doc_id])
+    return named.unionByName(docs.filter(docs[doc_id].isNull()))

@@ -24,7 +24,7 @@ def create(folder: str, suffix: str) -> tuple[str, pa.NativeFile]:
     path = f"{folder}/{uuid.uuid4().hex}{suffix}"
     system, name = _resolve(path)
     system.create_dir(name.rpartition("/")[0], recursive=True)
-    return path, system.open_output_stream(name)
+    return path, system.open_output_stream(name, compression=None)
 
 
 def open_file(path: str) -> pa.NativeFile:

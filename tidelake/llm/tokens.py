@@ -99,6 +99,10 @@ class PieceEncoder:
             self._ends[first + 1 : first + len(new) + 1] = ends
         return np.fromiter(map(known.__getitem__, pieces), np.int64, len(pieces))
 
+    def count(self, pieces: list[bytes]) -> np.ndarray:
+        """How many ids each of these pieces has."""
+        return np.fromiter(map(len, self._encode([piece.decode("utf-8", "replace") for piece in pieces])), np.int64, len(pieces))
+
     def _pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Per piece of all texts the row of its ids; per text its first piece, plus the end."""
         data, offsets = buffer_of(texts)
