@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.llm.text import as_bytes, binary_array, blocks, words
+from tidelake.llm.tokens import release
 
 #: Words of a minimiser. Single words would send many windows to the bucket of one frequent word.
 MINIMISER_WORDS = 3
 #: Input text bytes per bucket, which bounds what a task holds at a time.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 4 << 20
 PLACES = "doc_id long, tag int, start int, stop int"
 
 
@@ -97,10 +98,12 @@ def repeated_places(docs: DataFrame, window: int) -> DataFrame:
     buckets = max(16, size // BUCKET_BYTES)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for block in blocks(batches, "text"):
             yield from _packed(block, window, buckets)
 
     def judge(table: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         return _later_copies(table, window)
 
     packed = docs.mapInArrow(send, "bucket int, runs binary, texts binary")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tidelake.llm.components import components
 from tidelake.llm.storage import stored
 from tidelake.llm.text import as_bytes, blocks, words
+from tidelake.llm.tokens import release
 from tidelake.workspace import new_run_folder
 
 #: Shingles whose hashes are summed at a time.
@@ -43,6 +44,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, doc_id: str = "doc_id"
     """doc_id and fingerprint (a signed long) of every row; a null text has no words."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for block in blocks(batches, "text"):
             values = [fingerprint(text, shingle_words) for text in as_bytes(block.column("text"))]
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(values, pa.int64())], names=["doc_id", "fingerprint"])

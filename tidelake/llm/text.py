@@ -9,17 +9,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes that one step of a vectorised operator holds at a time.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 
 def blocks(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches with at most ``max_bytes`` in ``column``; a longer value gets its own slice."""
+    """Slices of the batches with at most ``max_bytes`` in ``column``; a longer value gets its own slice.
+
+    Arrow's allocator keeps what earlier slices used; it is given back, as
+    several workers share an executor's memory.
+    """
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         start = 0
         while start < batch.num_rows:
             before = int(ends[start - 1]) if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
+            pa.default_memory_pool().release_unused()
             yield batch.slice(start, stop - start)
             start = stop
 

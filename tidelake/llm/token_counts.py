@@ -24,7 +24,7 @@ from tidelake.llm.text import binary_array, blocks, buffer_of
 from tidelake.llm.tokens import encoder, piece_starts
 
 #: Input text bytes per bucket of pre-tokens, which bounds what a task holds at a time.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 FREQUENCIES = "bucket int, block long, doc_ids array<bigint>, n_bytes array<bigint>, pieces binary, numbers binary"
 SUMS = "block long, doc_ids array<bigint>, n_bytes array<bigint>, docs array<int>, tokens array<bigint>"
 

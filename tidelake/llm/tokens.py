@@ -124,8 +124,15 @@ _encoders: dict[bytes, PieceEncoder] = {}
 
 
 def encoder(vocabulary: bytes) -> PieceEncoder:
-    """The encoder of a vocabulary, kept for as long as the Python worker lives."""
+    """The encoder of a vocabulary, kept by the Python worker until another one is asked for."""
     key = hashlib.sha256(vocabulary).digest()
     if key not in _encoders:
+        release()
         _encoders[key] = PieceEncoder(vocabulary)
     return _encoders[key]
+
+
+def release() -> None:
+    """Free what the last encoder remembers, for tasks that need the worker's memory otherwise."""
+    _encoders.clear()
+    pa.default_memory_pool().release_unused()
