@@ -41,7 +41,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, doc_id: str = "doc_id", te
     docs = docs.drop("n_words", "n_removed")
     own_id, own_tag = docs[doc_id].cast("long"), _tag(docs[text])
     places = (
-        repeated_places(docs.select(own_id.alias("doc_id"), own_tag.alias("tag"), docs[text].alias("text")).filter("doc_id is not null"), window)
+        repeated_places(docs.select(own_id.alias("doc_id"), own_tag.alias("tag"), docs[text].alias("text")).filter("doc_id is not null AND text is not null"), window)
         .groupBy(F.col("doc_id").alias("_doc_id"), F.col("tag").alias("_tag"))
         .agg(F.collect_list(F.struct("start", "stop")).alias("_places"))
     )
