@@ -20,12 +20,12 @@ def _col(c) -> Column:
 def is_json_object(text) -> Column:
     """True when ``text`` is exactly one complete JSON object (outer white space allowed) in valid UTF-8.
 
-    Wrapping the text in brackets turns it into an array; it has length one
-    only if the text is one complete JSON value, with nothing cut off and
-    nothing after it. The value must start with ``{``.
+    As the first of two elements of an array the text gives length two only
+    if it is one complete JSON value, with nothing cut off and nothing after
+    it, not even a closing bracket. The value must start with ``{``.
     """
     text = _col(text)
-    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
     return F.coalesce(F.is_valid_utf8(text) & text.rlike(r"^\s*\{") & one_value, F.lit(False))
 
 

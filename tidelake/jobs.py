@@ -32,25 +32,12 @@ def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give an input that scans as fewer partitions than there are cores one partition per core.
-
-    Parsing JSON and text is CPU-bound; a table stored as one large row
-    group would otherwise be parsed by a single task. Inputs that already
-    scan as many partitions are left alone, so large tables pay no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def _records(spark, tables):
-    return spread(table(spark, tables, "change_records"))
+    return table(spark, tables, "change_records")
 
 
 def _logs(spark, tables):
-    return spread(table(spark, tables, "request_logs"))
+    return table(spark, tables, "request_logs")
 
 
 # ------------------------------------------------------------------ change reports
@@ -253,18 +240,8 @@ def _lake(spark: SparkSession, name: str) -> LakePaths:
 
 
 def _replay(spark: SparkSession, tables: str, name: str, max_files_per_trigger=None) -> DataFrame:
-    """A stored table replayed as a stream, spread over all cores when it is stored as few large files.
-
-    A shard stream or topic delivers one partition per shard or topic
-    partition; a replayed file delivers one per file split, so a table kept
-    in a single row group is re-spread like a batch input (see ``spread``).
-    """
-    path = f"{tables.rstrip('/')}/{name}.parquet"
-    stream = table_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
-    cores = spark.sparkContext.defaultParallelism
-    if table(spark, tables, name).rdd.getNumPartitions() < cores:
-        return stream.repartition(cores)
-    return stream
+    """A stored table replayed as a stream, one partition per file split."""
+    return table_stream(spark, f"{tables.rstrip('/')}/{name}.parquet", max_files_per_trigger=max_files_per_trigger)
 
 
 def replayed_change_records(spark: SparkSession, tables: str, max_files_per_trigger=None) -> DataFrame:

@@ -66,11 +66,13 @@ def publish_incremental(
        writes nothing.
     """
     read_schema = with_day_keys_last(schema, T.StringType())
-    raw_rows = csv_table_scan(spark, raw, read_schema)
     # The binary-file source lists the same committed files through the
     # commit log; selecting only the path never opens a file, and the list
     # stays a distributed DataFrame however many files the zone holds.
     listed = spark.read.format("binaryFile").load(raw).select(F.col("path").alias("file_path"))
+    # The rows are opened after the list is fixed: a batch committed in between
+    # is read early but stays off the manifest, so the next run takes it up.
+    raw_rows = csv_table_scan(spark, raw, read_schema)
     new_files = listed.join(_manifest(spark, manifest).select("file_path"), "file_path", "left_anti")
     keyed = new_files.select(
         "file_path",
@@ -151,11 +153,16 @@ def registered_columns(spark: SparkSession, database: str, tables) -> DataFrame:
 
 
 def discover_partitions(spark: SparkSession, database: str, name: str) -> DataFrame:
-    """Register every day folder found under the table's location; earlier registrations stay.
+    """Register every day under the table's location that holds a data file; earlier registrations stay.
 
     Returns the registered partitions as (table_name, year, month, day).
     """
-    spark.sql(f"ALTER TABLE {quote(database)}.{quote(name)} RECOVER PARTITIONS")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_location(spark, database, name))
+    found = files.select(*[F.regexp_extract("path", PARTITION_PATTERN, i + 1).alias(k) for i, k in enumerate(DAY_KEYS)]).where("year <> ''")
+    new = found.distinct().join(partitions(spark, database, name), list(DAY_KEYS), "left_anti")
+    specs = ["PARTITION (" + ", ".join(f"{k} = '{_escape(row[k])}'" for k in DAY_KEYS) + ")" for row in new.collect()]
+    if specs:
+        spark.sql(f"ALTER TABLE {quote(database)}.{quote(name)} ADD IF NOT EXISTS {' '.join(specs)}")
     return partitions(spark, database, name)
 
 
@@ -184,8 +191,7 @@ def query_day_range(spark: SparkSession, database: str, name: str, first: str, l
     The predicate is on partition keys only, so Spark lists and reads only
     the day folders in range. Keys compare as padded strings.
     """
-    dt.date.fromisoformat(first)
-    dt.date.fromisoformat(last)
+    first, last = (dt.date.fromisoformat(day).isoformat() for day in (first, last))
     return spark.sql(
         f"SELECT * FROM {quote(database)}.{quote(name)} "
         "WHERE concat(year, '-', month, '-', day) BETWEEN :first AND :last",
@@ -202,8 +208,8 @@ def report_drift(spark: SparkSession, database: str, name: str, days=None) -> Da
     The table is only read. Headers are the first line of each file: gzip
     files are never split, so one task reads each file from its start and
     the line with the smallest row id within a file is its first. ``days``
-    (yyyy-mm-dd strings) limits the header check to those day folders, which
-    Spark then lists and reads alone; by default every day is checked.
+    (yyyy-mm-dd strings) limits the report to those day folders, which Spark
+    then lists and reads alone; by default every day is checked.
     """
     declared = [c.name for c in spark.catalog.listColumns(f"{quote(database)}.{quote(name)}") if not c.isPartition]
     location = table_location(spark, database, name)
@@ -242,7 +248,10 @@ def report_drift(spark: SparkSession, database: str, name: str, days=None) -> Da
         "found_name",
     )
     with_files = headers.select(F.regexp_replace(F.regexp_extract("file_path", PARTITION_PATTERN, 0), "/$", "").alias("partition")).distinct()
-    registered = partitions(spark, database, name).select(F.concat_ws("/", *[F.concat(F.lit(k + "="), F.col(k)) for k in DAY_KEYS]).alias("partition"))
+    registered = partitions(spark, database, name)
+    if days is not None:
+        registered = registered.where(F.concat_ws("-", *DAY_KEYS).isin(list(days)))
+    registered = registered.select(F.concat_ws("/", *[F.concat(F.lit(k + "="), F.col(k)) for k in DAY_KEYS]).alias("partition"))
     empty = registered.join(with_files, "partition", "left_anti").select(
         F.lit(name).alias("table_name"),
         F.lit("empty_partition").alias("kind"),

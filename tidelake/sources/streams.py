@@ -85,7 +85,7 @@ def kafka_options(
     if user is not None:
         jaas = (
             "org.apache.kafka.common.security.plain.PlainLoginModule required "
-            f'username="{user}" password="{Secret(password or "").reveal()}";'
+            f'username="{_quoted(user)}" password="{_quoted(_revealed(password or ""))}";'
         )
         opts.update(
             {
@@ -97,7 +97,7 @@ def kafka_options(
     if truststore is not None:
         opts["kafka.ssl.truststore.location"] = truststore
         if truststore_password is not None:
-            opts["kafka.ssl.truststore.password"] = Secret(truststore_password)
+            opts["kafka.ssl.truststore.password"] = Secret(_revealed(truststore_password))
     opts["kafka.ssl.endpoint.identification.algorithm"] = "https" if check_hostname else ""
     if group_id is not None:
         opts["kafka.group.id"] = group_id
@@ -105,6 +105,16 @@ def kafka_options(
     return opts
 
 
+def _revealed(value: str) -> str:
+    """The text of a plain or secret string."""
+    return value.reveal() if isinstance(value, Secret) else value
+
+
+def _quoted(value: str) -> str:
+    """Text for use between double quotes in a login string."""
+    return value.replace("\\", "\\\\").replace('"', '\\"')
+
+
 def redacted(options: dict) -> dict:
     """Options safe to print: secrets replaced by ****."""
     return {k: ("****" if isinstance(v, Secret) else v) for k, v in options.items()}
