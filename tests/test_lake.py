@@ -110,3 +110,24 @@ def test_publish_compacts_and_drift_can_check_chosen_days(spark, small):
     found = lake.report_drift(spark, db, "launch_entries", days=[day]).where("kind = 'header'").collect()
     assert found and all(r.file_path.endswith(os.path.basename(first)) for r in found)
     assert lake.report_drift(spark, db, "launch_entries", days=[other_day]).where("kind = 'header'").count() == 0
+
+
+def test_batch_committed_while_publishing_is_published_next_time(spark, small, scratch, monkeypatch):
+    paths = LakePaths(scratch)
+    records = spark.read.parquet(f"{small}/change_records.parquet")
+
+    def land(name):
+        records.write.parquet(f"{scratch}/landing/{name}")
+        stream = table_stream(spark, f"{scratch}/landing/*/*.parquet", schema=records.schema)
+        ingest.change_stream_job(stream.select("data"), paths.raw("launch_entries"), paths.checkpoint("launch_entries"))
+
+    land("d1")
+    schema = launch_entries_schema()
+    args = (spark, paths.raw("launch_entries"), paths.published("launch_entries"), paths.manifest("launch_entries"), schema)
+    scan = lake.csv_table_scan
+    with monkeypatch.context() as patch:
+        patch.setattr(lake, "csv_table_scan", lambda *a, **b: (land("d2"), scan(*a, **b))[1])
+        lake.publish_incremental(*args)
+    lake.publish_incremental(*args)
+    dated = change_transform(records).where("year is not null").count()
+    assert lake.read_published(spark, paths.published("launch_entries"), schema).count() == 2 * dated
