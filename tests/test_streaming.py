@@ -150,18 +150,62 @@ def test_update_log_compaction(spark, odd, scratch):
     from tidelake.streaming.state import compact_update_log
 
     records = spark.read.parquet(f"{odd}/change_records.parquet")
-    first, second = _halves(records)
-    landing = f"{scratch}/landing"
-    first.write.parquet(f"{landing}/d1")
-
-    def run():
-        stream = table_stream(spark, f"{landing}/*/*.parquet", schema=records.schema)
-        ingest.entry_state_stream(stream, f"{scratch}/state", f"{scratch}/ck")
+    first, rest = _halves(records)
+    second, third = _halves(rest)
+    log = f"{scratch}/state"
+
+    def run(delivered, name):
+        delivered.write.parquet(f"{scratch}/landing/{name}")
+        stream = table_stream(spark, f"{scratch}/landing/*/*.parquet", schema=records.schema)
+        ingest.entry_state_stream(stream, log, f"{scratch}/ck")
+
+    run(first, "d1")
+    # The newest batch may still be written, so a single one is not folded in.
+    assert compact_update_log(spark, log, reports.ENTRY_EVENT_KEYS) is None
+    run(second, "d2")
+    before = _rows(ingest.entry_state_table(spark, log))
+    assert compact_update_log(spark, log, reports.ENTRY_EVENT_KEYS) is not None
+    assert _rows(ingest.entry_state_table(spark, log)) == before
+    run(third, "d3")
+    assert _rows(ingest.entry_state_table(spark, log)) == _rows(reports.entry_latest_state(records))
+
+
+def _change(event_id, status, change_ms, arrival, number):
+    """A change record of one entry, made up for the test."""
+    import json
+    from datetime import datetime
+
+    envelope = {
+        "eventName": "MODIFY",
+        "dynamodb": {
+            "ApproximateCreationDateTime": change_ms,
+            "Keys": {"id": {"S": "entry"}},
+            "NewImage": {"status": {"S": status}, "launchId": {"S": "launch"}},
+        },
+    }
+    if event_id:
+        envelope["eventID"] = event_id
+    return (str(number), "shard", "entry", datetime(2026, 3, 2, 0, arrival), "stream", bytearray(json.dumps(envelope).encode()))
+
+
+def test_entry_state_stream_equals_the_batch_report(spark, small, scratch):
+    from tidelake.plans import reports
 
-    run()
-    before = _rows(ingest.entry_state_table(spark, f"{scratch}/state"))
-    assert compact_update_log(spark, f"{scratch}/state", ["db_item_key"]) is not None
-    assert _rows(ingest.entry_state_table(spark, f"{scratch}/state")) == before
-    second.write.parquet(f"{landing}/d2")
-    run()
-    assert _rows(ingest.entry_state_table(spark, f"{scratch}/state")) == _rows(reports.entry_latest_state(records))
+    schema = spark.read.parquet(f"{small}/change_records.parquet").schema
+    deliveries = [
+        # Two events tie on change time; the first of them is delivered again later and so wins.
+        [_change("a", "FIRST", 1000, 1, 1), _change("b", "SECOND", 1000, 2, 2), _change("a", "FIRST", 1000, 3, 3)],
+        # Records without an event id are different changes.
+        [_change(None, "THIRD", 2000, 4, 4), _change(None, "FOURTH", 3000, 5, 5)],
+        [_change(None, "LATE", 1500, 6, 6)],
+    ]
+    seen = []
+    for i, rows in enumerate(deliveries):
+        for j, row in enumerate(rows):  # each in a micro-batch of its own
+            seen.append(row)
+            spark.createDataFrame([row], schema).write.parquet(f"{scratch}/landing/{i}{j}")
+            stream = table_stream(spark, f"{scratch}/landing/*/*.parquet", schema=schema)
+            ingest.entry_state_stream(stream, f"{scratch}/state", f"{scratch}/ck")
+        got = _rows(ingest.entry_state_table(spark, f"{scratch}/state"))
+        assert got == _rows(reports.entry_latest_state(spark.createDataFrame(seen, schema)))
+        assert ["FIRST", "FOURTH", "FOURTH"][i] in str(got)

@@ -17,16 +17,26 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: A brace, then text in which double-quoted strings hold no raw control character
+#: and nothing outside them is a single quote or a control character but white space.
+STRICT_CHARACTERS = (
+    r"""^\s*+\{(?:[^"'\x00-\x08\x0B\x0C\x0E-\x1F]++|"(?:[^"\\\x00-\x1F]++|\\[^\x00-\x1F])*+")*+\z"""
+)
+
+
 def is_json_object(text) -> Column:
     """True when ``text`` is exactly one complete JSON object (outer white space allowed) in valid UTF-8.
 
-    As the first of two elements of an array the text gives length two only
-    if it is one complete JSON value, with nothing cut off and nothing after
-    it, not even a closing bracket. The value must start with ``{``.
+    Put in an array alone, and before one more element, the text gives lengths
+    one and two only if it is one complete JSON value, with nothing cut off
+    and nothing after it, not even a closing bracket. Spark's length function
+    lets single quotes and raw control characters pass, so these are looked
+    for first. A name that repeats within an object is allowed.
     """
     text = _col(text)
-    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    return F.coalesce(F.is_valid_utf8(text) & text.rlike(r"^\s*\{") & one_value, F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(F.is_valid_utf8(text) & text.rlike(STRICT_CHARACTERS) & alone & followed, F.lit(False))
 
 
 def parse_json_object(text, schema, options: dict | None = None) -> Column:

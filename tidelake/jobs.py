@@ -229,7 +229,8 @@ def plain_item_rows(spark: SparkSession, tables: str) -> DataFrame:
         parse_json_object("body", fields).alias("item"),
         F.when(~is_json_object("body"), F.col("body")).alias(CORRUPT_RECORD),
     )
-    return parsed.select("doc_id", *[F.col("item").getField(f.name).alias(f.name) for f in fields.fields], CORRUPT_RECORD)
+    # All fields at once: one that differs from another only in case has no name of its own to ask for.
+    return parsed.select("doc_id", "item.*", CORRUPT_RECORD)
 
 
 # ------------------------------------------------------------------ landing the raw zones

@@ -254,14 +254,16 @@ def with_day_keys_last(schema: T.StructType, year_type: T.DataType | None = None
     return T.StructType(rest + keys)
 
 
-# CSV options of the lake. Null is written as \N, so that null, '' and
-# values with outer spaces all survive a round trip; values may span lines.
+# CSV options of the lake. Null is written as nothing and '' as a pair of
+# quotes, so that both and values with outer spaces survive a round trip;
+# values may span lines. Spark's reader names a missing value by a text, for
+# which U+FFFF serves: Unicode reserves it, so no value consists of it.
 LAKE_CSV_WRITE_OPTIONS: dict[str, str] = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": "\\",
-    "nullValue": "\\N",
+    "nullValue": "",
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -273,7 +275,7 @@ LAKE_CSV_READ_OPTIONS: dict[str, str] = {
     "sep": ",",
     "quote": '"',
     "escape": "\\",
-    "nullValue": "\\N",
+    "nullValue": "\uffff",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

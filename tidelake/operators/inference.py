@@ -1,14 +1,15 @@
 """Schema inference over JSON text held in a column.
 
-Spark's JSON schema inference runs distributed: each task infers the types
-of its documents and the partial schemas are merged, widening
-conflicting types (whole number with fraction gives double, any other
-mix gives string, only-null gives string). An unparseable document adds a
-``_corrupt_record`` field.
+One aggregate reads every document: each task merges the types of its own
+documents and only these partial schemas are shuffled. Conflicting types
+widen (whole number with fraction gives double, any other mix gives string,
+only null gives string).
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,42 +17,45 @@ from pyspark.sql import types as T
 from tidelake.functions.json import is_json_object
 
 CORRUPT_RECORD = "_corrupt_record"
+REPEATED_NAMES_CONF = "spark.sql.variant.allowDuplicateKeys"
+#: Quoted names, which stay as they are, and types to replace; an unquoted name is followed by a colon.
+NAMES_AND_TYPES = re.compile(r"`(?:[^`]|``)*`|\b(OBJECT|VARIANT|VOID|DECIMAL)\b(?:\(\d+,\s*\d+\))?(?!:)")
+COLUMN_TYPES = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING", "DECIMAL": "DOUBLE"}
 
 
-def infer_json_schema(df: DataFrame, col: str, work_dir: str | None = None) -> T.StructType:
+def infer_json_schema(df: DataFrame, col: str) -> T.StructType:
     """Schema that fits every non-empty JSON object in text column ``col``.
 
-    Documents that are one complete JSON object are written as JSON lines
-    to ``work_dir`` (default: a fresh folder under the session's shared
-    checkpoint folder) and inferred by Spark's JSON reader, so all work
-    stays in the JVM. A raw line break inside a complete JSON document can
-    only sit between tokens, so it is written as a space. If any other
-    non-empty document is present (cut off, not an object, not UTF-8), a
-    ``_corrupt_record`` string field is added, as Spark's reader does for
-    malformed input.
+    Names that differ only in case are different fields. A whole number
+    beyond 64 bits counts as double. If any other non-empty document is
+    present (cut off, not an object, not UTF-8), a ``_corrupt_record`` string
+    field is added at the end.
     """
-    from tidelake.workspace import new_run_folder
-
     spark = df.sparkSession
-    docs = df.select(F.col(col).cast("string").alias("doc")).where(F.col("doc").isNotNull() & (F.trim("doc") != ""))
-    folder = work_dir or new_run_folder(spark, "json-inference")
-    objects = docs.where(is_json_object("doc")).select(F.regexp_replace("doc", "[\r\n]", " ").alias("value"))
-    objects.write.mode("overwrite").text(folder)
-    schema = spark.read.option("lineSep", "\n").json(folder).schema
-    schema = T.StructType([f for f in schema.fields if f.name != CORRUPT_RECORD])
-    if docs.where(~is_json_object("doc")).limit(1).count() > 0:
+    docs = df.select(F.col(col).cast("string").alias("doc")).where(F.trim("doc") != "")
+    checked = docs.select("doc", F.explode(F.array(is_json_object("doc"))).alias("valid"))
+    before = spark.conf.get(REPEATED_NAMES_CONF)
+    spark.conf.set(REPEATED_NAMES_CONF, "true")
+    try:
+        found, corrupt = checked.agg(
+            F.schema_of_variant_agg(F.when(F.col("valid"), F.try_parse_json("doc"))), F.bool_or(~F.col("valid"))
+        ).first()
+    finally:
+        spark.conf.set(REPEATED_NAMES_CONF, before)
+    schema = _column_type(found) if found.startswith("OBJECT<") else T.StructType()
+    if corrupt:
         schema = schema.add(CORRUPT_RECORD, T.StringType())
     return schema
 
 
+def _column_type(variant_schema: str) -> T.StructType:
+    """The type for ``from_json`` that a variant schema such as ``OBJECT<a: VOID>`` describes."""
+    ddl = NAMES_AND_TYPES.sub(lambda m: COLUMN_TYPES[m[1]] if m[1] else m[0], variant_schema)
+    return T.DataType.fromDDL(ddl)
+
+
 def type_name(dtype: T.DataType) -> str:
-    """Name of an inferred type: bigint, double, boolean, string, or Spark's name for anything else."""
-    if isinstance(dtype, T.LongType):
-        return "bigint"
-    if isinstance(dtype, T.DecimalType):
-        return "bigint" if dtype.scale == 0 else "double"
-    if isinstance(dtype, T.NullType):
-        return "string"
+    """Spark's name of a type: bigint, double, boolean, string, or that of an array."""
     return dtype.simpleString()
 
 

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidelake.functions.numbers import digits_order_key, epoch_ms_long
 from tidelake.layouts import launch_entries_schema
 from tidelake.operators.partitions import exclude_undated
 from tidelake.plans.changes import LAUNCH_ENTRIES_COLUMNS, change_transform
+from tidelake.plans.reports import ENTRY_EVENT_KEYS, current_entries, greatest_entry_events
 from tidelake.plans.requests import request_transform
 from tidelake.sources.streams import csv_table_scan
 from tidelake.streaming.sinks import DEFAULT_INTERVAL, partitioned_csv_sink
@@ -69,72 +69,19 @@ def daily_entry_counts_table(spark: SparkSession, log: str) -> DataFrame:
 # ------------------------------------------------------------- current entry state
 
 
-ENTRY_STATE_COLUMNS = (
-    "db_item_key",
-    "launchId",
-    "skuId",
-    "status",
-    "paymentStatus",
-    "rank",
-    "last_event",
-    "last_change_ms",
-    "n_events",
-)
-
-
-def entry_events(records: DataFrame) -> DataFrame:
-    """Counted change events: a key, a known event name and a numeric change time."""
-    from tidelake.plans.reports import change_events
-
-    ev = change_events(records, images=("NewImage",)).select(
-        "db_item_key",
-        "eventID",
-        "eventName",
-        epoch_ms_long("change_time").alias("change_ms"),
-        "arrival_ts",
-        digits_order_key("sequence_number").alias("seq_key"),
-        F.col("new_image.launchId.S").alias("launchId"),
-        F.col("new_image.skuId.S").alias("skuId"),
-        F.col("new_image.status.S").alias("status"),
-        F.col("new_image.paymentStatus.S").alias("paymentStatus"),
-        F.col("new_image.rank.N").alias("rank"),
-    )
-    return ev.where(
-        F.col("db_item_key").isNotNull()
-        & F.col("eventName").isin("INSERT", "MODIFY", "REMOVE")
-        & F.col("change_ms").isNotNull()
-    )
-
-
 def entry_state_stream(records: DataFrame, log: str, checkpoint: str, trigger=AVAILABLE_NOW):
-    """Merge every micro-batch of change records into the current-state table of entries.
+    """Keep the greatest delivery of every entry's events up to date as change records stream in.
 
-    Each key keeps the greatest (change time, arrival, sequence number)
-    event seen so far, so an older event arriving later never overwrites a
-    newer one. Copies of an event are dropped by (key, eventID) before
-    counting. A REMOVE is kept as the key's latest event, which hides the
-    entry and stops older events from bringing it back.
+    The log holds a row per entry and event id, like the first step of the
+    batch report, so a late, repeated or tied delivery has the same effect
+    here as there, whichever micro-batch brings it.
     """
-    ev = entry_events(records).dropDuplicates(["db_item_key", "eventID"])
-    order = F.struct("change_ms", "arrival_ts", "seq_key", "eventName", "launchId", "skuId", "status", "paymentStatus", "rank")
-    state = ev.groupBy("db_item_key").agg(F.max(order).alias("best"), F.count("eventID").alias("n_events"))
-    return _run(run_update_log(state, log, checkpoint, trigger), trigger)
+    return _run(run_update_log(greatest_entry_events(records), log, checkpoint, trigger), trigger)
 
 
 def entry_state_table(spark: SparkSession, log: str) -> DataFrame:
     """Current entries from the state log: deleted entries are absent."""
-    latest = latest_rows(spark, log, ["db_item_key"])
-    return latest.where(F.col("best.eventName") != "REMOVE").select(
-        "db_item_key",
-        F.col("best.launchId").alias("launchId"),
-        F.col("best.skuId").alias("skuId"),
-        F.col("best.status").alias("status"),
-        F.col("best.paymentStatus").alias("paymentStatus"),
-        F.col("best.rank").alias("rank"),
-        F.col("best.eventName").alias("last_event"),
-        F.col("best.change_ms").alias("last_change_ms"),
-        "n_events",
-    )
+    return current_entries(latest_rows(spark, log, ENTRY_EVENT_KEYS))
 
 
 # ------------------------------------------------------------- deduplicated history

@@ -21,7 +21,7 @@ from tidelake.functions.numbers import digits_order_key, epoch_ms_long
 from tidelake.functions.text import decode_payload, strip_control_chars
 from tidelake.layouts import DECLARED_TAGS, LOG_FIELDS, PLAIN_ATTRIBUTES, image_schema
 from tidelake.operators.changes import ENVELOPE, change_metadata_columns, embedded_document_columns, embedded_leaf_columns, unwrap_columns
-from tidelake.operators.nested import flatten, promote_structs
+from tidelake.operators.nested import computed_once, flatten, promote_structs
 from tidelake.operators.partitions import exclude_undated
 from tidelake.plans.changes import change_transform, parsed_changes
 from tidelake.plans.requests import entry_requests, parsed_entry_requests, request_fields
@@ -82,11 +82,15 @@ def daily_entry_counts(records: DataFrame) -> DataFrame:
     return rows.groupBy("year", "month", "day", "launchId", "status").agg(F.count(F.lit(1)).alias("n"))
 
 
-def entry_latest_state(records: DataFrame) -> DataFrame:
-    """Current row per entry: the latest INSERT or MODIFY by change time, absent when the latest is a REMOVE.
+ENTRY_EVENT_KEYS = ("db_item_key", "eventID")
+
+
+def greatest_entry_events(records: DataFrame) -> DataFrame:
+    """One row per entry and event id: its greatest delivery, as ``best``.
 
-    Ties on change time go to the later arrival, then the greater sequence
-    number. Copies of one event are collapsed first, by (key, eventID).
+    Deliveries compare by change time, then arrival, then sequence number.
+    Only records with an entry key, a known event name and a numeric change
+    time count. An entry's records without an event id form one group.
     """
     ev = change_events(records, images=("NewImage",)).select(
         "db_item_key",
@@ -107,8 +111,12 @@ def entry_latest_state(records: DataFrame) -> DataFrame:
         & F.col("change_ms").isNotNull()
     )
     order = F.struct("change_ms", "arrival_ts", "seq_key", "eventName", "launchId", "skuId", "status", "paymentStatus", "rank")
-    per_event = ev.groupBy("db_item_key", "eventID").agg(F.max(order).alias("best"))
-    per_key = per_event.groupBy("db_item_key").agg(F.max("best").alias("best"), F.count("eventID").alias("n_events"))
+    return ev.groupBy(*ENTRY_EVENT_KEYS).agg(F.max(order).alias("best"))
+
+
+def current_entries(events: DataFrame) -> DataFrame:
+    """Current row per entry from its events (see ``greatest_entry_events``): absent when the latest is a REMOVE."""
+    per_key = events.groupBy("db_item_key").agg(F.max("best").alias("best"), F.count("eventID").alias("n_events"))
     return per_key.where(F.col("best.eventName") != "REMOVE").select(
         "db_item_key",
         F.col("best.launchId").alias("launchId"),
@@ -122,6 +130,11 @@ def entry_latest_state(records: DataFrame) -> DataFrame:
     )
 
 
+def entry_latest_state(records: DataFrame) -> DataFrame:
+    """Current row per entry: the latest INSERT or MODIFY by change time, absent when the latest is a REMOVE."""
+    return current_entries(greatest_entry_events(records))
+
+
 def dedupe_change_events(records: DataFrame) -> DataFrame:
     """One row per event id: the first delivery (arrival, shard, sequence number) and the number of copies."""
     ev = change_events(records, images=()).where(F.col("eventID").isNotNull())
@@ -250,21 +263,16 @@ def late_change_report(records: DataFrame) -> DataFrame:
 def undated_rows_quarantine(records: DataFrame) -> DataFrame:
     """Records that land in the undated partition, with the first reason that applies."""
     text = decode_payload("data")
-    parsed = records.select(
-        *RECORD_KEYS,
-        is_json_object(text).alias("is_object"),
-        parse_json_object(text, "eventName string, dynamodb struct<NewImage: struct<creationTimestamp: struct<N: string>>>").alias("e"),
-    )
+    envelope = "eventName string, dynamodb struct<NewImage: struct<creationTimestamp: struct<N: string>>>"
+    parsed = computed_once(records, parse_json_object(text, envelope), "e", RECORD_KEYS)
     created = F.col("e.dynamodb.NewImage.creationTimestamp.N")
     reason = (
-        F.when(~F.col("is_object") | F.col("e").isNull(), "unparseable")
+        F.when(F.col("e").isNull(), "unparseable")
         .when(F.col("e.dynamodb.NewImage").isNull(), "no_new_image")
         .otherwise("bad_creation_time")
     )
     return parsed.where(epoch_ms_date(created).isNull()).select(
-        *RECORD_KEYS,
-        F.when(F.col("is_object"), F.col("e.eventName")).alias("eventName"),
-        reason.alias("reason"),
+        *RECORD_KEYS, F.col("e.eventName").alias("eventName"), reason.alias("reason")
     )
 
 
@@ -379,7 +387,8 @@ def distinct_clients_per_launch_approx(logs: DataFrame, rsd: float = 0.01) -> Da
 def dedupe_request_messages(logs: DataFrame) -> DataFrame:
     """One row per distinct payload: its first copy (broker time, partition, offset) and the number of copies."""
     first = F.struct("kafka_ts", "kafka_partition", "kafka_offset", "topic")
-    agg = logs.where(F.col("payload").isNotNull()).groupBy("payload").agg(
+    # Messages travel as their SHA-256, not whole.
+    agg = logs.where(F.col("payload").isNotNull()).groupBy(F.unhex(F.sha2("payload", 256)).alias("digest")).agg(
         F.min(first).alias("f"), F.count(F.lit(1)).alias("copies")
     )
     return agg.select("f.topic", "f.kafka_partition", "f.kafka_offset", "copies")
@@ -459,11 +468,13 @@ def request_entry_outcomes(logs: DataFrame, records: DataFrame) -> DataFrame:
         .groupBy("checkoutId")
         .agg(F.max(F.coalesce("won", F.lit(False))).alias("won"))
     )
-    # Pairs without a checkout id skip the join: in a sort-merge join their
-    # null keys would all land in one task.
-    keyed = pairs.where(F.col("checkoutId").isNotNull()).join(checkouts, "checkoutId", "left")
-    unkeyed = pairs.where(F.col("checkoutId").isNull()).withColumn("won", F.lit(None).cast("boolean"))
-    joined = keyed.unionByName(unkeyed)
+    # Pairs without a checkout id match nothing. They are keyed by their IP,
+    # since null keys would all land in one task.
+    keyed = pairs.select(
+        "*", F.coalesce("checkoutId", "real_client_ip").alias("key"), F.col("checkoutId").isNotNull().alias("known")
+    )
+    known_checkouts = checkouts.select(F.col("checkoutId").alias("key"), F.lit(True).alias("known"), "won")
+    joined = keyed.join(known_checkouts, ["key", "known"], "left")
     return joined.groupBy("real_client_ip").agg(
         F.sum("c").cast("bigint").alias("n_requests"),
         F.count("checkoutId").alias("n_checkouts"),
@@ -513,11 +524,13 @@ def requests_outside_entry_window(logs: DataFrame, launches: DataFrame) -> DataF
     """Per launch: entry submissions timed before its entry window opened, inside it, after it closed, or untimed.
 
     The request instant is the time field read as an ISO-8601 timestamp
-    with its offset; text that is not a timestamp counts as untimed.
+    with its offset; any other text, such as a time without a date or
+    without an offset, counts as untimed.
     """
+    written = F.regexp_replace("time", r"^\s+|\s+$", "")
+    complete = written.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:.*(Z|[+-]\d{2}:?\d{2})$")
     req = parsed_entry_requests(logs).select(
-        F.col("_body.launchId").alias("launch_id"),
-        F.regexp_replace("time", r"^\s+|\s+$", "").try_cast("timestamp").alias("at"),
+        F.col("_body.launchId").alias("launch_id"), F.when(complete, written.try_cast("timestamp")).alias("at")
     )
     # Requests are counted per (launch, instant) before the join, so a busy
     # launch reaches it as one row per distinct instant.
@@ -550,7 +563,7 @@ def redelivered_records_by_shard_day(records: DataFrame) -> DataFrame:
 
     Records are first reduced to one row per (event id, shard, day) with a
     count and the group's earliest delivery, so an event copied very many
-    times reaches the join as a handful of rows.
+    times is ranked as a handful of rows.
     """
     utc_day = F.date_from_unix_date(F.floor(F.unix_micros("arrival_ts") / F.lit(86_400_000_000)).cast("int"))
     ev = change_events(records, images=()).select(
@@ -562,15 +575,9 @@ def redelivered_records_by_shard_day(records: DataFrame) -> DataFrame:
     groups = ev.groupBy("eventID", "shard_id", "arrival_date").agg(
         F.count(F.lit(1)).alias("n"), F.min("order").alias("group_first")
     )
-    keyed = groups.where(F.col("eventID").isNotNull())
-    first = keyed.groupBy("eventID").agg(F.min("group_first").alias("first"))
-    repeats = keyed.join(first, "eventID", "inner").select(
-        "shard_id",
-        "arrival_date",
-        "n",
-        (F.col("n") - F.when(F.col("group_first") == F.col("first"), 1).otherwise(0)).alias("repeats"),
-    )
-    unkeyed = groups.where(F.col("eventID").isNull()).select("shard_id", "arrival_date", "n", F.lit(0).cast("bigint").alias("repeats"))
-    return repeats.unionByName(unkeyed).groupBy("shard_id", "arrival_date").agg(
+    by_delivery = Window.partitionBy("eventID").orderBy("group_first")
+    repeats = F.col("n") - F.when(F.row_number().over(by_delivery) == 1, 1).otherwise(0)
+    counted = groups.select("shard_id", "arrival_date", "n", F.when(F.col("eventID").isNotNull(), repeats).otherwise(0).alias("repeats"))
+    return counted.groupBy("shard_id", "arrival_date").agg(
         F.sum("n").cast("bigint").alias("n_records"), F.sum("repeats").cast("bigint").alias("n_redelivered")
     )
