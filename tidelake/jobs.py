@@ -4,11 +4,15 @@ Each job takes a SparkSession and the folder holding the input tables as
 Parquet (``change_records``, ``request_logs``, ``entry_docs``, ``launches``,
 ``table_columns``) and returns a DataFrame. Jobs that land files (raw zones,
 checkpoints, published zones) write them under a fresh folder beneath the
-session's ``spark.checkpoint.dir``.
+session's ``spark.checkpoint.dir``. Those that publish or query a lake also
+take the ``folder`` of a standing one: they add what its checkpoints have not
+seen yet and leave the rest as it is.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +22,7 @@ from tidelake.layouts import launch_entries_schema, waf_entries_schema
 from tidelake.operators.inference import CORRUPT_RECORD, infer_json_schema, leaves_frame
 from tidelake.plans import ingest, lake, reports
 from tidelake.plans.changes import change_transform
-from tidelake.sources.streams import csv_table_scan, table_stream
+from tidelake.sources.streams import change_payloads, csv_table_scan, table_stream
 from tidelake.streaming.sinks import partitioned_csv_sink
 from tidelake.workspace import LakePaths, new_run_folder
 
@@ -236,8 +240,8 @@ def plain_item_rows(spark: SparkSession, tables: str) -> DataFrame:
 # ------------------------------------------------------------------ landing the raw zones
 
 
-def _lake(spark: SparkSession, name: str) -> LakePaths:
-    return LakePaths(new_run_folder(spark, name))
+def _lake(spark: SparkSession, name: str, folder: str | None = None) -> LakePaths:
+    return LakePaths(folder or new_run_folder(spark, name))
 
 
 def _replay(spark: SparkSession, tables: str, name: str, max_files_per_trigger=None) -> DataFrame:
@@ -301,7 +305,7 @@ def request_batch_replay(spark: SparkSession, tables: str) -> DataFrame:
 def kinesis_change_source(spark: SparkSession, tables: str) -> DataFrame:
     """Record payloads as a change-stream subscription delivers them: bytes unchanged, transport columns dropped."""
     paths = _lake(spark, "kinesis_change_source")
-    query = replayed_change_records(spark, tables).select("data").writeStream.format("parquet").option(
+    query = change_payloads(replayed_change_records(spark, tables)).writeStream.format("parquet").option(
         "path", paths.work("delivered")
     ).option("checkpointLocation", paths.checkpoint("delivered")).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -366,24 +370,25 @@ def lake_schemas(spark: SparkSession, tables: str) -> dict:
     return {name: lake.table_schema_from_layout(layout, name) for name in (CHANGES, REQUESTS)}
 
 
-def publish_launch_entries(spark: SparkSession, tables: str) -> DataFrame:
+def publish_launch_entries(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """The launch_entries published zone after landing and publishing the change history."""
-    paths = _lake(spark, "publish_launch_entries")
+    paths = _lake(spark, "publish_launch_entries", folder)
     raw = ingest_changes(spark, tables, paths)
     lake.publish_incremental(spark, raw, paths.published(CHANGES), paths.manifest(CHANGES), launch_entries_schema())
     return lake.read_published(spark, paths.published(CHANGES), launch_entries_schema())
 
 
-def publish_waf_entries(spark: SparkSession, tables: str) -> DataFrame:
+def publish_waf_entries(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """The waf_entries published zone after landing and publishing entry submissions."""
-    paths = _lake(spark, "publish_waf_entries")
+    paths = _lake(spark, "publish_waf_entries", folder)
     raw = ingest_requests(spark, tables, paths)
     lake.publish_incremental(spark, raw, paths.published(REQUESTS), paths.manifest(REQUESTS), waf_entries_schema())
     return lake.read_published(spark, paths.published(REQUESTS), waf_entries_schema())
 
 
 def _database(paths: LakePaths) -> str:
-    return "lake_" + paths.root.rsplit("-", 1)[-1]
+    """A database name of its own for every lake folder, the same in every session."""
+    return "lake_" + hashlib.sha256(paths.root.encode()).hexdigest()[:12]
 
 
 def register_lake_tables(spark: SparkSession, tables: str) -> DataFrame:
@@ -395,27 +400,30 @@ def register_lake_tables(spark: SparkSession, tables: str) -> DataFrame:
     return lake.registered_columns(spark, db, (CHANGES, REQUESTS))
 
 
-def refresh(spark: SparkSession, tables: str, paths: LakePaths, database: str) -> None:
-    """Publish both raw zones, register both tables if missing and discover new days."""
+def refresh(spark: SparkSession, tables: str, paths: LakePaths, database: str, names=(CHANGES, REQUESTS)) -> None:
+    """Publish the raw zones ``names``, register their tables if missing and discover new days."""
     schemas = lake_schemas(spark, tables)
-    for name, schema in schemas.items():
-        lake.publish_incremental(spark, paths.raw(name), paths.published(name), paths.manifest(name), schema)
-        lake.register_table(spark, database, name, schema, paths.published(name))
+    for name in names:
+        lake.publish_incremental(spark, paths.raw(name), paths.published(name), paths.manifest(name), schemas[name])
+        lake.register_table(spark, database, name, schemas[name], paths.published(name))
         lake.discover_partitions(spark, database, name)
 
 
-def landed_lake(spark: SparkSession, tables: str, name: str) -> tuple[LakePaths, str]:
-    paths = _lake(spark, name)
-    ingest_changes(spark, tables, paths)
-    ingest_requests(spark, tables, paths)
+def landed_lake(
+    spark: SparkSession, tables: str, name: str, folder: str | None = None, names=(CHANGES, REQUESTS)
+) -> tuple[LakePaths, str]:
+    """The lake in ``folder`` (a fresh one for job ``name`` by default) and its database, with ``tables`` landed."""
+    paths = _lake(spark, name, folder)
+    for landed in names:
+        {CHANGES: ingest_changes, REQUESTS: ingest_requests}[landed](spark, tables, paths)
     db = _database(paths)
-    refresh(spark, tables, paths, db)
+    refresh(spark, tables, paths, db, names)
     return paths, db
 
 
-def lake_refresh(spark: SparkSession, tables: str) -> DataFrame:
-    """Rows per table and partition day visible through SQL after a refresh of a freshly landed lake."""
-    _, db = landed_lake(spark, tables, "lake_refresh")
+def lake_refresh(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Rows per table and partition day visible through SQL after landing new data and a refresh."""
+    _, db = landed_lake(spark, tables, "lake_refresh", folder)
     return day_counts(spark, db)
 
 
@@ -430,21 +438,25 @@ def day_counts(spark: SparkSession, database: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def discover_partitions(spark: SparkSession, tables: str) -> DataFrame:
+def discover_partitions(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Registered day partitions of both tables after landing, publishing and discovery."""
-    _, db = landed_lake(spark, tables, "discover_partitions")
+    _, db = landed_lake(spark, tables, "discover_partitions", folder)
     return lake.partitions(spark, db, CHANGES).unionByName(lake.partitions(spark, db, REQUESTS))
 
 
-def query_entries_by_day_range(spark: SparkSession, tables: str, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY) -> DataFrame:
+def query_entries_by_day_range(
+    spark: SparkSession, tables: str, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY, folder: str | None = None
+) -> DataFrame:
     """launch_entries rows of a day range, read through SQL with partition pruning."""
-    _, db = landed_lake(spark, tables, "query_entries_by_day_range")
+    _, db = landed_lake(spark, tables, "query_entries_by_day_range", folder, [CHANGES])
     return lake.query_day_range(spark, db, CHANGES, first, last)
 
 
-def query_requests_by_day_range(spark: SparkSession, tables: str, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY) -> DataFrame:
+def query_requests_by_day_range(
+    spark: SparkSession, tables: str, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY, folder: str | None = None
+) -> DataFrame:
     """waf_entries rows of a day range, read through SQL with partition pruning."""
-    _, db = landed_lake(spark, tables, "query_requests_by_day_range")
+    _, db = landed_lake(spark, tables, "query_requests_by_day_range", folder, [REQUESTS])
     return lake.query_day_range(spark, db, REQUESTS, first, last)
 
 

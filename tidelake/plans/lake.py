@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tidelake.layouts import DAY_KEYS, LAKE_CSV_READ_OPTIONS, LAKE_CSV_WRITE_OPTIONS, with_day_keys_last
 from tidelake.operators.nested import quote
-from tidelake.sources.streams import csv_table_scan
+from tidelake.sources.streams import csv_table_scan, file_paths
 
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 PARTITION_PATTERN = r"year=([^/]+)/month=([^/]+)/day=([^/]+)/"
@@ -157,12 +157,13 @@ def discover_partitions(spark: SparkSession, database: str, name: str) -> DataFr
 
     Returns the registered partitions as (table_name, year, month, day).
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_location(spark, database, name))
+    files = file_paths(spark, table_location(spark, database, name))
     found = files.select(*[F.regexp_extract("path", PARTITION_PATTERN, i + 1).alias(k) for i, k in enumerate(DAY_KEYS)]).where("year <> ''")
     new = found.distinct().join(partitions(spark, database, name), list(DAY_KEYS), "left_anti")
     specs = ["PARTITION (" + ", ".join(f"{k} = '{_escape(row[k])}'" for k in DAY_KEYS) + ")" for row in new.collect()]
     if specs:
         spark.sql(f"ALTER TABLE {quote(database)}.{quote(name)} ADD IF NOT EXISTS {' '.join(specs)}")
+    spark.catalog.refreshTable(f"{quote(database)}.{quote(name)}")  # days known before may have new files
     return partitions(spark, database, name)
 
 

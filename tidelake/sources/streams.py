@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidelake.layouts import LAKE_CSV_READ_OPTIONS, with_day_keys_last
@@ -46,15 +48,41 @@ def kinesis_options(stream: str, region: str, endpoint: str, position: str = "ea
     return opts
 
 
+#: Record keys that the stateful stream jobs read, with the connector's names for them.
+KINESIS_RECORD_KEYS = {
+    "shard_id": "shardId",
+    "sequence_number": "sequenceNumber",
+    "arrival_ts": "approximateArrivalTimestamp",
+}
+
+
+def change_payloads(delivered: DataFrame, keys=None) -> DataFrame:
+    """The payload, ``data``, of change-stream rows as a connector delivers them.
+
+    ``keys`` maps names of record keys to keep to the connector's names for
+    them, as in ``KINESIS_RECORD_KEYS``; other transport columns are dropped.
+    """
+    return delivered.select("data", *[F.col(source).alias(name) for name, source in (keys or {}).items()])
+
+
 def kinesis_source(
-    spark: SparkSession, stream: str, region: str, endpoint: str, position: str = "earliest", options=None, fmt="kinesis"
+    spark: SparkSession,
+    stream: str,
+    region: str,
+    endpoint: str,
+    position: str = "earliest",
+    options=None,
+    fmt="kinesis",
+    keys=None,
 ) -> DataFrame:
-    """The change stream as a streaming DataFrame of one binary column, ``data``.
+    """The change stream as a streaming DataFrame of one binary column, ``data``, and the record ``keys`` asked for.
 
-    Needs a Kinesis connector on the cluster's class path.
+    Needs a Kinesis connector on the cluster's class path. Jobs that keep
+    entry state or drop repeated events need ``keys=KINESIS_RECORD_KEYS``,
+    with other names on the right if the connector uses them.
     """
     reader = spark.readStream.format(fmt).options(**kinesis_options(stream, region, endpoint, position, options))
-    return reader.load().select("data")
+    return change_payloads(reader.load(), keys)
 
 
 def kafka_options(
@@ -157,6 +185,19 @@ def json_source(spark: SparkSession, paths, schema=None) -> DataFrame:
     return reader.json(paths)
 
 
+def file_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Paths of all data files below ``folder``, as column ``path``; none if the folder does not exist.
+
+    No file is opened: the binary-file source reads contents only when asked for.
+    """
+    try:
+        return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("path")
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], "path string")
+        raise
+
+
 def csv_table_scan(spark: SparkSession, path: str, schema: T.StructType, options=None, year_type=None) -> DataFrame:
     """Read day-partitioned lake CSV under ``path`` by position with ``schema``.
 
