@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.llm.text import blocks
-from tidelake.llm.tokens import encoder
+from tidelake.llm.tokens import encoder, release
 
 #: Pieces that are packed together. A group wastes less than one sequence where short pieces abound.
 GROUP_PIECES = 20_000
@@ -68,6 +68,7 @@ def pack(items: DataFrame, expected: int, capacity: int, length: str = "length")
     items = items.drop("sequence_id", "offset")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         sequence = TaskContext.get().partitionId() << 32
         for group in _groups(batches):
             lengths = np.nan_to_num(group.column(length).to_numpy(), nan=0).astype(np.int64)
