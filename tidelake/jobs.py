@@ -57,6 +57,16 @@ def entry_latest_state(spark: SparkSession, tables: str) -> DataFrame:
     return reports.entry_latest_state(_records(spark, tables))
 
 
+def entry_state_history(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per entry state with the time it was valid."""
+    return reports.entry_state_history(_records(spark, tables))
+
+
+def change_history_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Events whose old image is not the state that the entry's previous event left."""
+    return reports.change_history_gaps(_records(spark, tables))
+
+
 def dedupe_change_events(spark: SparkSession, tables: str) -> DataFrame:
     """One row per event id with its first delivery and number of copies."""
     return reports.dedupe_change_events(_records(spark, tables))
@@ -215,6 +225,11 @@ def request_entry_outcomes(spark: SparkSession, tables: str) -> DataFrame:
     return reports.request_entry_outcomes(_logs(spark, tables), _records(spark, tables))
 
 
+def reconcile_submissions(spark: SparkSession, tables: str) -> DataFrame:
+    """Checkouts with an accepted submission but no entry, or with an entry but no logged request."""
+    return reports.reconcile_submissions(_logs(spark, tables), _records(spark, tables))
+
+
 # ------------------------------------------------------------------ plain items
 
 
@@ -374,7 +389,18 @@ def publish_launch_entries(spark: SparkSession, tables: str, folder: str | None
     """The launch_entries published zone after landing and publishing the change history."""
     paths = _lake(spark, "publish_launch_entries", folder)
     raw = ingest_changes(spark, tables, paths)
-    lake.publish_incremental(spark, raw, paths.published(CHANGES), paths.manifest(CHANGES), launch_entries_schema())
+    lake.publish_incremental(
+        spark, raw, paths.published(CHANGES), paths.manifest(CHANGES), launch_entries_schema(), purged=paths.purged(CHANGES)
+    )
+    return lake.read_published(spark, paths.published(CHANGES), launch_entries_schema())
+
+
+def purge_removed_entries(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """The launch_entries published zone after deleting all rows of entries that the entry store has removed."""
+    paths = _lake(spark, "purge_removed_entries", folder)
+    publish_launch_entries(spark, tables, paths.root)
+    deleted = reports.deleted_entries(_records(spark, tables))
+    lake.purge_entries(spark, paths.raw(CHANGES), paths.published(CHANGES), paths.purged(CHANGES), launch_entries_schema(), deleted)
     return lake.read_published(spark, paths.published(CHANGES), launch_entries_schema())
 
 
@@ -404,7 +430,10 @@ def refresh(spark: SparkSession, tables: str, paths: LakePaths, database: str, n
     """Publish the raw zones ``names``, register their tables if missing and discover new days."""
     schemas = lake_schemas(spark, tables)
     for name in names:
-        lake.publish_incremental(spark, paths.raw(name), paths.published(name), paths.manifest(name), schemas[name])
+        purged = paths.purged(name) if name == CHANGES else None
+        lake.publish_incremental(
+            spark, paths.raw(name), paths.published(name), paths.manifest(name), schemas[name], purged=purged
+        )
         lake.register_table(spark, database, name, schemas[name], paths.published(name))
         lake.discover_partitions(spark, database, name)
 

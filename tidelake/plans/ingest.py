@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tidelake.layouts import launch_entries_schema
 from tidelake.operators.partitions import exclude_undated
 from tidelake.plans.changes import LAUNCH_ENTRIES_COLUMNS, change_transform
-from tidelake.plans.reports import ENTRY_EVENT_KEYS, current_entries, greatest_entry_events
+from tidelake.plans.reports import ENTRY_EVENT_KEYS, LAUNCH_LOAD_KEYS, current_entries, greatest_entry_events, launch_load
 from tidelake.plans.requests import request_transform
 from tidelake.sources.streams import csv_table_scan
 from tidelake.streaming.sinks import DEFAULT_INTERVAL, partitioned_csv_sink
@@ -66,6 +66,15 @@ def daily_entry_counts_table(spark: SparkSession, log: str) -> DataFrame:
     return latest_rows(spark, log, COUNT_KEYS, schema=schema).select(*COUNT_KEYS, "n")
 
 
+def launch_load_stream(messages: DataFrame, log: str, checkpoint: str, trigger=AVAILABLE_NOW):
+    """Keep submissions, throttled and failed ones per minute and launch up to date as log messages stream in."""
+    return _run(run_update_log(launch_load(messages), log, checkpoint, trigger), trigger)
+
+
+def launch_load_table(spark: SparkSession, log: str) -> DataFrame:
+    return latest_rows(spark, log, LAUNCH_LOAD_KEYS).select(*LAUNCH_LOAD_KEYS, "n_requests", "n_throttled", "n_failed")
+
+
 # ------------------------------------------------------------- current entry state
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidelake.functions.numbers import epoch_ms_long
 from tidelake.layouts import DAY_KEYS, LAKE_CSV_READ_OPTIONS, LAKE_CSV_WRITE_OPTIONS, with_day_keys_last
 from tidelake.operators.nested import quote
 from tidelake.sources.streams import csv_table_scan, file_paths
@@ -29,13 +30,16 @@ PARTITION_PATTERN = r"year=([^/]+)/month=([^/]+)/day=([^/]+)/"
 MANIFEST_SCHEMA = "file_path string, published_at timestamp"
 
 
-def _manifest(spark: SparkSession, manifest: str) -> DataFrame:
-    """Files published so far; a manifest that does not exist yet is empty."""
+PURGED_SCHEMA = "db_item_key string, through_ms bigint"
+
+
+def _rows_so_far(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of a manifest or purge list; one that does not exist yet is empty."""
     try:
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
-            return spark.createDataFrame([], MANIFEST_SCHEMA)
+            return spark.createDataFrame([], schema)
         raise
 
 
@@ -47,6 +51,7 @@ def publish_incremental(
     schema: T.StructType,
     max_records_per_file: int | None = None,
     compact: bool = True,
+    purged: str | None = None,
 ) -> DataFrame:
     """Bring newly committed raw files into the published zone; returns the files published.
 
@@ -64,6 +69,8 @@ def publish_incremental(
        micro-batches into few files of Spark's advisory partition size.
     4. Append the new files to the manifest. A rerun with no new files
        writes nothing.
+
+    Rows on the purge list ``purged`` (see ``purge_entries``) stay out.
     """
     read_schema = with_day_keys_last(schema, T.StringType())
     # The binary-file source lists the same committed files through the
@@ -73,7 +80,7 @@ def publish_incremental(
     # The rows are opened after the list is fixed: a batch committed in between
     # is read early but stays off the manifest, so the next run takes it up.
     raw_rows = csv_table_scan(spark, raw, read_schema)
-    new_files = listed.join(_manifest(spark, manifest).select("file_path"), "file_path", "left_anti")
+    new_files = listed.join(_rows_so_far(spark, manifest, MANIFEST_SCHEMA).select("file_path"), "file_path", "left_anti")
     keyed = new_files.select(
         "file_path",
         *[F.regexp_extract("file_path", PARTITION_PATTERN, i + 1).alias(k) for i, k in enumerate(DAY_KEYS)],
@@ -81,21 +88,64 @@ def publish_incremental(
     dated = keyed.where((F.col("year") != "") & (F.col("year") != DEFAULT_PARTITION))
     touched = [tuple(r) for r in dated.select(*DAY_KEYS).distinct().collect()]
     if touched:
-        day = F.concat_ws("/", *DAY_KEYS)
-        rows = raw_rows.where(day.isin(["/".join(t) for t in touched]))
-        if compact:
-            # Adaptive rebalancing by day packs each day into files of the
-            # advisory partition size and splits a hot day over several tasks.
-            rows = rows.hint("rebalance", *DAY_KEYS)
-        opts = dict(LAKE_CSV_WRITE_OPTIONS)
-        opts["partitionOverwriteMode"] = "dynamic"
-        if max_records_per_file:
-            opts["maxRecordsPerFile"] = str(max_records_per_file)
-        rows.write.mode("overwrite").partitionBy(*DAY_KEYS).options(**opts).csv(published)
+        if purged:
+            raw_rows = _purge_join(raw_rows, _rows_so_far(spark, purged, PURGED_SCHEMA), "left_anti")
+        _write_days(raw_rows, touched, published, max_records_per_file, compact)
     keyed.select("file_path", F.current_timestamp().alias("published_at")).write.mode("append").parquet(manifest)
     return keyed
 
 
+def _write_days(rows: DataFrame, days: list[tuple], published: str, max_records_per_file: int | None = None, compact: bool = True) -> None:
+    """Replace the published files of ``days`` by the rows of those days; other days are left alone."""
+    rows = rows.where(F.concat_ws("/", *DAY_KEYS).isin(["/".join(t) for t in days]))
+    if compact:
+        # Adaptive rebalancing by day packs each day into files of the
+        # advisory partition size and splits a hot day over several tasks.
+        rows = rows.hint("rebalance", *DAY_KEYS)
+    opts = dict(LAKE_CSV_WRITE_OPTIONS)
+    opts["partitionOverwriteMode"] = "dynamic"
+    if max_records_per_file:
+        opts["maxRecordsPerFile"] = str(max_records_per_file)
+    rows.write.mode("overwrite").partitionBy(*DAY_KEYS).options(**opts).csv(published)
+
+
+def _purge_join(rows: DataFrame, purged: DataFrame, how: str) -> DataFrame:
+    """History rows that are (``left_semi``) or are not (``left_anti``) of a purged entry.
+
+    An entry created anew under an old key, after the purged one's last
+    change, is not on the list.
+    """
+    purged = purged.select(F.col("db_item_key").alias("_key"), "through_ms")
+    changed = F.coalesce(epoch_ms_long("db_item_creationDateTime"), F.lit(-(2**63)))
+    return rows.join(purged, (F.col("db_item_key") == F.col("_key")) & (changed <= F.col("through_ms")), how)
+
+
+def purge_entries(spark: SparkSession, raw: str, published: str, purged: str, schema: T.StructType, deleted: DataFrame) -> list[tuple]:
+    """Delete every row of the ``deleted`` entries from the published history; returns the days rewritten.
+
+    ``deleted`` has db_item_key and through_ms, the time of the entry's last
+    change. It is first added to the purge list ``purged``, which later
+    publishing obeys. Then the days that hold such rows are written again from
+    the raw zone without them. A rerun finds no such rows and changes nothing;
+    one after a failure completes the purge. The raw zone, which publishing
+    reads, still holds the rows until its own retention ends.
+    """
+    known = _rows_so_far(spark, purged, PURGED_SCHEMA)
+    deleted.join(known, ["db_item_key", "through_ms"], "left_anti").select("db_item_key", "through_ms").write.mode("append").parquet(purged)
+    listed = _rows_so_far(spark, purged, PURGED_SCHEMA)
+    held = _purge_join(read_published(spark, published, schema), listed, "left_semi")
+    days = [tuple(row) for row in held.select(*DAY_KEYS).distinct().collect()]
+    if days:
+        rows = _purge_join(csv_table_scan(spark, raw, with_day_keys_last(schema, T.StringType())), listed, "left_anti")
+        in_days = rows.where(F.concat_ws("/", *DAY_KEYS).isin(["/".join(t) for t in days]))
+        left = {tuple(row) for row in in_days.select(*DAY_KEYS).distinct().collect()}
+        _write_days(rows, days, published)
+        for year, month, day in set(days) - left:  # a day without rows is not overwritten with the others
+            nothing = rows.drop(*DAY_KEYS).limit(0)
+            nothing.write.mode("overwrite").options(**LAKE_CSV_WRITE_OPTIONS).csv(f"{published}/year={year}/month={month}/day={day}")
+    return days
+
+
 def read_published(spark: SparkSession, published: str, schema: T.StructType) -> DataFrame:
     """The published zone read with the declared layout; day keys are strings."""
     return csv_table_scan(spark, published, with_day_keys_last(schema, T.StringType()))

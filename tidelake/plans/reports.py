@@ -135,6 +135,89 @@ def entry_latest_state(records: DataFrame) -> DataFrame:
     return current_entries(greatest_entry_events(records))
 
 
+def entry_events(records: DataFrame, keep=()) -> DataFrame:
+    """Every entry's events with their ``version`` (1, 2, ... in time order) and the columns ``keep`` of the records.
+
+    The records that count are those of ``greatest_entry_events``. They follow
+    each other by change time, arrival, sequence number and shard. Of repeated
+    deliveries of an event only the last counts; records without an event id
+    are events of their own. Both windows share one shuffle by entry.
+    """
+    ev = change_events(records, keep=("arrival_ts", "shard_id", "sequence_number", *keep), images=("NewImage",)).select(
+        "*", epoch_ms_long("change_time").alias("change_ms"), digits_order_key("sequence_number").alias("seq_key")
+    )
+    ev = ev.where(
+        F.col("db_item_key").isNotNull()
+        & F.col("eventName").isin("INSERT", "MODIFY", "REMOVE")
+        & F.col("change_ms").isNotNull()
+    )
+    order = ["change_ms", "arrival_ts", "seq_key", "shard_id"]
+    ev = ev.select(
+        *ENTRY_EVENT_KEYS, "eventName", *order, *keep,
+        *[_new(name).alias(name) for name in ("launchId", "skuId", "status", "paymentStatus")],
+        _new("rank", "N").alias("rank"),
+    ).repartition("db_item_key")
+    deliveries = Window.partitionBy(*ENTRY_EVENT_KEYS).orderBy(*[F.col(c).desc() for c in order])
+    last = ev.withColumn("_nth", F.row_number().over(deliveries)).where("eventID IS NULL OR _nth = 1").drop("_nth")
+    return last.withColumn("version", F.row_number().over(Window.partitionBy("db_item_key").orderBy(*order)).cast("bigint"))
+
+
+def entry_state_history(records: DataFrame) -> DataFrame:
+    """One row per entry state with the time it was valid, to look up entries as of any past moment.
+
+    A state ends when the entry's next event begins; the current one has no
+    end. A removal ends the state before it and has no row of its own.
+    """
+    by_version = Window.partitionBy("db_item_key").orderBy("version")
+    states = entry_events(records).withColumn("valid_to_ms", F.lead("change_ms").over(by_version))
+    return states.where("eventName <> 'REMOVE'").select(
+        "db_item_key", "version", "eventID", "launchId", "skuId", "status", "paymentStatus", "rank",
+        F.col("change_ms").alias("valid_from_ms"), "valid_to_ms",
+    )
+
+
+def _image_digest(name: str) -> Column:
+    """SHA-256 of a row image whatever the order of its names and the white space between them; null without an image.
+
+    A variant keeps names sorted. It refuses objects that repeat a name;
+    those compare by their text.
+    """
+    text, path = decode_payload("data"), f"$.dynamodb.{name}"
+    image = F.to_json(F.variant_get(F.try_parse_json(text), path, "variant"))
+    image = F.when(F.try_parse_json(text).isNull(), F.get_json_object(text, path)).otherwise(image)
+    return F.sha2(F.nullif(image, F.lit("null")), 256)
+
+
+def change_history_gaps(records: DataFrame) -> DataFrame:
+    """Events whose old image is not the state that the entry's previous event left: changes in between are missing.
+
+    ``finding`` is starts_late for an entry's first event and mismatch for any
+    other. Images are compared by digest, so they do not travel.
+    """
+    digests = records.select("*", _image_digest("OldImage").alias("before"), _image_digest("NewImage").alias("after"))
+    by_version = Window.partitionBy("db_item_key").orderBy("version")
+    left = F.when(F.col("eventName") != "REMOVE", F.col("after"))
+    events = entry_events(digests, keep=("before", "after")).withColumn("left", left).select(
+        "*", F.lag("left").over(by_version).alias("expected"), F.lag("eventID").over(by_version).alias("previous_eventID")
+    )
+    return events.where(~F.col("before").eqNullSafe(F.col("expected"))).select(
+        "db_item_key", "version", "eventID", "previous_eventID", "change_ms",
+        F.when(F.col("version") == 1, "starts_late").otherwise("mismatch").alias("finding"),
+    )
+
+
+def deleted_entries(records: DataFrame) -> DataFrame:
+    """Keys of entries whose latest event is a removal, with the time of their last change of any kind."""
+    ev = change_events(records, images=()).select(
+        "db_item_key", "eventName", "arrival_ts",
+        epoch_ms_long("change_time").alias("change_ms"), digits_order_key("sequence_number").alias("seq_key"),
+    )
+    counts = F.col("eventName").isin("INSERT", "MODIFY", "REMOVE") & F.col("change_ms").isNotNull()
+    latest = F.max(F.when(counts, F.struct("change_ms", "arrival_ts", "seq_key", "eventName")))
+    per_key = ev.where("db_item_key IS NOT NULL").groupBy("db_item_key").agg(latest.alias("latest"), F.max("change_ms").alias("through_ms"))
+    return per_key.where("latest.eventName = 'REMOVE'").select("db_item_key", "through_ms")
+
+
 def dedupe_change_events(records: DataFrame) -> DataFrame:
     """One row per event id: the first delivery (arrival, shard, sequence number) and the number of copies."""
     ev = change_events(records, images=()).where(F.col("eventID").isNotNull())
@@ -483,9 +566,54 @@ def request_entry_outcomes(logs: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_submissions(logs: DataFrame, records: DataFrame) -> DataFrame:
+    """Checkouts that only one side knows: accepted submissions without an entry, entries without a logged request.
+
+    Both sides are reduced to one row per checkout before they meet.
+    """
+    accepted = F.col("status").rlike(r"^2[0-9]{2}\z")
+    requests = (
+        parsed_entry_requests(logs, keep=("kafka_ts",))
+        .select(F.col("_body.checkoutId").alias("checkoutId"), F.when(accepted, F.col("kafka_ts")).alias("at"), accepted.alias("accepted"))
+        .where(F.col("checkoutId").isNotNull())
+        .groupBy("checkoutId")
+        .agg(F.count(F.when(F.col("accepted"), 1)).alias("n_accepted"), F.min("at").alias("first_accepted"))
+    )
+    entries = (
+        change_events(records)
+        .select("arrival_ts", F.explode(F.array_distinct(F.array(_new("checkoutId"), _old("checkoutId")))).alias("checkoutId"))
+        .where(F.col("checkoutId").isNotNull())
+        .groupBy("checkoutId")
+        .agg(F.count(F.lit(1)).alias("n_changes"), F.min("arrival_ts").alias("first_change"))
+    )
+    unentered = F.col("n_changes").isNull() & (F.col("n_accepted") > 0)
+    return requests.join(entries, "checkoutId", "full").where(unentered | F.col("n_accepted").isNull()).select(
+        "checkoutId",
+        F.when(unentered, "no_entry").otherwise("no_request").alias("finding"),
+        F.when(unentered, F.col("n_accepted")).otherwise(F.col("n_changes")).alias("n_records"),
+        F.when(unentered, F.col("first_accepted")).otherwise(F.col("first_change")).alias("first_seen"),
+    )
+
+
 # ---------------------------------------------------------------- launch operations
 
 
+LAUNCH_LOAD_KEYS = ("minute_start", "launchId")
+
+
+def launch_load(logs: DataFrame) -> DataFrame:
+    """Entry submissions, throttled (429) and failed (5xx) ones per UTC minute of arrival and launch."""
+    minute = F.timestamp_micros(F.expr("unix_micros(kafka_ts) - pmod(unix_micros(kafka_ts), 60000000)"))
+    req = parsed_entry_requests(logs, keep=("kafka_ts",)).select(
+        minute.alias("minute_start"), F.col("_body.launchId").alias("launchId"), "status"
+    )
+    return req.groupBy(*LAUNCH_LOAD_KEYS).agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count(F.when(F.col("status") == "429", 1)).alias("n_throttled"),
+        F.count(F.when(F.col("status").rlike(r"^5[0-9]{2}\z"), 1)).alias("n_failed"),
+    )
+
+
 def launch_entry_funnel(records: DataFrame, launches: DataFrame) -> DataFrame:
     """Per launch: entries that currently exist, how many of them won, paid, or failed payment.
 

@@ -48,10 +48,11 @@ def kinesis_options(stream: str, region: str, endpoint: str, position: str = "ea
     return opts
 
 
-#: Record keys that the stateful stream jobs read, with the connector's names for them.
+#: Keys of change records, which the stateful stream jobs read, with the connector's names for them.
 KINESIS_RECORD_KEYS = {
     "shard_id": "shardId",
     "sequence_number": "sequenceNumber",
+    "partition_key": "partitionKey",
     "arrival_ts": "approximateArrivalTimestamp",
 }
 

@@ -49,6 +49,9 @@ class LakePaths:
     def manifest(self, table: str) -> str:
         return f"{self.root}/manifests/{table}"
 
+    def purged(self, table: str) -> str:
+        return f"{self.root}/purged/{table}"
+
     def landing(self, name: str) -> str:
         return f"{self.root}/landing/{name}"
 
