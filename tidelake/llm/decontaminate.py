@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tidelake.llm.storage import stored
 from tidelake.workspace import new_run_folder
 
-#: Word positions that each mask looks at.
-MASKS = ((0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 8))
+#: Word positions that each mask looks at. Whichever three words of an item with 14 or more are replaced, some mask avoids them.
+MASKS = ((0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 8), (0, 1, 3, 9, 10), (0, 1, 5, 6, 8))
 #: Equal words that make a leak; all words of a shorter item.
 MIN_EQUAL = 10
 #: In an overlap an equal word counts 2 and a different one -3, so at least 60 % are equal.
@@ -37,30 +37,33 @@ def word_hashes(text: Column) -> Column:
 
 
 def seeds(df: DataFrame, hashes: str) -> DataFrame:
-    """One row for each mask and place: the columns of ``df`` but ``hashes``, with ``seed`` and its word number ``at``."""
+    """One row for each mask and place: the columns of ``df`` but ``hashes``, with ``seed`` and its word number ``at``.
 
-    def places(mask: tuple[int, ...]) -> Column:
-        return F.greatest(F.size(hashes) - max(mask), F.lit(0))
+    Places become rows before they are hashed, since Spark compiles
+    expressions over rows but not those inside an array function.
+    """
+    kept = [name for name in df.columns if name != hashes]
+    places = F.size(hashes) - min(map(max, MASKS))
+    at_each = df.select(*kept, hashes, F.explode(F.when(places > 0, F.sequence(F.lit(0), places - 1))).alias("at"))
 
     def hashed(number: int, mask: tuple[int, ...]) -> Column:
-        at_each = F.transform(F.sequence(F.lit(0), places(mask) - 1), lambda i: F.xxhash64(F.lit(number), *[F.get(hashes, i + step) for step in mask]))
-        return F.when(places(mask) > 0, at_each).otherwise(F.array().cast("array<bigint>"))
+        return F.when(F.col("at") + max(mask) < F.size(hashes), F.xxhash64(F.lit(number), *[F.get(hashes, F.col("at") + step) for step in mask]))
 
-    kept = [name for name in df.columns if name != hashes]
-    first, second = MASKS
-    rows = df.select(*kept, places(first).alias("first"), F.posexplode(F.concat(hashed(0, first), hashed(1, second))).alias("place", "seed"))
-    return rows.select(*kept, "seed", (F.col("place") - F.when(F.col("place") >= F.col("first"), F.col("first")).otherwise(0)).alias("at"))
+    each = F.array(*[hashed(number, mask) for number, mask in enumerate(MASKS)])
+    return at_each.select(*kept, F.explode(each).alias("seed"), "at").filter("seed is not null")
 
 
 def overlap(document: Column, item: Column, shift: Column) -> Column:
-    """The best stretch of equal words with document word i against item word i - shift: start, stop, equal.
+    """The best stretch of equal words with document word i against item word i - shift: best_start, best_stop, best_equal.
 
-    A running score gives up a stretch when it falls below zero.
+    A running score gives up a stretch when it falls below zero. If that leaves
+    too few words for a leak, all equal words count, from the first to the
+    last, provided that they are enough of the whole item.
     """
     start, skipped = F.greatest(shift, F.lit(0)), F.greatest(-shift, F.lit(0))
     length = F.least(F.size(document) - start, F.size(item) - skipped)
     same = F.zip_with(F.slice(document, start + 1, length), F.slice(item, skipped + 1, length), lambda a, b: a == b)
-    names = ["at", "begun", "score", "equal", "best", "best_start", "best_stop", "best_equal"]
+    names = ["at", "begun", "score", "equal", "best", "best_start", "best_stop", "best_equal", "first", "stop", "total"]
 
     def state(*values: Column) -> Column:
         return F.struct(*[value.cast("int").alias(name) for name, value in zip(names, values)])
@@ -72,9 +75,15 @@ def overlap(document: Column, item: Column, shift: Column) -> Column:
         count = F.when(anew, 0).otherwise(s.equal) + equal.cast("int")
         better = score > s.best
         best = [F.when(better, new).otherwise(old) for new, old in ((score, s.best), (begun, s.best_start), (s.at + 1, s.best_stop), (count, s.best_equal))]
-        return state(s.at + 1, begun, score, count, *best)
+        whole = [F.when(equal & (s.total == 0), s.at).otherwise(s.first), F.when(equal, s.at + 1).otherwise(s.stop), s.total + equal.cast("int")]
+        return state(s.at + 1, begun, score, count, *best, *whole)
+
+    def finish(s: Column) -> Column:
+        whole = (s.best_equal < MIN_EQUAL) & (EQUAL * s.total + DIFFERENT * (F.size(item) - s.total) >= 0)
+        pairs = ((s.first, s.best_start), (s.stop, s.best_stop), (s.total, s.best_equal))
+        return F.struct(*[F.when(whole, a).otherwise(b).alias(name) for (a, b), name in zip(pairs, ("best_start", "best_stop", "best_equal"))])
 
-    return F.aggregate(same, state(start, start, *[F.lit(0)] * 6), follow)
+    return F.aggregate(same, state(start, start, *[F.lit(0)] * 9), follow, finish)
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -82,7 +91,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: s
 
     One row per document and item: doc_id, text_hash (of the document's text),
     item_id, first_word and after_word of the passage in the document, and
-    equal_words. Items with fewer words than the shorter mask spans, and null
+    equal_words. Items with fewer words than the shortest mask spans, and null
     or empty texts, match nothing. Repeated rows give one result.
     """
     folder = new_run_folder(docs.sparkSession, "leaks")
