@@ -126,7 +126,8 @@ def _packed(block: pa.RecordBatch, window: int, buckets: int) -> Iterator[pa.Rec
 
     Rows are taken in the order of their ids, so a run that an earlier
     document of the block holds as well needs no sending: its place is known
-    to be a repeat and travels alone.
+    to be a repeat and travels alone, to a bucket chosen by block, so that the
+    places of a frequent passage do not meet in one.
     """
     block = block.take(pc.sort_indices(block.column("doc_id")))
     doc_ids, tags = block.column("doc_id").to_numpy(), block.column("tag").to_numpy()
@@ -145,7 +146,8 @@ def _packed(block: pa.RecordBatch, window: int, buckets: int) -> Iterator[pa.Rec
     owners: dict[bytes, int] = {}
     doc_of = doc_ids[of[first]]
     known = np.fromiter((owners.setdefault(text, doc) < doc for text, doc in zip(texts, doc_of.tolist())), bool, len(texts))
-    bucket = (least[first] % np.uint64(buckets)).astype(np.int64)
+    own_bucket = xxhash.xxh64_intdigest(doc_ids.tobytes()) % buckets
+    bucket = np.where(known, own_bucket, (least[first] % np.uint64(buckets)).astype(np.int64))
     runs = np.rec.fromarrays([doc_of, tags[of[first]], place[first], np.where(known, -count, count)], dtype=[("doc", "<i8"), ("tag", "<i4"), ("place", "<i4"), ("count", "<i4")])
     order = np.argsort(bucket, kind="stable")
     cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
