@@ -130,14 +130,20 @@ def search(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> None:
     for number, members in enumerate(bins):
         home[members] = number
     gap = capacity - np.bincount(home, lengths, len(bins)).astype(np.int64)
-    for donor in np.argsort(-gap, kind="stable").tolist():
-        while bins[donor] and _step(bins, donor, lengths, home, gap):
-            pass
-        if not bins[donor]:
-            gap[donor] = -1  # takes nothing any more
-            used -= 1
-            if used <= fewest:
-                return
+    while True:
+        before = gap.copy()
+        for donor in np.argsort(-gap, kind="stable").tolist():
+            if not bins[donor]:
+                continue
+            while bins[donor] and _step(bins, donor, lengths, home, gap):
+                pass
+            if not bins[donor]:
+                gap[donor] = -1  # takes nothing any more
+                used -= 1
+                if used <= fewest:
+                    return
+        if np.array_equal(gap, before):
+            return
 
 
 def _step(bins: list[list[int]], donor: int, lengths: np.ndarray, home: np.ndarray, gap: np.ndarray) -> bool:
@@ -163,10 +169,17 @@ def _step(bins: list[list[int]], donor: int, lengths: np.ndarray, home: np.ndarr
             return shift([row], [], int(fits[np.argmin(room[fits])]))
     open_rows = np.flatnonzero((room[home] > 0) & fuller[home])
     reach = lengths[open_rows] + room[home[open_rows]]
-    for given in [[row] for row in own] + [[a, b] for a, b in zip(own, own[1:])]:
-        size = lengths[given].sum()
-        fits = np.flatnonzero((lengths[open_rows] < size) & (reach >= size))
-        if len(fits):
-            row = int(open_rows[fits[np.argmin(lengths[open_rows[fits]])]])
+    top = int(lengths[own].sum()) + 1
+    change = np.bincount(np.minimum(lengths[open_rows] + 1, top), minlength=top + 1) - np.bincount(np.minimum(reach + 1, top), minlength=top + 1)
+    wanted = np.cumsum(change) > 0  # sizes for which some open row can be had
+    few = np.array([row for i, row in enumerate(own) if i < 2 or lengths[row] < lengths[own[i - 2]]])  # two of each length make all pairs
+    pairs = np.stack(np.triu_indices(len(few), 1), axis=1)
+    for choices in (few[:, None], few[pairs]):
+        possible = np.flatnonzero(wanted[lengths[choices].sum(axis=1)])
+        if len(possible):
+            given = choices[possible[0]].tolist()
+            size = lengths[given].sum()
+            fits = open_rows[(lengths[open_rows] < size) & (reach >= size)]
+            row = int(fits[np.argmin(lengths[fits])])
             return shift(given, [row], int(home[row]))
     return False
