@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.llm import decontaminate, packing, quality, repeats, simhash, token_counts, token_store, url_rules, warc
+from tidelake.llm import decontaminate, packing, quality, repeats, simhash, token_counts, token_store, toxicity, url_rules, warc
 from tidelake.llm.tokens import tokenizer_file
 from tidelake.workspace import new_run_folder
 
@@ -81,3 +81,11 @@ def token_counts_by_document(spark: SparkSession, tables: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds one training sequence."""
     counted = token_counts.count_tokens(table(spark, tables, "documents"), tokenizer_file("word_bpe_49k.json"))
     return counted.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document, by a classifier that never saw the labels of a fifth of them (``held_out``)."""
+    docs, labels = table(spark, tables, "documents"), table(spark, tables, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = toxicity.score(docs.select("doc_id", "text"), toxicity.fit(docs, labels.filter(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
