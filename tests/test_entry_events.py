@@ -119,8 +119,8 @@ def test_purged_entries_stay_away(spark, scratch):
     assert files and not any(key in gzip.open(f).read() for f in files for key in (b"alone", b"beside"))
 
     deleted = reports.deleted_entries(spark.read.parquet(table))
-    zones = [paths.raw("launch_entries"), paths.published("launch_entries"), paths.purged("launch_entries")]
-    assert lake.purge_entries(spark, *zones, launch_entries_schema(), deleted) == []
+    zones = [paths.published("launch_entries"), paths.purged("launch_entries")]
+    assert lake.purge_entries(spark, *zones, launch_entries_schema(), deleted, f"{scratch}/kept") == []
 
     # An entry created anew under a purged key is a new one; its earlier rows stay away.
     later = changes + [("alone", "6", "INSERT", None, alone), ("stays", "7", "MODIFY", beside, beside)]

@@ -1,9 +1,11 @@
 """Publishing, tables, partition discovery, drift and CSV fidelity."""
 
+import datetime as dt
 import glob
 import gzip
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidelake import jobs
@@ -51,9 +53,9 @@ def test_publish_is_incremental_and_idempotent(spark, small, scratch):
     assert _sorted(published) == _sorted(expected)
     assert not glob.glob(paths.published("launch_entries") + "/*HIVE_DEFAULT*")
     assert not os.path.exists(paths.published("launch_entries") + "/_spark_metadata")
-    before = sorted(glob.glob(paths.published("launch_entries") + "/year=*/month=*/day=*/*.gz"))
+    before = sorted(glob.glob(paths.published("launch_entries") + "/year=*/month=*/day=*/run=*/*.gz"))
     lake.publish_incremental(*args)
-    assert sorted(glob.glob(paths.published("launch_entries") + "/year=*/month=*/day=*/*.gz")) == before
+    assert sorted(glob.glob(paths.published("launch_entries") + "/year=*/month=*/day=*/run=*/*.gz")) == before
     # The source delivers every record a second time: published rows double, nothing is lost.
     records.write.parquet(f"{scratch}/landing/d2")
     land()
@@ -73,7 +75,7 @@ def test_tables_partitions_and_drift(spark, small):
     rows = spark.sql(f"SELECT year, month, day FROM {db}.launch_entries").distinct().collect()
     assert {tuple(r)[1:] for r in parts} == {tuple(r) for r in rows}
     assert lake.report_drift(spark, db, "launch_entries").count() == 0
-    first = sorted(glob.glob(paths.published("launch_entries") + "/year=*/month=*/day=*/*.csv.gz"))[0]
+    first = sorted(glob.glob(paths.published("launch_entries") + "/year=*/month=*/day=*/run=*/*.csv.gz"))[0]
     with gzip.open(first, "rt", encoding="utf-8", newline="") as f:
         header, rest = f.read().split("\n", 1)
     with gzip.open(first, "wt", encoding="utf-8", newline="") as f:
@@ -92,7 +94,7 @@ def test_tables_partitions_and_drift(spark, small):
 def test_publish_compacts_and_drift_can_check_chosen_days(spark, small):
     paths, db = jobs.landed_lake(spark, small, "test_compaction")
     raw_files = glob.glob(paths.raw("launch_entries") + "/year=2*/month=*/day=*/*.csv.gz")
-    published = glob.glob(paths.published("launch_entries") + "/year=*/month=*/day=*/*.csv.gz")
+    published = glob.glob(paths.published("launch_entries") + "/year=*/month=*/day=*/run=*/*.csv.gz")
     days = glob.glob(paths.published("launch_entries") + "/year=*/month=*/day=*")
     assert len(published) <= len(raw_files) and len(published) == len(days)
     first = sorted(published)[0]
@@ -104,8 +106,8 @@ def test_publish_compacts_and_drift_can_check_chosen_days(spark, small):
     if os.path.exists(crc):
         os.remove(crc)
     parts = first.split("/")
-    day = "-".join(p.split("=")[1] for p in parts[-4:-1])
-    other = [d for d in days if d.split("/")[-3:] != parts[-4:-1]][0].split("/")[-3:]
+    day = "-".join(p.split("=")[1] for p in parts[-5:-2])
+    other = [d for d in days if d.split("/")[-3:] != parts[-5:-2]][0].split("/")[-3:]
     other_day = "-".join(p.split("=")[1] for p in other)
     found = lake.report_drift(spark, db, "launch_entries", days=[day]).where("kind = 'header'").collect()
     assert found and all(r.file_path.endswith(os.path.basename(first)) for r in found)
@@ -131,3 +133,61 @@ def test_batch_committed_while_publishing_is_published_next_time(spark, small, s
     lake.publish_incremental(*args)
     dated = change_transform(records).where("year is not null").count()
     assert lake.read_published(spark, paths.published("launch_entries"), schema).count() == 2 * dated
+
+
+def test_published_rows_outlive_their_raw_files(spark, small, scratch):
+    paths, schema = LakePaths(scratch), launch_entries_schema()
+    raw, published, manifest = paths.raw("launch_entries"), paths.published("launch_entries"), paths.manifest("launch_entries")
+    records = spark.read.parquet(f"{small}/change_records.parquet")
+    early = F.col("arrival_ts") < "2026-03-20"
+
+    def run(part, name):
+        part.write.parquet(f"{scratch}/landing/{name}")
+        stream = table_stream(spark, f"{scratch}/landing/*/*.parquet", schema=records.schema)
+        ingest.change_stream_job(stream.select("data"), raw, paths.checkpoint("launch_entries"))
+        lake.publish_incremental(spark, raw, published, manifest, schema)
+
+    run(records.where(early), "d1")
+    running = lake.read_published(spark, published, schema)
+    assert lake.expired_files(spark, raw, published, manifest, dt.timedelta(days=1)).count() == 0
+    gone = [row.file_path for row in lake.expired_files(spark, raw, published, manifest, dt.timedelta(0)).collect()]
+    assert gone and not any("HIVE_DEFAULT" in path for path in gone)
+    for path in gone:  # written by this test
+        os.remove(path.replace("file:", ""))
+    undated = change_transform(records.where(early)).where("year is null")
+    assert ingest.read_history(spark, raw).count() == undated.count() > 0
+    run(records.where(~early), "d2")
+    dated = change_transform(records).where("year is not null").withColumn("year", F.col("year").cast("string"))
+    assert _sorted(lake.read_published(spark, published, schema)) == _sorted(dated)
+    assert running.count() == change_transform(records.where(early)).where("year is not null").count()
+
+
+def test_a_failed_publish_is_repeated_without_loss(spark, small, monkeypatch):
+    paths, _ = jobs.landed_lake(spark, small, "test_failed_publish", names=())
+    jobs.ingest_changes(spark, small, paths)
+    args = (spark, paths.raw("launch_entries"), paths.published("launch_entries"), paths.manifest("launch_entries"), launch_entries_schema())
+
+    def fail(*_):
+        raise RuntimeError("stopped before the days were in force")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(lake, "_put_in_force", fail)
+        with pytest.raises(RuntimeError):
+            lake.publish_incremental(*args)
+    assert lake.read_published(spark, args[2], args[4]).count() == 0
+    lake.publish_incremental(*args)
+    dated = change_transform(spark.read.parquet(f"{small}/change_records.parquet")).where("year is not null").count()
+    assert lake.read_published(spark, args[2], args[4]).count() == dated
+
+
+def test_merged_days_have_the_fewest_files(spark, small):
+    paths, db = jobs.landed_lake(spark, small, "test_merge", names=["launch_entries"])
+    published, schema = paths.published("launch_entries"), launch_entries_schema()
+    before, running = _sorted(lake.read_published(spark, published, schema)), spark.table(f"{db}.launch_entries")
+    assert lake.merge_days(spark, published, schema, max_rows=5)
+    lake.discover_partitions(spark, db, "launch_entries")
+    files = spark.table(f"{db}.launch_entries").groupBy("year", "month", "day", F.col("_metadata.file_path").alias("f")).count()
+    for row in files.groupBy("year", "month", "day").agg(F.count("*").alias("files"), F.sum("count").alias("n"), F.max("count").alias("most")).collect():
+        assert row.files == -(-row.n // 5) and row.most <= 5
+    assert _sorted(lake.read_published(spark, published, schema)) == before and running.count() == len(before)
+    assert lake.merge_days(spark, published, schema, max_rows=5) == []

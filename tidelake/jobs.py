@@ -400,7 +400,8 @@ def purge_removed_entries(spark: SparkSession, tables: str, folder: str | None =
     paths = _lake(spark, "purge_removed_entries", folder)
     publish_launch_entries(spark, tables, paths.root)
     deleted = reports.deleted_entries(_records(spark, tables))
-    lake.purge_entries(spark, paths.raw(CHANGES), paths.published(CHANGES), paths.purged(CHANGES), launch_entries_schema(), deleted)
+    work = f"{new_run_folder(spark, 'purge')}/kept"
+    lake.purge_entries(spark, paths.published(CHANGES), paths.purged(CHANGES), launch_entries_schema(), deleted, work)
     return lake.read_published(spark, paths.published(CHANGES), launch_entries_schema())
 
 

@@ -11,30 +11,36 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidelake.functions.numbers import epoch_ms_long
 from tidelake.layouts import DAY_KEYS, LAKE_CSV_READ_OPTIONS, LAKE_CSV_WRITE_OPTIONS, with_day_keys_last
 from tidelake.operators.nested import quote
+from tidelake.sources.headers import with_first_lines
 from tidelake.sources.streams import csv_table_scan, file_paths
 
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 PARTITION_PATTERN = r"year=([^/]+)/month=([^/]+)/day=([^/]+)/"
 
-
-# ------------------------------------------------------------------ publishing
-
-
-MANIFEST_SCHEMA = "file_path string, published_at timestamp"
+#: Every publishing, merging or purging run writes the days it changes to folders of their own, named by its number.
+RUN = "run"
+RUN_FIELD = T.StructField(RUN, T.LongType())
+DAYS_SCHEMA = "year string, month string, day string, run bigint"
+MANIFEST_SCHEMA = "file_path string, published_at timestamp, run bigint"
+PURGED_SCHEMA = "db_item_key string, through_ms bigint"
+#: Read options under which a missing file is an error.
+EVERY_FILE = {"ignoreMissingFiles": "false"}
+#: Table property with the last run whose days are registered.
+REGISTERED_RUN = "registered_run"
 
 
-PURGED_SCHEMA = "db_item_key string, through_ms bigint"
+# ------------------------------------------------------------------ publishing
 
 
 def _rows_so_far(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The rows of a manifest or purge list; one that does not exist yet is empty."""
+    """The rows of a manifest or other list; one that does not exist yet is empty."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
@@ -43,6 +49,43 @@ def _rows_so_far(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
+def days_path(published: str) -> str:
+    return published.rstrip("/") + "_days"
+
+
+def published_days(spark: SparkSession, published: str) -> DataFrame:
+    """The current folder of every published day: year, month, day and the run that wrote it."""
+    log = _rows_so_far(spark, days_path(published), DAYS_SCHEMA).where(F.col("year").isNotNull())
+    return log.groupBy(*DAY_KEYS).agg(F.max(RUN).alias(RUN))
+
+
+def _last_run(spark: SparkSession, published: str) -> int:
+    return _rows_so_far(spark, days_path(published), DAYS_SCHEMA).agg(F.max(RUN)).first()[0] or 0
+
+
+def _day_texts(days: DataFrame) -> list[str]:
+    return [row[0] for row in days.select(F.concat_ws("/", *days.columns)).distinct().collect()]
+
+
+def committed_files(spark: SparkSession, raw: str) -> DataFrame:
+    """Data files that a raw zone's sink has committed: file_path, modified_at and the day keys in their paths.
+
+    Reading the sink's root goes through its commit log, so files of a batch
+    that never committed are not listed, nor are expired ones. No file is read.
+    """
+    listed = spark.read.format("binaryFile").option("ignoreMissingFiles", "true").load(raw).select(F.col("path").alias("file_path"), F.col("modificationTime").alias("modified_at"))
+    return listed.select("*", *[F.regexp_extract("file_path", PARTITION_PATTERN, i + 1).alias(k) for i, k in enumerate(DAY_KEYS)])
+
+
+def is_dated() -> Column:
+    return (F.col("year") != "") & (F.col("year") != DEFAULT_PARTITION)
+
+
+def _taken_files(spark: SparkSession, published: str, manifest: str) -> DataFrame:
+    """Raw files whose rows are published. A run that failed before its days were recorded took none."""
+    return _rows_so_far(spark, manifest, MANIFEST_SCHEMA).where(F.col(RUN) <= _last_run(spark, published))
+
+
 def publish_incremental(
     spark: SparkSession,
     raw: str,
@@ -55,58 +98,110 @@ def publish_incremental(
 ) -> DataFrame:
     """Bring newly committed raw files into the published zone; returns the files published.
 
-    1. List the raw zone's committed data files. Reading a streaming sink's
-       root goes through its commit log, so files of a batch that never
-       committed are not listed. Only paths are read, as a DataFrame.
-    2. Files not in the manifest are new; their day folders are the days
-       touched. Undated files are recorded but never published.
-    3. Rewrite each touched day from all committed raw rows of that day,
-       with dynamic partition overwrite, so other days are left alone and
-       a day's earlier rows are written again with the new ones: nothing
-       published is ever lost, and a rerun after a failure gives the same
-       files' rows. With ``compact`` (the default) the rows are rebalanced
-       by day first, which turns the many small files of frequent
+    1. List the raw zone's committed data files (paths only). Files not in
+       the manifest are new; their day folders are the days touched. Undated
+       files are recorded but never published.
+    2. Write each touched day anew, from its published rows and those of the
+       new files alone, to a folder of this run. Older raw files are not read,
+       so they may expire. With ``compact`` (the default) the rows are
+       rebalanced by day first, which turns the many small files of frequent
        micro-batches into few files of Spark's advisory partition size.
-    4. Append the new files to the manifest. A rerun with no new files
-       writes nothing.
+    3. Record the new files in the manifest, then the days' new folders. This
+       last step, a single file, puts all of them in force at once: a run that
+       fails before it leaves the zone as it was, and the next one repeats it.
 
-    Rows on the purge list ``purged`` (see ``purge_entries``) stay out.
+    Folders that a later run replaced stay, so queries that have started still
+    find their files. A rerun with no new files writes nothing. Rows on the
+    purge list ``purged`` (see ``purge_entries``) stay out.
     """
-    read_schema = with_day_keys_last(schema, T.StringType())
-    # The binary-file source lists the same committed files through the
-    # commit log; selecting only the path never opens a file, and the list
-    # stays a distributed DataFrame however many files the zone holds.
-    listed = spark.read.format("binaryFile").load(raw).select(F.col("path").alias("file_path"))
-    # The rows are opened after the list is fixed: a batch committed in between
-    # is read early but stays off the manifest, so the next run takes it up.
-    raw_rows = csv_table_scan(spark, raw, read_schema)
-    new_files = listed.join(_rows_so_far(spark, manifest, MANIFEST_SCHEMA).select("file_path"), "file_path", "left_anti")
-    keyed = new_files.select(
-        "file_path",
-        *[F.regexp_extract("file_path", PARTITION_PATTERN, i + 1).alias(k) for i, k in enumerate(DAY_KEYS)],
-    )
-    dated = keyed.where((F.col("year") != "") & (F.col("year") != DEFAULT_PARTITION))
-    touched = [tuple(r) for r in dated.select(*DAY_KEYS).distinct().collect()]
-    if touched:
+    # The list is fixed before any row is read: a batch committed later is taken up by the next run.
+    new_files = committed_files(spark, raw).join(_taken_files(spark, published, manifest).select("file_path"), "file_path", "left_anti")
+    new = new_files.collect()
+    run = _last_run(spark, published) + 1
+    dated = [row for row in new if row.year and row.year != DEFAULT_PARTITION]
+    days = sorted({(row.year, row.month, row.day) for row in dated})
+    if days:
+        paths = [row.file_path for row in dated]
+        rows = csv_table_scan(spark, paths, with_day_keys_last(schema, T.StringType()), {"basePath": raw, **EVERY_FILE})
         if purged:
-            raw_rows = _purge_join(raw_rows, _rows_so_far(spark, purged, PURGED_SCHEMA), "left_anti")
-        _write_days(raw_rows, touched, published, max_records_per_file, compact)
-    keyed.select("file_path", F.current_timestamp().alias("published_at")).write.mode("append").parquet(manifest)
-    return keyed
+            rows = _purge_join(rows, _rows_so_far(spark, purged, PURGED_SCHEMA), "left_anti")
+        earlier = read_published(spark, published, schema).where(F.concat_ws("/", *DAY_KEYS).isin(["/".join(day) for day in days]))
+        _write_days(earlier.unionByName(rows), run, published, max_records_per_file, compact)
+    files = spark.createDataFrame(new, new_files.schema)
+    if new:
+        files.select("file_path", F.current_timestamp().alias("published_at")).write.mode("overwrite").parquet(f"{manifest}/{RUN}={run}")
+        _put_in_force(spark, published, run, days)
+    return files
+
 
+def _put_in_force(spark: SparkSession, published: str, run: int, days: list[tuple]) -> None:
+    """Make the folders that ``run`` wrote the current ones of ``days``; with no days the run is only counted."""
+    rows = [(*day, run) for day in days] or [(None, None, None, run)]
+    spark.createDataFrame(rows, DAYS_SCHEMA).coalesce(1).write.mode("append").parquet(days_path(published))
 
-def _write_days(rows: DataFrame, days: list[tuple], published: str, max_records_per_file: int | None = None, compact: bool = True) -> None:
-    """Replace the published files of ``days`` by the rows of those days; other days are left alone."""
-    rows = rows.where(F.concat_ws("/", *DAY_KEYS).isin(["/".join(t) for t in days]))
+
+def _write_days(rows: DataFrame, run: int, published: str, max_records_per_file: int | None = None, compact: bool = True) -> None:
+    """Write rows to their days' folders of ``run``; folders that a failed attempt of the run left are replaced."""
     if compact:
         # Adaptive rebalancing by day packs each day into files of the
         # advisory partition size and splits a hot day over several tasks.
         rows = rows.hint("rebalance", *DAY_KEYS)
+    _write_folders(rows.withColumn(RUN, F.lit(run)), published, max_records_per_file)
+
+
+def _write_folders(rows: DataFrame, published: str, max_records_per_file: int | None = None) -> None:
     opts = dict(LAKE_CSV_WRITE_OPTIONS)
     opts["partitionOverwriteMode"] = "dynamic"
     if max_records_per_file:
         opts["maxRecordsPerFile"] = str(max_records_per_file)
-    rows.write.mode("overwrite").partitionBy(*DAY_KEYS).options(**opts).csv(published)
+    rows.write.mode("overwrite").partitionBy(*DAY_KEYS, RUN).options(**opts).csv(published)
+
+
+def merge_days(spark: SparkSession, published: str, schema: T.StructType, max_rows: int = 100_000) -> list[tuple]:
+    """Merge the files of every published day into the fewest of at most ``max_rows`` rows; returns the days written.
+
+    Days that already have so few files are left alone, so a second call
+    writes nothing. The merged files go to new folders, as in publishing.
+    """
+    rows = read_published(spark, published, schema).withColumn("_file", F.col("_metadata.file_path"))
+    counts = rows.groupBy(*DAY_KEYS, "_file").agg(F.count("*").alias("n"))
+    sizes = counts.groupBy(*DAY_KEYS).agg(F.sum("n").alias("n"), F.count("*").alias("files"), F.max("n").alias("most"))
+    fewest = F.ceil(F.col("n") / max_rows)
+    days = [tuple(row) for row in sizes.where((F.col("files") > fewest) | (F.col("most") > max_rows)).select(*DAY_KEYS).collect()]
+    if days:
+        run = _last_run(spark, published) + 1
+        chosen = rows.where(F.concat_ws("/", *DAY_KEYS).isin(["/".join(day) for day in days]))
+        _write_folders(_in_chunks(chosen, max_rows).withColumn(RUN, F.lit(run)), published, max_rows)
+        _put_in_force(spark, published, run, days)
+    return days
+
+
+def _in_chunks(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Deal the rows of each day to tasks in chunks of exactly ``max_rows``, the last one smaller.
+
+    A gzip file is read by one task from its start, so a row's number in its
+    file is the same in every read; added to the rows of the day's files
+    before it, it numbers the day.
+    """
+    numbered = rows.withColumn("_id", F.monotonically_increasing_id())
+    files = numbered.groupBy(*DAY_KEYS, "_file").agg(F.count("*").alias("n"), F.min("_id").alias("first"))
+    before = F.sum("n").over(Window.partitionBy(*DAY_KEYS).orderBy("_file")) - F.col("n")
+    starts = files.select("_file", (before - F.col("first")).alias("_shift"))
+    chunk = F.expr(f"(_id + _shift) div {max_rows}")
+    dealt = numbered.join(starts, "_file").withColumn("_chunk", chunk).repartition(*DAY_KEYS, "_chunk")
+    return dealt.sortWithinPartitions(*DAY_KEYS, "_chunk").drop("_file", "_id", "_shift", "_chunk")
+
+
+def expired_files(spark: SparkSession, raw: str, published: str, manifest: str, older_than: dt.timedelta) -> DataFrame:
+    """Raw files that may be deleted: dated, with all rows published, and written longer ago than ``older_than``.
+
+    The job that owns the store deletes them. Publishing never reads them
+    again, the ingest resumes from its checkpoint, and readers of the raw zone
+    skip files that are gone. Undated files, which no other place holds, are never listed.
+    """
+    published_files = _taken_files(spark, published, manifest).select("file_path")
+    aged = F.col("modified_at") <= F.current_timestamp() - F.lit(older_than)
+    return committed_files(spark, raw).where(is_dated() & aged).join(published_files, "file_path", "left_semi")
 
 
 def _purge_join(rows: DataFrame, purged: DataFrame, how: str) -> DataFrame:
@@ -120,35 +215,46 @@ def _purge_join(rows: DataFrame, purged: DataFrame, how: str) -> DataFrame:
     return rows.join(purged, (F.col("db_item_key") == F.col("_key")) & (changed <= F.col("through_ms")), how)
 
 
-def purge_entries(spark: SparkSession, raw: str, published: str, purged: str, schema: T.StructType, deleted: DataFrame) -> list[tuple]:
-    """Delete every row of the ``deleted`` entries from the published history; returns the days rewritten.
+def purge_entries(spark: SparkSession, published: str, purged: str, schema: T.StructType, deleted: DataFrame, work: str) -> list[tuple]:
+    """Delete every row of the ``deleted`` entries from the published history; returns the day folders rewritten.
 
     ``deleted`` has db_item_key and through_ms, the time of the entry's last
     change. It is first added to the purge list ``purged``, which later
-    publishing obeys. Then the days that hold such rows are written again from
-    the raw zone without them. A rerun finds no such rows and changes nothing;
-    one after a failure completes the purge. The raw zone, which publishing
-    reads, still holds the rows until its own retention ends.
+    publishing obeys. Then all folders that hold such rows, also those that a
+    later run replaced, are written again in place without them; the rows that
+    stay are kept in ``work``, a fresh folder, meanwhile. A rerun finds no such
+    rows and changes nothing. The raw zone still holds the rows until its own
+    retention ends.
     """
     known = _rows_so_far(spark, purged, PURGED_SCHEMA)
     deleted.join(known, ["db_item_key", "through_ms"], "left_anti").select("db_item_key", "through_ms").write.mode("append").parquet(purged)
     listed = _rows_so_far(spark, purged, PURGED_SCHEMA)
-    held = _purge_join(read_published(spark, published, schema), listed, "left_semi")
-    days = [tuple(row) for row in held.select(*DAY_KEYS).distinct().collect()]
-    if days:
-        rows = _purge_join(csv_table_scan(spark, raw, with_day_keys_last(schema, T.StringType())), listed, "left_anti")
-        in_days = rows.where(F.concat_ws("/", *DAY_KEYS).isin(["/".join(t) for t in days]))
-        left = {tuple(row) for row in in_days.select(*DAY_KEYS).distinct().collect()}
-        _write_days(rows, days, published)
-        for year, month, day in set(days) - left:  # a day without rows is not overwritten with the others
-            nothing = rows.drop(*DAY_KEYS).limit(0)
-            nothing.write.mode("overwrite").options(**LAKE_CSV_WRITE_OPTIONS).csv(f"{published}/year={year}/month={month}/day={day}")
-    return days
+    rows = _all_runs(spark, published, schema)
+    folder = F.concat_ws("/", *DAY_KEYS, RUN)
+    held = [tuple(row) for row in _purge_join(rows, listed, "left_semi").select(*DAY_KEYS, RUN).distinct().collect()]
+    if held:
+        in_held = rows.where(folder.isin(["/".join(map(str, one)) for one in held]))
+        _purge_join(in_held, listed, "left_anti").write.parquet(work)
+        rest = spark.read.schema(rows.schema).parquet(work)
+        left = {tuple(row) for row in rest.select(*DAY_KEYS, RUN).distinct().collect()}
+        _write_folders(rest.hint("rebalance", *DAY_KEYS, RUN), published)
+        for year, month, day, run in set(held) - left:  # a folder without rows is not overwritten with the others
+            nothing = rest.drop(*DAY_KEYS, RUN).limit(0)
+            nothing.write.mode("overwrite").options(**LAKE_CSV_WRITE_OPTIONS).csv(f"{published}/year={year}/month={month}/day={day}/{RUN}={run}")
+    return held
+
+
+def _all_runs(spark: SparkSession, published: str, schema: T.StructType) -> DataFrame:
+    """Rows of all published folders, replaced ones included, with the ``run`` of each."""
+    return csv_table_scan(spark, published, with_day_keys_last(schema, T.StringType()), EVERY_FILE, last=[RUN_FIELD])
 
 
 def read_published(spark: SparkSession, published: str, schema: T.StructType) -> DataFrame:
     """The published zone read with the declared layout; day keys are strings."""
-    return csv_table_scan(spark, published, with_day_keys_last(schema, T.StringType()))
+    current = _day_texts(published_days(spark, published))
+    if not current:
+        return spark.createDataFrame([], with_day_keys_last(schema, T.StringType()))
+    return _all_runs(spark, published, schema).where(F.concat_ws("/", *DAY_KEYS, RUN).isin(current)).drop(RUN)
 
 
 # ------------------------------------------------------------------ catalog
@@ -203,17 +309,28 @@ def registered_columns(spark: SparkSession, database: str, tables) -> DataFrame:
 
 
 def discover_partitions(spark: SparkSession, database: str, name: str) -> DataFrame:
-    """Register every day under the table's location that holds a data file; earlier registrations stay.
+    """Register every published day of a table and point it at its current folder; earlier registrations stay.
 
-    Returns the registered partitions as (table_name, year, month, day).
+    The number of the last run that was registered is kept with the table, so
+    only days changed since are touched. A query that has started keeps
+    reading the folders it began with. Returns the registered partitions as
+    (table_name, year, month, day).
     """
-    files = file_paths(spark, table_location(spark, database, name))
-    found = files.select(*[F.regexp_extract("path", PARTITION_PATTERN, i + 1).alias(k) for i, k in enumerate(DAY_KEYS)]).where("year <> ''")
-    new = found.distinct().join(partitions(spark, database, name), list(DAY_KEYS), "left_anti")
-    specs = ["PARTITION (" + ", ".join(f"{k} = '{_escape(row[k])}'" for k in DAY_KEYS) + ")" for row in new.collect()]
-    if specs:
-        spark.sql(f"ALTER TABLE {quote(database)}.{quote(name)} ADD IF NOT EXISTS {' '.join(specs)}")
-    spark.catalog.refreshTable(f"{quote(database)}.{quote(name)}")  # days known before may have new files
+    table, location = f"{quote(database)}.{quote(name)}", table_location(spark, database, name)
+    done = {row.key: row.value for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}.get(REGISTERED_RUN, "0")
+    known = partitions(spark, database, name).withColumn("known", F.lit(True)).drop("table_name")
+    changed = published_days(spark, location).where(F.col(RUN) > int(done)).join(known, list(DAY_KEYS), "left").collect()
+    if changed:
+        specs = {row: "PARTITION (" + ", ".join(f"{k} = '{_escape(row[k])}'" for k in DAY_KEYS) + ")" for row in changed}
+        folders = {row: f"LOCATION '{_escape(location)}/" + "/".join(f"{k}={row[k]}" for k in (*DAY_KEYS, RUN)) + "'" for row in changed}
+        new = [f"{specs[row]} {folders[row]}" for row in changed if not row.known]
+        if new:
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(new)}")
+        for row in changed:
+            if row.known:
+                spark.sql(f"ALTER TABLE {table} {specs[row]} SET {folders[row]}")
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{REGISTERED_RUN}' = '{max(row[RUN] for row in changed)}')")
+    spark.catalog.refreshTable(table)  # days known before may have new files
     return partitions(spark, database, name)
 
 
@@ -256,21 +373,19 @@ def query_day_range(spark: SparkSession, database: str, name: str, first: str, l
 def report_drift(spark: SparkSession, database: str, name: str, days=None) -> DataFrame:
     """Published files whose header differs from the declared columns, and registered partitions without files.
 
-    The table is only read. Headers are the first line of each file: gzip
-    files are never split, so one task reads each file from its start and
-    the line with the smallest row id within a file is its first. ``days``
-    (yyyy-mm-dd strings) limits the report to those day folders, which Spark
-    then lists and reads alone; by default every day is checked.
+    The table is only read, and of each file in force only the first line.
+    ``days`` (yyyy-mm-dd strings) limits the report to those day folders; by
+    default every day is checked.
     """
     declared = [c.name for c in spark.catalog.listColumns(f"{quote(database)}.{quote(name)}") if not c.isPartition]
     location = table_location(spark, database, name)
-    text = spark.read.schema("value string, year string, month string, day string").text(location)
+    files = file_paths(spark, location).select(F.col("path").alias("file_path"))
+    keys = [F.regexp_extract("file_path", PARTITION_PATTERN, i + 1).alias(k) for i, k in enumerate(DAY_KEYS)]
+    run = F.regexp_extract("file_path", f"/{RUN}=([0-9]+)/", 1).try_cast("long").alias(RUN)
+    files = files.select("file_path", *keys, run).join(published_days(spark, location), [*DAY_KEYS, RUN], "left_semi")
     if days is not None:
-        text = text.where(F.concat_ws("-", *DAY_KEYS).isin(list(days)))
-    lines = text.select(
-        F.col("_metadata.file_path").alias("file_path"), "value", F.monotonically_increasing_id().alias("_rid")
-    )
-    headers = lines.groupBy("file_path").agg(F.min_by("value", "_rid").alias("header"))
+        files = files.where(F.concat_ws("-", *DAY_KEYS).isin(list(days)))
+    headers = with_first_lines(files.select("file_path")).where(F.col("header").isNotNull())
     found = F.transform(F.split("header", ",", -1), lambda x: F.regexp_replace(x, r'^"|"$', ""))
     declared_arr = F.array(*[F.lit(c) for c in declared])
     width = F.greatest(F.size(found), F.lit(len(declared)))

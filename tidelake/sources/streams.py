@@ -199,17 +199,18 @@ def file_paths(spark: SparkSession, folder: str) -> DataFrame:
         raise
 
 
-def csv_table_scan(spark: SparkSession, path: str, schema: T.StructType, options=None, year_type=None) -> DataFrame:
+def csv_table_scan(spark: SparkSession, path: str | list[str], schema: T.StructType, options=None, year_type=None, last=()) -> DataFrame:
     """Read day-partitioned lake CSV under ``path`` by position with ``schema``.
 
     The day keys are moved to the end of the read schema (see
-    ``with_day_keys_last``). Reading a streaming sink's root honours its
-    commit log, so files of an uncommitted batch are never read. Values may
-    span lines.
+    ``with_day_keys_last``), followed by any further partition keys in
+    ``last``. Reading a streaming sink's root honours its commit log, so files
+    of an uncommitted batch are never read; committed files that have expired
+    since are skipped. Values may span lines.
     """
-    opts = dict(LAKE_CSV_READ_OPTIONS)
-    opts.update(options or {})
-    return spark.read.schema(with_day_keys_last(schema, year_type)).options(**opts).csv(path)
+    opts = {**LAKE_CSV_READ_OPTIONS, "ignoreMissingFiles": "true", **(options or {})}
+    layout = T.StructType([*with_day_keys_last(schema, year_type).fields, *last])
+    return spark.read.schema(layout).options(**opts).csv(path)
 
 
 def _replay_glob(path: str) -> str:
