@@ -11,6 +11,7 @@ seen yet and leave the rest as it is.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -468,6 +469,26 @@ def day_counts(spark: SparkSession, database: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def merge_published_days(spark: SparkSession, tables: str, folder: str | None = None, max_rows: int = 100_000) -> DataFrame:
+    """Rows and data files per published day of both tables, after merging each day into the fewest files of at most ``max_rows`` rows."""
+    paths, db = landed_lake(spark, tables, "merge_published_days", folder)
+    counts = []
+    for name, schema in lake_schemas(spark, tables).items():
+        lake.merge_days(spark, paths.published(name), schema, max_rows)
+        lake.discover_partitions(spark, db, name)
+        by_file = spark.table(f"`{db}`.`{name}`").groupBy("year", "month", "day", F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("n"))
+        of_day = by_file.groupBy("year", "month", "day").agg(F.sum("n").alias("n_rows"), F.count("*").alias("n_files"))
+        counts.append(of_day.select(F.lit(name).alias("table_name"), "*"))
+    return counts[0].unionByName(counts[1])
+
+
+def expired_raw_files(spark: SparkSession, folder: str, older_than: dt.timedelta) -> DataFrame:
+    """Files of both raw zones of the lake in ``folder`` that may be deleted (see ``lake.expired_files``), as ``file_path``."""
+    paths = LakePaths(folder)
+    zones = [lake.expired_files(spark, paths.raw(x), paths.published(x), paths.manifest(x), older_than).select("file_path") for x in (CHANGES, REQUESTS)]
+    return zones[0].unionByName(zones[1])
+
+
 def discover_partitions(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Registered day partitions of both tables after landing, publishing and discovery."""
     _, db = landed_lake(spark, tables, "discover_partitions", folder)
