@@ -87,3 +87,10 @@ def test_plain_items_with_names_that_differ_in_case(spark, scratch):
         {(1, "x", 1, None), (2, None, None, '{"id":2'), (3, None, None, None)},
         {(1, 1, "x", None), (2, None, None, '{"id":2'), (3, None, None, None)},
     )
+
+
+def test_change_times_keep_their_written_digits(spark):
+    times = ["1773100000001.50", "1.7731E12", "1773100000001", '"1773100000001.50"']
+    payloads = [(f'{{"dynamodb":{{"Keys":{{}},"ApproximateCreationDateTime" : {time},"x":1}}}}', time.strip('"')) for time in times]
+    records = spark.createDataFrame([("s", time, bytearray(text.encode())) for text, time in payloads], "shard_id string, sequence_number string, data binary")
+    assert all(r.db_item_creationDateTime == r.sequence_number for r in reports.change_event_metadata(records).collect())

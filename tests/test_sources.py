@@ -1,7 +1,9 @@
 """Source options and DataFrame-level payload steps (all connection values are made up for the test)."""
 
+from pyspark.sql import types as T
+
 from tidelake.operators.payloads import decode_payload, strip_control_chars
-from tidelake.sources.streams import Secret, _replay_glob, kafka_options, kinesis_options, redacted
+from tidelake.sources.streams import Secret, _replay_glob, json_source, kafka_options, kinesis_options, redacted
 
 
 def test_kafka_options_hide_secrets():
@@ -49,3 +51,13 @@ def test_command_line_runner(spark, small, scratch):
     from tidelake import jobs
 
     assert spark.read.parquet(f"{scratch}/out").count() == jobs.daily_entry_counts(spark, small).count()
+
+
+def test_json_files_keep_names_that_differ_in_case(spark, scratch):
+    lines = ['{"id":1,"ID":"x","in":{"a":1.5}}', '{"id":2}', '{"id":3,"ID":']
+    spark.createDataFrame([(line,) for line in lines], "value string").write.text(f"{scratch}/json")
+    found = json_source(spark, f"{scratch}/json")
+    assert sorted(found.columns) == ["ID", "_corrupt_record", "id", "in"]
+    rows = {tuple(str(value) for _, value in sorted(zip(found.columns, row))) for row in found.collect()}
+    assert rows == {("x", "None", "1", "Row(a=1.5)"), ("None", "None", "2", "None"), ("None", lines[2], "None", "None")}
+    assert [r[0] for r in json_source(spark, f"{scratch}/json", T.StructType().add("id", "integer")).sort("id").collect()] == [None, 1, 2]

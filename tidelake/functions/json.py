@@ -27,16 +27,30 @@ STRICT_CHARACTERS = (
 def is_json_object(text) -> Column:
     """True when ``text`` is exactly one complete JSON object (outer white space allowed) in valid UTF-8.
 
+    Spark's variant parser is strict but stops after the first value. Put in
+    an array with its own hash after it, text is one complete value only if
+    the hash is then the second element. The parser refuses an object that
+    repeats a name, which is allowed here, so text that does not pass is looked
+    at again by ``_is_object_with_repeats``.
+    """
+    text = _col(text)
+    own = F.xxhash64(text)
+    followed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), own.cast("string"), F.lit("]"))), "$[1]", "bigint")
+    complete = F.when(F.ltrim(text, F.lit(" \n\t\r")).startswith("{") & (followed == own), True).otherwise(_is_object_with_repeats(text))
+    return F.coalesce(F.is_valid_utf8(text) & complete, F.lit(False))
+
+
+def _is_object_with_repeats(text: Column) -> Column:
+    """The check of ``is_json_object`` without the variant parser, several times slower.
+
     Put in an array alone, and before one more element, the text gives lengths
-    one and two only if it is one complete JSON value, with nothing cut off
-    and nothing after it, not even a closing bracket. Spark's length function
+    one and two only if it is one complete JSON value. Spark's length function
     lets single quotes and raw control characters pass, so these are looked
-    for first. A name that repeats within an object is allowed.
+    for first.
     """
-    text = _col(text)
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    return F.coalesce(F.is_valid_utf8(text) & text.rlike(STRICT_CHARACTERS) & alone & followed, F.lit(False))
+    return text.rlike(STRICT_CHARACTERS) & alone & followed
 
 
 def parse_json_object(text, schema, options: dict | None = None) -> Column:

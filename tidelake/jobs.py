@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidelake.functions.json import is_json_object, parse_json_object
 from tidelake.layouts import launch_entries_schema, waf_entries_schema
-from tidelake.operators.inference import CORRUPT_RECORD, infer_json_schema, leaves_frame
+from tidelake.operators.inference import CORRUPT_RECORD, infer_json_schema, json_rows, leaves_frame
 from tidelake.plans import ingest, lake, reports
 from tidelake.plans.changes import change_transform
 from tidelake.sources.streams import change_payloads, csv_table_scan, table_stream
@@ -243,14 +242,7 @@ def plain_item_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Plain entry items as rows under their inferred schema; malformed lines keep their text in _corrupt_record."""
     docs = table(spark, tables, "entry_docs")
     schema = infer_json_schema(docs, "body")
-    fields = T.StructType([f for f in schema.fields if f.name != CORRUPT_RECORD])
-    parsed = docs.select(
-        "doc_id",
-        parse_json_object("body", fields).alias("item"),
-        F.when(~is_json_object("body"), F.col("body")).alias(CORRUPT_RECORD),
-    )
-    # All fields at once: one that differs from another only in case has no name of its own to ask for.
-    return parsed.select("doc_id", "item.*", CORRUPT_RECORD)
+    return json_rows(docs, "body", schema if CORRUPT_RECORD in schema.names else schema.add(CORRUPT_RECORD, "string"), keep=["doc_id"])
 
 
 # ------------------------------------------------------------------ landing the raw zones

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidelake.functions.json import parse_json_object
 from tidelake.functions.text import decode_payload
 from tidelake.operators.nested import col, computed_once
+from tidelake.operators.nested import col as quoted
 from tidelake.layouts import (
     EMBEDDED_LEAVES,
     IMAGE_ATTRIBUTES,
@@ -25,6 +26,8 @@ from tidelake.layouts import (
 )
 
 ENVELOPE = "_envelope"
+TEXT = "_text"
+CHANGE_TIME = "dynamodb.ApproximateCreationDateTime"
 
 
 def _keep(df: DataFrame, keep, drop=()) -> list[str]:
@@ -52,10 +55,19 @@ def parse_change_envelope(
     image the caller never reads is never built. The envelope is parsed
     once per record even when later filters read parsed fields (see
     ``computed_once``). ``keep`` lists the columns
-    carried along (default: all but ``col``).
+    carried along (default: all but ``col``). A change time given as a JSON
+    number keeps its written digits.
     """
-    schema = change_envelope_schema(images, attributes)
-    return computed_once(df, parse_json_object(decode_payload(col), schema), alias, _keep(df, keep, drop=(col,)))
+    schema, kept = change_envelope_schema(images, attributes), _keep(df, keep, drop=(col,))
+    texts = computed_once(df, decode_payload(col), TEXT, kept)
+    parsed = computed_once(texts, parse_json_object(TEXT, schema), alias, [*kept, TEXT])
+    return parsed.select(*[quoted(c) for c in kept], F.col(alias).withField(CHANGE_TIME, _as_written(F.col(TEXT), _field(F.col(alias), CHANGE_TIME))).alias(alias))
+
+
+def _as_written(text: Column, value: Column) -> Column:
+    """The change time as it stands in the payload. Spark's JSON reader writes numbers with a fraction or exponent anew."""
+    number = r'"ApproximateCreationDateTime"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+    return F.when(value.rlike("[.eE]"), F.coalesce(F.nullif(F.regexp_extract(text, number, 1), F.lit("")), value)).otherwise(value)
 
 
 def change_metadata_columns(envelope: str = ENVELOPE) -> list[Column]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidelake.functions.json import is_json_object
+from tidelake.functions.json import is_json_object, parse_json_object
 
 CORRUPT_RECORD = "_corrupt_record"
 REPEATED_NAMES_CONF = "spark.sql.variant.allowDuplicateKeys"
@@ -48,6 +48,18 @@ def infer_json_schema(df: DataFrame, col: str) -> T.StructType:
     return schema
 
 
+def json_rows(df: DataFrame, col: str, schema: T.StructType, keep=()) -> DataFrame:
+    """The JSON objects in text column ``col`` as rows under ``schema``, after the ``keep`` columns.
+
+    A ``_corrupt_record`` field of the schema holds text that is not one complete object.
+    """
+    fields = T.StructType([f for f in schema.fields if f.name != CORRUPT_RECORD])
+    corrupt = [F.when(~is_json_object(col), F.col(col)).alias(CORRUPT_RECORD)] if CORRUPT_RECORD in schema.names else []
+    parsed = df.select(*keep, parse_json_object(col, fields).alias("_object"), *corrupt)
+    # All fields at once: one that differs from another only in case has no name of its own to ask for.
+    return parsed.select(*keep, "_object.*", *([CORRUPT_RECORD] if corrupt else []))
+
+
 def _column_type(variant_schema: str) -> T.StructType:
     """The type for ``from_json`` that a variant schema such as ``OBJECT<a: VOID>`` describes."""
     ddl = NAMES_AND_TYPES.sub(lambda m: COLUMN_TYPES[m[1]] if m[1] else m[0], variant_schema)

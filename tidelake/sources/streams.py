@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidelake.operators.inference import infer_json_schema, json_rows
 from tidelake.layouts import LAKE_CSV_READ_OPTIONS, with_day_keys_last
 
 
@@ -179,11 +180,13 @@ def text_source(
 
 
 def json_source(spark: SparkSession, paths, schema=None) -> DataFrame:
-    """JSON files read with ``schema``, or with a nested schema inferred from all of them."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(paths)
+    """Files of one JSON object per line, read with ``schema`` or a nested one inferred from all of them.
+
+    Names that differ only in case are fields of their own. With an inferred
+    schema, lines that are not complete objects keep their text in ``_corrupt_record``.
+    """
+    lines = spark.read.text(paths)
+    return json_rows(lines, "value", infer_json_schema(lines, "value") if schema is None else schema)
 
 
 def file_paths(spark: SparkSession, folder: str) -> DataFrame:
