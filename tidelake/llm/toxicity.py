@@ -76,7 +76,7 @@ def log_count_ratios(labelled: DataFrame, label: str, text: str, features: int)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         every, counts = np.ones(1 << BUCKET_BITS, bool), np.zeros((2, 1 << BUCKET_BITS), np.int64)
-        for block in blocks(batches, text):
+        for block in blocks(batches, text, STEP_BYTES):
             of, bucket = present(block.column(text), every)
             positive = block.column(label).to_numpy(zero_copy_only=False).astype(bool)[of]
             for side in (0, 1):
@@ -110,7 +110,8 @@ def fit(
     usable = labels.select(F.col(doc_id).alias("_id"), F.col(label).cast("int").alias("_label")).filter("_id is not null AND _label in (0, 1)")
     chosen = usable.orderBy(F.xxhash64("_id"), "_id", "_label").limit(max_labelled)
     taught = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_id")
-    taught = stored(taught.select("_label", "_text"), new_run_folder(spark, "toxicity"))
+    folder = new_run_folder(spark, "toxicity")
+    taught = stored(taught.select("_label", "_text"), f"{folder}/taught")
     sizes = dict(taught.groupBy("_label").count().collect())
     if len(sizes) < 2:
         return Model(np.empty(0, np.int64), np.empty(0), float(np.log((sizes.get(1, 0) + 1) / (sizes.get(0, 0) + 1))))
@@ -121,14 +122,16 @@ def fit(
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.zeros(1 << BUCKET_BITS, bool)
         wanted[buckets] = True
-        for block in blocks(batches, "_text"):
+        for block in blocks(batches, "_text", STEP_BYTES):
             of, bucket = present(block.column("_text"), wanted)
             ends = pa.array(np.searchsorted(of, np.arange(block.num_rows + 1)), pa.int32())
             places = pa.ListArray.from_arrays(ends, pa.array(np.searchsorted(buckets, bucket), pa.int32()))
             yield pa.RecordBatch.from_arrays([block.column("_label").cast(pa.float64()), places], names=["label", "places"])
 
     vector = F.udf(lambda places: SparseVector(len(values), places, values[places]), VectorUDT())
-    rows = taught.mapInArrow(select, "label double, places array<int>").select("label", vector("places").alias("features"))
+    # Stored in between, as two Python steps in one task would hold two workers' memory.
+    selected = stored(taught.mapInArrow(select, "label double, places array<int>"), f"{folder}/selected")
+    rows = selected.select("label", vector("places").alias("features"))
     # Standardising the features would undo their scaling.
     found = LogisticRegression(regParam=1e-4, maxIter=50, standardization=False).fit(rows)
     return Model(buckets, found.coefficients.toArray() * values, float(found.intercept))
@@ -145,7 +148,7 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = model.table()
         wanted = weights != 0
-        for block in blocks(batches, text):
+        for block in blocks(batches, text, STEP_BYTES):
             of, bucket = present(block.column(text), wanted)
             total = np.bincount(of, weights[bucket], block.num_rows) + model.intercept
             yield block.append_column("score", pa.array(1 / (1 + np.exp(-np.clip(total, -500, 500)))))
