@@ -1,10 +1,11 @@
 """Token ids of whole texts, encoding every distinct piece of text only once.
 
 A text is cut at places where no token can reach across: before white space,
-and between an ASCII letter and punctuation. Each distinct piece is encoded by
-the tokenizer library the first time a worker meets it; the ids of a text are
-then gathered from those of its pieces with numpy. The result equals that of
-encoding the whole text at once.
+and between an ASCII letter and punctuation. Sentencepiece models put a space
+before every text they encode, so for them a text is cut at single spaces only,
+which are left out. Each distinct piece is encoded by the tokenizer library the
+first time a worker meets it; the ids of a text are then gathered from those of
+its pieces with numpy. The result equals that of encoding the whole text at once.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ import pyarrow as pa
 
 from tidelake.llm.text import binary_array, buffer_of
 
-#: Distinct pieces that a worker remembers before it starts anew.
-REMEMBERED_PIECES = 1_000_000
+#: Bytes of pieces and their ids that a worker remembers before it starts anew, and what each piece takes besides.
+REMEMBERED_BYTES, PIECE_BYTES = 96 << 20, 150
+#: Longer pieces are rarely met again and never remembered.
+LONGEST_REMEMBERED = 64
 
 SPACE, LETTER, PUNCTUATION = 1, 2, 4
 KIND = np.zeros(256, np.uint8)
@@ -57,10 +60,24 @@ def piece_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def lone_spaces(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """Which bytes are a space between two other characters of a text.
+
+    A space beside U+2581, for which sentencepiece takes any space, does not count.
+    """
+    lone = np.zeros(len(data), bool)
+    lone[1:-1] = (data[1:-1] == 32) & (data[:-2] != 32) & (data[2:] != 32) & (data[:-2] != 0x81) & (data[2:] != 0xE2)
+    inner = text_starts[(text_starts > 0) & (text_starts < len(data))]
+    lone[inner] = False
+    lone[inner - 1] = False
+    return lone
+
+
 class PieceEncoder:
     """Ids of texts by a vocabulary file of the tokenizers library (JSON) or of sentencepiece (model)."""
 
     def __init__(self, vocabulary: bytes):
+        self.model = None
         if vocabulary[:1] == b"{":
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             from tokenizers import Tokenizer
@@ -76,48 +93,71 @@ class PieceEncoder:
 
     def _forget(self) -> None:
         self._rows: dict[bytes, int] = {}
+        self._held = 0
         self._ids = np.empty(1 << 16, np.uint32)
         self._ends = np.zeros(1 << 14, np.int64)
 
-    def _rows_of(self, pieces: list[bytes]) -> np.ndarray:
-        """Where the ids of each of these distinct pieces are kept; encodes those not met before."""
-        if len(self._rows) + len(pieces) > REMEMBERED_PIECES:
+    def _remember(self, pieces: list[bytes]) -> None:
+        """Encode these pieces and keep their ids."""
+        encoded = self._encode([piece.decode("utf-8", "replace") for piece in pieces])
+        first = len(self._rows)
+        self._rows.update(zip(pieces, range(first, first + len(pieces))))
+        used = int(self._ends[first])
+        ends = used + np.cumsum(np.fromiter(map(len, encoded), np.int64, len(pieces)))
+        while len(self._ids) < ends[-1]:
+            self._ids = np.concatenate([self._ids, np.empty_like(self._ids)])
+        while len(self._ends) < first + len(pieces) + 1:
+            self._ends = np.concatenate([self._ends, np.zeros_like(self._ends)])
+        self._ids[used : ends[-1]] = np.fromiter(chain.from_iterable(encoded), np.uint32, int(ends[-1]) - used)
+        self._ends[first + 1 : first + len(pieces) + 1] = ends
+        self._held += sum(map(len, pieces)) + 4 * int(ends[-1] - used) + PIECE_BYTES * len(pieces)
+
+    def _ids_of(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array that holds the ids of each of these distinct pieces, and where they start and end in it."""
+        if self._held > REMEMBERED_BYTES:
             self._forget()
         known = self._rows
-        new = [piece for piece in pieces if piece not in known]
+        new = [piece for piece in pieces if piece not in known and len(piece) <= LONGEST_REMEMBERED]
         if new:
-            encoded = self._encode([piece.decode("utf-8", "replace") for piece in new])
-            first = len(known)
-            known.update(zip(new, range(first, first + len(new))))
-            used = int(self._ends[first])
-            ends = used + np.cumsum(np.fromiter(map(len, encoded), np.int64, len(new)))
-            while len(self._ids) < ends[-1]:
-                self._ids = np.concatenate([self._ids, np.empty_like(self._ids)])
-            while len(self._ends) < first + len(new) + 1:
-                self._ends = np.concatenate([self._ends, np.zeros_like(self._ends)])
-            self._ids[used : ends[-1]] = np.fromiter(chain.from_iterable(encoded), np.uint32, int(ends[-1]) - used)
-            self._ends[first + 1 : first + len(new) + 1] = ends
-        return np.fromiter(map(known.__getitem__, pieces), np.int64, len(pieces))
+            self._remember(new)
+        rows = np.fromiter((known.get(piece, -1) for piece in pieces), np.int64, len(pieces))
+        first, last = self._ends[rows], self._ends[rows + 1]
+        long = np.flatnonzero(rows < 0)
+        if not len(long):
+            return self._ids, first, last
+        encoded = self._encode([pieces[i].decode("utf-8", "replace") for i in long.tolist()])
+        used = int(self._ends[len(known)])
+        last[long] = used + np.cumsum(np.fromiter(map(len, encoded), np.int64, len(long)))
+        first[long] = np.append(used, last[long][:-1])
+        return np.concatenate([self._ids[:used], np.fromiter(chain.from_iterable(encoded), np.uint32)]), first, last
 
     def count(self, pieces: list[bytes]) -> np.ndarray:
         """How many ids each of these pieces has."""
         return np.fromiter(map(len, self._encode([piece.decode("utf-8", "replace") for piece in pieces])), np.int64, len(pieces))
 
-    def _pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Per piece of all texts the row of its ids; per text its first piece, plus the end."""
+    def cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The pieces of all texts end to end; per text its first piece, plus the end. Null counts as empty."""
         data, offsets = buffer_of(texts)
-        starts = piece_starts(data, offsets[:-1][np.diff(offsets) > 0])
-        distinct = binary_array(data, np.append(starts, len(data))).dictionary_encode()
-        rows = self._rows_of(distinct.dictionary.to_pylist())
-        return rows[distinct.indices.to_numpy()], np.searchsorted(starts, offsets)
+        begins = offsets[:-1][np.diff(offsets) > 0]
+        if self.model is None:
+            starts = piece_starts(data, begins)
+        else:
+            lone = lone_spaces(data, begins)
+            left_out = np.append(0, np.cumsum(lone))
+            at = np.flatnonzero(lone)
+            starts = np.union1d(at - left_out[at], begins - left_out[begins])
+            data, offsets = data[~lone], offsets - left_out[offsets]
+        return binary_array(data, np.append(starts, len(data))).dictionary_encode(), np.searchsorted(starts, offsets)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and the offset of each text plus the end. Null counts as empty."""
-        rows, bounds = self._pieces(texts)
-        first = self._ends[rows]
-        ends = np.concatenate([[0], np.cumsum(self._ends[rows + 1] - first)])
+        pieces, bounds = self.cut(texts)
+        ids, first, last = self._ids_of(pieces.dictionary.to_pylist())
+        rows = pieces.indices.to_numpy()
+        first, last = first[rows], last[rows]
+        ends = np.append(0, np.cumsum(last - first))
         places = np.repeat(first - ends[:-1], np.diff(ends)) + np.arange(ends[-1])
-        return self._ids[places], ends[bounds]
+        return ids[places], ends[bounds]
 
 
 _encoders: dict[bytes, PieceEncoder] = {}
