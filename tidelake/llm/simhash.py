@@ -52,6 +52,10 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, doc_id: str = "doc_id"
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(compute, "doc_id long, fingerprint long")
 
 
+#: Fingerprints that one task compares with all others; each makes dozens of keys.
+PROBING = 20_000
+
+
 def links(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Pairs a < b of distinct fingerprints that differ in 1 to ``max_distance`` bits."""
     segments = max(2, max_distance // 2 + 1)
@@ -81,7 +85,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     folder = new_run_folder(docs.sparkSession, "simhash")
     rows = stored(fingerprints(docs, shingle_words, doc_id, text), f"{folder}/fingerprints")
     distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    roots = components(links(distinct.select("fingerprint"), max_distance))
+    distinct = stored(distinct, f"{folder}/distinct")
+    spread = distinct.select("fingerprint").repartition(max(1, distinct.count() // PROBING), "fingerprint")
+    roots = components(stored(links(spread, max_distance), f"{folder}/links"))
     rooted = distinct.join(roots, distinct.fingerprint == roots.node, "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     return rows.join(rooted.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -90,9 +96,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose id is the smallest of their near-duplicates, unchanged.
 
-    Of rows with the same id any one stays; rows without an id all stay.
+    Rows that repeat an id and its text count once. Different texts under one
+    id stay if any of them does, and rows without an id all stay.
     """
     groups = near_duplicates(docs, shingle_words, max_distance, doc_id, text)
     first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_first"))
-    named = docs.join(first, docs[doc_id] == F.col("_first"), "left_semi").dropDuplicates([doc_id])
+    named = docs.join(first, docs[doc_id] == F.col("_first"), "left_semi")
+    named = named.withColumn("_text", F.xxhash64(text)).dropDuplicates([doc_id, "_text"]).drop("_text")
     return named.unionByName(docs.filter(docs[doc_id].isNull()))

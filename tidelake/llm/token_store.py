@@ -68,6 +68,10 @@ def write_tokens(docs: DataFrame, folder: str, vocabulary: bytes, end_id: int, d
     return files.withColumn("start", F.coalesce(F.sum("ids").over(earlier), F.lit(0)))
 
 
+#: Groups of ``READ_DOCUMENTS`` that one task reads, one after another.
+PARTS_PER_TASK = 4
+
+
 def read_tokens(files: DataFrame) -> DataFrame:
     """Every document of the files: ``doc_id``, ``start`` (ids of all documents before it) and ``ids``.
 
@@ -82,7 +86,8 @@ def read_tokens(files: DataFrame) -> DataFrame:
                 with open_file(part["path"]) as file:
                     yield from _documents(file, part["start"], part["first"])
 
-    spread = parts.repartition(F.col("path"), F.col("first"))
+    # These are tiny rows, which Spark would put into one task unless told how many to use.
+    spread = parts.repartition(max(1, parts.count() // PARTS_PER_TASK), "path", "first")
     return spread.mapInArrow(read, "doc_id long, start long, ids binary")
 
 

@@ -84,6 +84,10 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     return stored(pages.mapInArrow(write, "path string, bytes long, records long"), f"{folder}/archives")
 
 
+#: Ranges that one task reads, one after another.
+RANGES_PER_TASK = 4
+
+
 def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """All records of the archives (columns path, bytes): ids, type, address and payload.
 
@@ -110,7 +114,9 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
                     if rows:
                         yield _batch(rows, names)
 
-    return ranges.repartition("path", "first").mapInArrow(read, COLUMNS)
+    # Ranges are tiny rows, which Spark would put into one task unless told how many to use.
+    tasks = max(1, ranges.count() // RANGES_PER_TASK)
+    return ranges.repartition(tasks, "path", "first").mapInArrow(read, COLUMNS)
 
 
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
