@@ -506,6 +506,11 @@ def query_requests_by_day_range(
 # ------------------------------------------------------------------ launch operations
 
 
+def launch_account_rings(spark: SparkSession, tables: str) -> DataFrame:
+    """Per launch: members whose accounts share client addresses, directly or through others, with their ring."""
+    return reports.launch_account_rings(_logs(spark, tables))
+
+
 def launch_entry_funnel(spark: SparkSession, tables: str) -> DataFrame:
     """Per launch: current entries, winners, paid and failed payments."""
     return reports.launch_entry_funnel(_records(spark, tables), table(spark, tables, "launches"))

@@ -19,7 +19,7 @@ from tidelake.plans.reports import ENTRY_EVENT_KEYS, LAUNCH_LOAD_KEYS, current_e
 from tidelake.plans.requests import request_transform
 from tidelake.sources.streams import csv_table_scan
 from tidelake.streaming.sinks import DEFAULT_INTERVAL, partitioned_csv_sink
-from tidelake.streaming.state import latest_rows, run_update_log
+from tidelake.streaming.state import compact_update_log, latest_rows, run_update_log, stored_rows
 
 AVAILABLE_NOW = {"availableNow": True}
 EVERY_30_SECONDS = {"processingTime": DEFAULT_INTERVAL}
@@ -61,9 +61,11 @@ def daily_entry_counts_stream(records: DataFrame, log: str, checkpoint: str, tri
     return _run(run_update_log(counts, log, checkpoint, trigger), trigger)
 
 
+COUNT_SCHEMA = "year int, month string, day string, launchId string, status string, n bigint, batch_id bigint"
+
+
 def daily_entry_counts_table(spark: SparkSession, log: str) -> DataFrame:
-    schema = "year int, month string, day string, launchId string, status string, n bigint, batch_id bigint"
-    return latest_rows(spark, log, COUNT_KEYS, schema=schema).select(*COUNT_KEYS, "n")
+    return latest_rows(spark, log, COUNT_KEYS, schema=COUNT_SCHEMA).select(*COUNT_KEYS, "n")
 
 
 def launch_load_stream(messages: DataFrame, log: str, checkpoint: str, trigger=AVAILABLE_NOW):
@@ -93,6 +95,31 @@ def entry_state_table(spark: SparkSession, log: str) -> DataFrame:
     return current_entries(latest_rows(spark, log, ENTRY_EVENT_KEYS))
 
 
+# ------------------------------------------------------------- compaction
+
+
+#: The tables that streams keep up to date: keys and layout of their log, how to read them, and the column that counts records.
+STREAM_TABLES = {
+    "entry_state": (ENTRY_EVENT_KEYS, None, entry_state_table, "n_events"),
+    "daily_entry_counts": (COUNT_KEYS, COUNT_SCHEMA, daily_entry_counts_table, "n"),
+    "launch_load": (LAUNCH_LOAD_KEYS, None, launch_load_table, "n_requests"),
+}
+
+
+def compact_stream_table(spark: SparkSession, table: str, log: str, checkpoint: str) -> DataFrame:
+    """Compact the log of one of ``STREAM_TABLES`` and describe the table in one row.
+
+    n_rows and n_counted are what a reader gets; n_superseded counts the rows
+    that it still goes through although a later version has replaced them.
+    Call it on a schedule; the stream may keep running.
+    """
+    keys, schema, read, counted = STREAM_TABLES[table]
+    compact_update_log(spark, log, keys, schema, checkpoint)
+    rows = read(spark, log).agg(F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum(counted), F.lit(0)).alias("n_counted"))
+    versions = stored_rows(spark, log, schema).groupBy(*keys).count().agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("n_superseded"))
+    return rows.crossJoin(versions)
+
+
 # ------------------------------------------------------------- deduplicated history
 
 

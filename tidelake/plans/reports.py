@@ -19,8 +19,9 @@ from tidelake.functions.dates import date_text_day_keys, epoch_ms_date, epoch_ms
 from tidelake.functions.json import is_json_object, parse_json_object
 from tidelake.functions.numbers import digits_order_key, epoch_ms_long
 from tidelake.functions.text import decode_payload, strip_control_chars
-from tidelake.layouts import DECLARED_TAGS, LOG_FIELDS, PLAIN_ATTRIBUTES, image_schema
+from tidelake.layouts import DECLARED_TAGS, DEFAULT_USER_HEADER, LOG_FIELDS, PLAIN_ATTRIBUTES, image_schema
 from tidelake.operators.changes import ENVELOPE, change_metadata_columns, embedded_document_columns, embedded_leaf_columns, unwrap_columns
+from tidelake.operators.components import components
 from tidelake.operators.nested import computed_once, flatten, promote_structs
 from tidelake.operators.partitions import exclude_undated
 from tidelake.plans.changes import change_transform, parsed_changes
@@ -614,6 +615,31 @@ def launch_load(logs: DataFrame) -> DataFrame:
     )
 
 
+def launch_account_rings(logs: DataFrame, user_header: str = DEFAULT_USER_HEADER) -> DataFrame:
+    """Member accounts that enter a launch through shared client addresses, directly or by way of other accounts.
+
+    One row per launch and member of a ring of two or more; ``ring_id`` is its
+    smallest member. Each address links all its members to their smallest one,
+    so an address shared by many adds no more links than it has members.
+    """
+    req = parsed_entry_requests(logs, user_header=user_header).select(
+        F.col("_body.launchId").alias("launchId"), F.col("_header").getField(user_header).alias("upmId"), F.col("real_client_ip").alias("address")
+    )
+    complete = (F.col("launchId") != "") & (F.col("upmId") != "") & (F.col("address") != "")
+    used = req.where(complete).groupBy("launchId", "upmId", "address").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    first = used.groupBy("launchId", "address").agg(F.min("upmId").alias("first"))
+    links = used.join(first, ["launchId", "address"]).select(
+        F.struct("launchId", "upmId").alias("a"), F.struct("launchId", F.col("first").alias("upmId")).alias("b")
+    )
+    rings = components(links).select("node.launchId", "node.upmId", F.col("root.upmId").alias("ring_id"))
+    placed = used.join(rings, ["launchId", "upmId"])
+    members = placed.groupBy("launchId", "ring_id", "upmId").agg(F.sum("n").alias("n_requests"))
+    sizes = members.groupBy("launchId", "ring_id").agg(F.count(F.lit(1)).alias("n_members"))
+    addresses = placed.select("launchId", "ring_id", "address").distinct().groupBy("launchId", "ring_id").agg(F.count(F.lit(1)).alias("n_addresses"))
+    found = members.join(sizes, ["launchId", "ring_id"]).join(addresses, ["launchId", "ring_id"])
+    return found.select("launchId", "upmId", "ring_id", "n_members", "n_addresses", "n_requests")
+
+
 def launch_entry_funnel(records: DataFrame, launches: DataFrame) -> DataFrame:
     """Per launch: entries that currently exist, how many of them won, paid, or failed payment.
 
