@@ -100,17 +100,17 @@ def leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: s
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     found = seeds(rows.select("doc_id", "text_hash", word_hashes(F.col("text")).alias("words")), "words")
     hits = found.join(small(targets), "seed").select("doc_id", "text_hash", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-    hits = stored(hits.distinct(), f"{folder}/hits")
+    # One row per document and item: repetitive texts meet at as many shifts as they have words.
+    hits = hits.distinct().groupBy("doc_id", "text_hash", "item_id").agg(F.collect_list("shift").alias("shifts"))
+    hits = stored(hits, f"{folder}/hits")
     texts = rows.join(small(hits.select("text_hash").distinct()), "text_hash", "left_semi").dropDuplicates(["doc_id", "text_hash"])
     hashed = texts.select("text_hash", F.col("doc_id").alias("id"), word_hashes(F.col("text")).alias("words"))
     pairs = hits.join(hashed, (hits.text_hash == hashed.text_hash) & hits.doc_id.eqNullSafe(hashed.id)).drop(hashed.text_hash).join(items, "item_id")
-    best = pairs.select("doc_id", "text_hash", "item_id", F.size("item").alias("size"), overlap(F.col("words"), F.col("item"), F.col("shift")).alias("o"))
-    return (
-        best.filter(F.col("o.best_equal") >= F.least(F.lit(MIN_EQUAL), F.col("size")))
-        .groupBy("doc_id", "text_hash", "item_id")
-        .agg(F.max(F.struct("o.best_equal", -F.col("o.best_start"), "o.best_stop")).alias("o"))
-        .select("doc_id", "text_hash", "item_id", (-F.col("o.col2")).alias("first_word"), F.col("o.best_stop").alias("after_word"), F.col("o.best_equal").alias("equal_words"))
-    )
+    at_shift = F.transform("shifts", lambda shift: overlap(F.col("words"), F.col("item"), shift))
+    enough = F.filter(at_shift, lambda o: o.best_equal >= F.least(F.lit(MIN_EQUAL), F.size("item")))
+    most = F.array_max(F.transform(enough, lambda o: F.struct(o.best_equal, (-o.best_start).alias("back"), o.best_stop)))
+    best = pairs.select("doc_id", "text_hash", "item_id", most.alias("o")).filter("o is not null")
+    return best.select("doc_id", "text_hash", "item_id", (-F.col("o.back")).alias("first_word"), F.col("o.best_stop").alias("after_word"), F.col("o.best_equal").alias("equal_words"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
