@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidelake.layouts import launch_entries_schema, waf_entries_schema
+from tidelake.layouts import launch_entries_schema, waf_entries_schema, with_added_attributes
 from tidelake.operators.inference import CORRUPT_RECORD, infer_json_schema, json_rows, leaves_frame
 from tidelake.plans import ingest, lake, reports
 from tidelake.plans.changes import change_transform
@@ -269,7 +269,8 @@ def replayed_request_logs(spark: SparkSession, tables: str, max_files_per_trigge
 
 def ingest_changes(spark: SparkSession, tables: str, paths: LakePaths) -> str:
     raw = paths.raw(CHANGES)
-    ingest.change_stream_job(replayed_change_records(spark, tables).select("data"), raw, paths.checkpoint(CHANGES))
+    added = lake.added_columns(spark, paths.added_columns(CHANGES))
+    ingest.change_stream_job(replayed_change_records(spark, tables).select("data"), raw, paths.checkpoint(CHANGES), added=added)
     return raw
 
 
@@ -373,19 +374,23 @@ def dedupe_change_stream(spark: SparkSession, tables: str) -> DataFrame:
 # ------------------------------------------------------------------ publishing and tables
 
 
-def lake_schemas(spark: SparkSession, tables: str) -> dict:
+def lake_schemas(spark: SparkSession, tables: str, paths: LakePaths) -> dict:
+    """The declared layout of both tables, with the columns that the lake in ``paths`` has gained since."""
     layout = table(spark, tables, "table_columns")
-    return {name: lake.table_schema_from_layout(layout, name) for name in (CHANGES, REQUESTS)}
+    schemas = {name: lake.table_schema_from_layout(layout, name) for name in (CHANGES, REQUESTS)}
+    return {name: with_added_attributes(schema, lake.added_columns(spark, paths.added_columns(name))) for name, schema in schemas.items()}
+
+
+def history_schema(spark: SparkSession, paths: LakePaths) -> T.StructType:
+    return with_added_attributes(launch_entries_schema(), lake.added_columns(spark, paths.added_columns(CHANGES)))
 
 
 def publish_launch_entries(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """The launch_entries published zone after landing and publishing the change history."""
     paths = _lake(spark, "publish_launch_entries", folder)
-    raw = ingest_changes(spark, tables, paths)
-    lake.publish_incremental(
-        spark, raw, paths.published(CHANGES), paths.manifest(CHANGES), launch_entries_schema(), purged=paths.purged(CHANGES)
-    )
-    return lake.read_published(spark, paths.published(CHANGES), launch_entries_schema())
+    raw, schema = ingest_changes(spark, tables, paths), history_schema(spark, paths)
+    lake.publish_incremental(spark, raw, paths.published(CHANGES), paths.manifest(CHANGES), schema, purged=paths.purged(CHANGES))
+    return lake.read_published(spark, paths.published(CHANGES), schema)
 
 
 def purge_removed_entries(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
@@ -393,9 +398,9 @@ def purge_removed_entries(spark: SparkSession, tables: str, folder: str | None =
     paths = _lake(spark, "purge_removed_entries", folder)
     publish_launch_entries(spark, tables, paths.root)
     deleted = reports.deleted_entries(_records(spark, tables))
-    work = f"{new_run_folder(spark, 'purge')}/kept"
-    lake.purge_entries(spark, paths.published(CHANGES), paths.purged(CHANGES), launch_entries_schema(), deleted, work)
-    return lake.read_published(spark, paths.published(CHANGES), launch_entries_schema())
+    work, schema = f"{new_run_folder(spark, 'purge')}/kept", history_schema(spark, paths)
+    lake.purge_entries(spark, paths.published(CHANGES), paths.purged(CHANGES), schema, deleted, work)
+    return lake.read_published(spark, paths.published(CHANGES), schema)
 
 
 def publish_waf_entries(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
@@ -415,14 +420,14 @@ def register_lake_tables(spark: SparkSession, tables: str) -> DataFrame:
     """Registered columns of both lake tables, declared from the shared layout table."""
     paths = _lake(spark, "register_lake_tables")
     db = _database(paths)
-    for name, schema in lake_schemas(spark, tables).items():
+    for name, schema in lake_schemas(spark, tables, paths).items():
         lake.register_table(spark, db, name, schema, paths.published(name))
     return lake.registered_columns(spark, db, (CHANGES, REQUESTS))
 
 
 def refresh(spark: SparkSession, tables: str, paths: LakePaths, database: str, names=(CHANGES, REQUESTS)) -> None:
     """Publish the raw zones ``names``, register their tables if missing and discover new days."""
-    schemas = lake_schemas(spark, tables)
+    schemas = lake_schemas(spark, tables, paths)
     for name in names:
         purged = paths.purged(name) if name == CHANGES else None
         lake.publish_incremental(
@@ -461,11 +466,22 @@ def day_counts(spark: SparkSession, database: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def add_lake_column(spark: SparkSession, tables: str, folder: str, attribute: str, tag: str = "S") -> DataFrame:
+    """The launch_entries table of the lake in ``folder`` after it gains an entry attribute as its last data column.
+
+    New records land with the column and are published; earlier ones have null
+    there. Later jobs on the lake keep the column. A second call changes nothing.
+    """
+    lake.add_column(spark, LakePaths(folder).added_columns(CHANGES), attribute, tag)
+    _, db = landed_lake(spark, tables, "add_lake_column", folder, [CHANGES])
+    return spark.table(f"`{db}`.`{CHANGES}`")
+
+
 def merge_published_days(spark: SparkSession, tables: str, folder: str | None = None, max_rows: int = 100_000) -> DataFrame:
     """Rows and data files per published day of both tables, after merging each day into the fewest files of at most ``max_rows`` rows."""
     paths, db = landed_lake(spark, tables, "merge_published_days", folder)
     counts = []
-    for name, schema in lake_schemas(spark, tables).items():
+    for name, schema in lake_schemas(spark, tables, paths).items():
         lake.merge_days(spark, paths.published(name), schema, max_rows)
         lake.discover_partitions(spark, db, name)
         by_file = spark.table(f"`{db}`.`{name}`").groupBy("year", "month", "day", F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("n"))

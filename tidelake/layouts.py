@@ -228,6 +228,13 @@ def launch_entries_schema(day_key_type: T.DataType = T.StringType()) -> T.Struct
     return T.StructType(fields + day_key_fields(day_key_type))
 
 
+def with_added_attributes(schema: T.StructType, added) -> T.StructType:
+    """The history layout ``schema`` with a column for each (attribute, tag) in ``added`` after its data columns."""
+    data = [f for f in schema.fields if f.name not in DAY_KEYS]
+    keys = [f for f in schema.fields if f.name in DAY_KEYS]
+    return T.StructType([*data, *[T.StructField(name, TAG_TYPES[tag]) for name, tag in added], *keys])
+
+
 def day_key_fields(year_type: T.DataType = T.StringType()) -> list[T.StructField]:
     return [
         T.StructField("year", year_type),

@@ -31,9 +31,14 @@ def _run(query, trigger):
     return query
 
 
-def change_stream_job(records: DataFrame, raw: str, checkpoint: str | None = None, trigger=AVAILABLE_NOW, payload="data", **sink):
-    """Land change payloads as launch_entries history files in the raw zone ``raw``."""
-    rows = change_transform(records, payload=payload)
+def change_stream_job(records: DataFrame, raw: str, checkpoint: str | None = None, trigger=AVAILABLE_NOW, payload="data", added=(), **sink):
+    """Land change payloads as launch_entries history files in the raw zone ``raw``.
+
+    ``added`` lists the attributes that the lake has gained as columns (see
+    ``lake.add_column``). A job resumed with more of them than before
+    continues from its checkpoint: earlier files simply end sooner.
+    """
+    rows = change_transform(records, payload=payload, added=added)
     return _run(partitioned_csv_sink(rows, raw, checkpoint, trigger=trigger if records.isStreaming else None, **sink), trigger)
 
 

@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidelake.functions.numbers import epoch_ms_long
-from tidelake.layouts import DAY_KEYS, LAKE_CSV_READ_OPTIONS, LAKE_CSV_WRITE_OPTIONS, with_day_keys_last
+from tidelake.layouts import (
+    DAY_KEYS,
+    DECLARED_TAGS,
+    LAKE_CSV_READ_OPTIONS,
+    LAKE_CSV_WRITE_OPTIONS,
+    LAUNCH_ENTRIES_DATA_COLUMNS,
+    TAG_TYPES,
+    with_day_keys_last,
+)
 from tidelake.operators.nested import quote
 from tidelake.sources.headers import with_first_lines
 from tidelake.sources.streams import csv_table_scan, file_paths
@@ -30,6 +38,7 @@ RUN_FIELD = T.StructField(RUN, T.LongType())
 DAYS_SCHEMA = "year string, month string, day string, run bigint"
 MANIFEST_SCHEMA = "file_path string, published_at timestamp, run bigint"
 PURGED_SCHEMA = "db_item_key string, through_ms bigint"
+ADDED_SCHEMA = "position int, attribute string, tag string"
 #: Read options under which a missing file is an error.
 EVERY_FILE = {"ignoreMissingFiles": "false"}
 #: Table property with the last run whose days are registered.
@@ -257,6 +266,35 @@ def read_published(spark: SparkSession, published: str, schema: T.StructType) ->
     return _all_runs(spark, published, schema).where(F.concat_ws("/", *DAY_KEYS, RUN).isin(current)).drop(RUN)
 
 
+# ------------------------------------------------------------------ added columns
+
+
+def added_columns(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """The (attribute, tag) pairs that the history table of a lake has gained as columns, in file order."""
+    return [(row.attribute, row.tag) for row in _rows_so_far(spark, path, ADDED_SCHEMA).orderBy("position").collect()]
+
+
+def add_column(spark: SparkSession, path: str, attribute: str, tag: str = "S") -> list[tuple[str, str]]:
+    """Record in ``path`` that the history table gains the entry attribute ``attribute`` as its last data column.
+
+    The ingest, publishing and the registered table follow this record from
+    their next run on. Files written before end without the column and are
+    read as null there, so none is rewritten. An attribute that was added
+    before is not added again. Returns all added columns.
+    """
+    added = added_columns(spark, path)
+    if (attribute, tag) in added:
+        return added
+    taken = {name.lower() for name in (*LAUNCH_ENTRIES_DATA_COLUMNS, *DAY_KEYS, *[name for name, _ in added])}
+    if attribute.lower() in taken:
+        raise ValueError(f"the table already has a column {attribute}")
+    if tag not in TAG_TYPES or DECLARED_TAGS.get(attribute, tag) != tag:
+        raise ValueError(f"attribute {attribute} cannot be read under the tag {tag}")
+    row = spark.createDataFrame([(len(added) + 1, attribute, tag)], ADDED_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(path)
+    return [*added, (attribute, tag)]
+
+
 # ------------------------------------------------------------------ catalog
 
 
@@ -286,7 +324,9 @@ def register_table(spark: SparkSession, database: str, name: str, schema: T.Stru
     """Declare ``database`` and an external day-partitioned CSV table over ``location``, if missing.
 
     Columns bind to files by position; the header line of every file is
-    skipped; year, month and day are string partition keys.
+    skipped; year, month and day are string partition keys. A table declared
+    earlier gains the data columns that ``schema`` has after its own; its
+    partitions stay registered.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}")
     data = [f for f in schema.fields if f.name not in DAY_KEYS]
@@ -297,6 +337,10 @@ def register_table(spark: SparkSession, database: str, name: str, schema: T.Stru
         f"OPTIONS ({_table_options()}) PARTITIONED BY ({', '.join(quote(k) for k in DAY_KEYS)}) "
         f"LOCATION '{_escape(location)}'"
     )
+    known = [c.name for c in spark.catalog.listColumns(f"{quote(database)}.{quote(name)}") if not c.isPartition]
+    if len(data) > len(known) and [f.name for f in data[: len(known)]] == known:
+        new = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in data[len(known) :])
+        spark.sql(f"ALTER TABLE {quote(database)}.{quote(name)} ADD COLUMNS ({new})")
 
 
 def registered_columns(spark: SparkSession, database: str, tables) -> DataFrame:

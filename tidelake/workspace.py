@@ -52,6 +52,9 @@ class LakePaths:
     def purged(self, table: str) -> str:
         return f"{self.root}/purged/{table}"
 
+    def added_columns(self, table: str) -> str:
+        return f"{self.root}/added_columns/{table}"
+
     def landing(self, name: str) -> str:
         return f"{self.root}/landing/{name}"
 
