@@ -69,6 +69,18 @@ def test_gaps_in_the_history(spark):
     assert rows == {("late", 1, "5", None, "starts_late"), ("lost", 2, "7", "6", "mismatch"), ("lost", 3, "8", "7", "mismatch")}
 
 
+def test_gaps_compare_numbers_as_written(spark):
+    a, b, c = (_image("A", size={"L": [{"N": number}, "1.10"]}) for number in ("number 1.10", "number 1.1", "1.10"))
+    records = _changes(spark, [
+        ("same", "1", "INSERT", None, a), ("same", "2", "REMOVE", a, None),
+        ("digits", "3", "INSERT", None, a), ("digits", "4", "REMOVE", b, None),
+        ("text", "5", "INSERT", None, a), ("text", "6", "REMOVE", c, None),
+    ])
+    bare = F.regexp_replace(F.col("data").cast("string"), '"number ([0-9.]+)"', "$1")
+    rows = reports.change_history_gaps(records.withColumn("data", bare.cast("binary"))).collect()
+    assert {(r.db_item_key, r.finding) for r in rows} == {("digits", "mismatch"), ("text", "mismatch")}
+
+
 def _requests(spark, tables):
     for row in spark.read.parquet(f"{tables}/request_logs.parquet").select("kafka_ts", "payload").collect():
         line = B.log_line(row.payload)

@@ -53,6 +53,19 @@ def _is_object_with_repeats(text: Column) -> Column:
     return text.rlike(STRICT_CHARACTERS) & alone & followed
 
 
+#: What stands before the next number of a JSON text, strings as a whole, and that number.
+NEXT_NUMBER = r"""\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)"""
+
+
+def numbers_as_written(text) -> Column:
+    """JSON text with every number turned into a string of its digits, so that ``1.10`` and ``1.1`` stay different.
+
+    Spark's JSON functions write numbers anew. The string starts with U+FFFF,
+    which Unicode reserves, so it equals no string of the text itself.
+    """
+    return F.regexp_replace(_col(text), NEXT_NUMBER, '$1"\uffff$2"')
+
+
 def parse_json_object(text, schema, options: dict | None = None) -> Column:
     """``from_json`` of ``text`` when it is one complete JSON object, else null.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelake.functions.dates import date_text_day_keys, epoch_ms_date, epoch_ms_day_keys
-from tidelake.functions.json import is_json_object, parse_json_object
+from tidelake.functions.json import is_json_object, numbers_as_written, parse_json_object
 from tidelake.functions.numbers import digits_order_key, epoch_ms_long
 from tidelake.functions.text import decode_payload, strip_control_chars
 from tidelake.layouts import DECLARED_TAGS, DEFAULT_USER_HEADER, LOG_FIELDS, PLAIN_ATTRIBUTES, image_schema
@@ -177,15 +177,15 @@ def entry_state_history(records: DataFrame) -> DataFrame:
     )
 
 
-def _image_digest(name: str) -> Column:
-    """SHA-256 of a row image whatever the order of its names and the white space between them; null without an image.
+def _image_digest(text: str, name: str) -> Column:
+    """SHA-256 of a row image of the envelope in column ``text``, whatever the order of its names and the white space between them; null without an image.
 
     A variant keeps names sorted. It refuses objects that repeat a name;
     those compare by their text.
     """
-    text, path = decode_payload("data"), f"$.dynamodb.{name}"
-    image = F.to_json(F.variant_get(F.try_parse_json(text), path, "variant"))
-    image = F.when(F.try_parse_json(text).isNull(), F.get_json_object(text, path)).otherwise(image)
+    path = f"$.dynamodb.{name}"
+    image = F.to_json(F.variant_get(F.try_parse_json(F.col(text)), path, "variant"))
+    image = F.when(F.try_parse_json(F.col(text)).isNull(), F.get_json_object(text, path)).otherwise(image)
     return F.sha2(F.nullif(image, F.lit("null")), 256)
 
 
@@ -193,9 +193,11 @@ def change_history_gaps(records: DataFrame) -> DataFrame:
     """Events whose old image is not the state that the entry's previous event left: changes in between are missing.
 
     ``finding`` is starts_late for an entry's first event and mismatch for any
-    other. Images are compared by digest, so they do not travel.
+    other. Images are compared by digest, so they do not travel; numbers are
+    equal only if they are written alike.
     """
-    digests = records.select("*", _image_digest("OldImage").alias("before"), _image_digest("NewImage").alias("after"))
+    texts = computed_once(records, numbers_as_written(decode_payload("data")), "_text", records.columns)
+    digests = texts.select(*records.columns, _image_digest("_text", "OldImage").alias("before"), _image_digest("_text", "NewImage").alias("after"))
     by_version = Window.partitionBy("db_item_key").orderBy("version")
     left = F.when(F.col("eventName") != "REMOVE", F.col("after"))
     events = entry_events(digests, keep=("before", "after")).withColumn("left", left).select(
