@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from tidelake.layouts import launch_entries_schema, waf_entries_schema, with_added_attributes
 from tidelake.operators.inference import CORRUPT_RECORD, infer_json_schema, json_rows, leaves_frame
-from tidelake.plans import ingest, lake, reports
+from tidelake.plans import erasure, ingest, lake, reports
 from tidelake.plans.changes import change_transform
 from tidelake.sources.streams import change_payloads, csv_table_scan, table_stream
 from tidelake.streaming.sinks import partitioned_csv_sink
@@ -497,6 +497,19 @@ def expired_raw_files(spark: SparkSession, folder: str, older_than: dt.timedelta
     return zones[0].unionByName(zones[1])
 
 
+def clean_copies_without(
+    spark: SparkSession, tables: str, folder: str, members: list[str]
+) -> tuple[DataFrame, list[tuple[str, str | None]]]:
+    """Raw rows per table and day that go and stay when ``members`` are erased from the lake in ``folder``, and the files to replace.
+
+    The store's owner puts each copy in its file's place, and deletes files
+    without a copy (see ``erasure.write_clean_copies``).
+    """
+    paths = LakePaths(folder)
+    stored = [erasure.StoredTable(x, paths.raw(x), paths.published(x), schema) for x, schema in lake_schemas(spark, tables, paths).items()]
+    return erasure.write_clean_copies(spark, *stored, members, new_run_folder(spark, "erasure"))
+
+
 def discover_partitions(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Registered day partitions of both tables after landing, publishing and discovery."""
     _, db = landed_lake(spark, tables, "discover_partitions", folder)
