@@ -139,6 +139,22 @@ def test_quality_counts_and_verdict(docs):
         assert row.kept == (not row.base_failed and row.lang != "en")
 
 
+def test_bands_come_from_all_good_documents(spark):
+    sizes, good = {"en": 30_000, "de": 250, "xx": 150}, []
+    for lang, size in sizes.items():
+        good += [(len(good) + i, lang, 60, 0, 1 + i / size, 0.0, i % 7 / 7) for i in range(size)]
+    others = [(-1, "en", 60, 0, 99.0, 1.0, 99.0), (-2, "en", 3, 0, 99.0, 1.0, 99.0), (None, "en", 60, 0, 99.0, 1.0, 99.0)]
+    names = ["doc_id", "lang", "n_words", "n_repeat_words", *quality.MEASURES]
+    measured = spark.createDataFrame(pa.Table.from_arrays([pa.array(x) for x in zip(*good, *others)], names=names))
+    labels = measured.selectExpr("doc_id", "if(doc_id = -1, 0, 1) AS quality")
+    bands = quality.fit_bands(measured, labels.union(labels))
+    assert set(bands) == {None, "en", "de"}
+    for lang, band in bands.items():
+        for place, (low, high) in enumerate(band):
+            want = np.percentile([row[4 + place] for row in good if lang in (None, row[1])], [100 * quality.TAIL, 100 - 100 * quality.TAIL])
+            assert want[0] - 1.01e-4 <= low <= want[0] and want[1] <= high <= want[1] + 1.01e-4
+
+
 def test_token_entropy_does_not_grow_with_length():
     assert quality.entropy(np.arange(64)) == quality.entropy(np.arange(1000)) == 6
     assert quality.entropy(np.zeros(64)) == quality.entropy(np.zeros(1000)) == quality.entropy(np.empty(0)) == 0
