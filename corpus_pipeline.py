@@ -24,9 +24,9 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, judged by bands from the labelled documents among them."""
-    vocabulary = tokenizer_file("piece_bpe_32k.model")
-    bands = quality.fit_bands(quality.measure(docs, vocabulary), table(spark, sf_dir, "labels"))
-    return quality.judge(docs, vocabulary, bands).filter("kept").select(*docs.columns)
+    measured = stored(quality.measure(docs, tokenizer_file("piece_bpe_32k.model")), new_run_folder(spark, "quality"))
+    bands = quality.fit_bands(measured, table(spark, sf_dir, "labels"))
+    return quality.judge_measured(measured, bands).filter("kept").select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
