@@ -37,6 +37,12 @@ def test_extract_log_field_semantics(spark):
     assert out[6].status == "6"
 
 
+def test_extract_log_field_never_goes_on_to_a_later_key(spark):
+    lines = ["x(1\r), x(2)", "x(1 x(2)", "x(1\r x(2)", "x(", "x()"]
+    df = spark.createDataFrame([(line,) for line in lines], "l string")
+    assert [row.x for row in df.select(extract_log_field("l", "x").alias("x")).collect()] == ["", "1 x(2", "", "", ""]
+
+
 def test_strip_control_chars_idempotent(spark):
     df = spark.createDataFrame([("a\nb\tc\r d",), (None,)], "s string")
     once = df.select(strip_control_chars("s").alias("s"))

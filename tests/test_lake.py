@@ -4,6 +4,7 @@ import datetime as dt
 import glob
 import gzip
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -191,3 +192,11 @@ def test_merged_days_have_the_fewest_files(spark, small):
         assert row.files == -(-row.n // 5) and row.most <= 5
     assert _sorted(lake.read_published(spark, published, schema)) == before and running.count() == len(before)
     assert lake.merge_days(spark, published, schema, max_rows=5) == []
+
+
+def test_both_tables_land_side_by_side(spark, small, monkeypatch):
+    meet = threading.Barrier(2, timeout=30)
+    for name in ("ingest_changes", "ingest_requests"):
+        monkeypatch.setattr(jobs, name, lambda *_: meet.wait())
+    monkeypatch.setattr(jobs, "refresh", lambda *_: None)
+    jobs.landed_lake(spark, small, "test_side_by_side")
