@@ -69,6 +69,22 @@ def test_packing(docs):
         assert [at for at, _ in members] == [0, *np.cumsum([size for _, size in members])[:-1]] and sum(members[-1]) <= 64
 
 
+def test_full_pieces_are_not_held():
+    read = []
+
+    def batches():
+        for number in range(3):
+            read.append(number)
+            yield pa.RecordBatch.from_pydict({"length": pa.array([10, 4, 10, None, 6], pa.int64())})
+
+    got = packing.placed(batches(), 10, "length", 7)
+    assert next(got).to_pydict() == {"length": [10, 10], "sequence_id": [7, 8], "offset": [0, 0]} and read == [0]
+    filled = collections.Counter()
+    for row in (row for batch in got for row in batch.to_pylist()):
+        filled[row["sequence_id"]] += row["length"] or 0
+    assert list(filled.values()) == [10] * 7
+
+
 def test_local_search_empties_sequences():
     lengths = np.array([4, 3, 3, 4, 3, 3])
     bins = [[0, 1], [2, 3], [4], [5]]

@@ -14,15 +14,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelake.llm.text import blocks
+from tidelake.llm.text import BLOCK_BYTES, blocks
 from tidelake.llm.tokens import encoder, release
 
 #: Pieces that are packed together. A group wastes less than one sequence where short pieces abound.
 GROUP_PIECES = 20_000
+#: Rows that are looked at and handed on together; with their ids they take a few megabytes.
+SLICE_ROWS = 1_000
 
 
 def token_pieces(
@@ -39,7 +42,7 @@ def token_pieces(
     names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", BLOCK_BYTES // 2 if with_ids else BLOCK_BYTES):  # ids to keep take memory, too
             ids, bounds = encoder(vocabulary).encode(block.column("text"))
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
             bounds = bounds + np.arange(len(bounds))
@@ -69,33 +72,50 @@ def pack(items: DataFrame, expected: int, capacity: int, length: str = "length")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release()
-        sequence = TaskContext.get().partitionId() << 32
-        for group in _groups(batches):
-            lengths = np.nan_to_num(group.column(length).to_numpy(), nan=0).astype(np.int64)
-            bins = best_fit(lengths, capacity)
-            search(bins, lengths, capacity)
-            ids, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
-            for members in bins:
-                if members:
-                    ids[members] = sequence
-                    offsets[members] = np.cumsum(lengths[members]) - lengths[members]
-                    sequence += 1
-            yield from group.append_column("sequence_id", pa.array(ids)).append_column("offset", pa.array(offsets)).to_batches()
+        return placed(batches, capacity, length, TaskContext.get().partitionId() << 32)
 
     schema = items.schema.add("sequence_id", "long").add("offset", "long")
     return items.repartition(max(1, expected // GROUP_PIECES)).mapInArrow(place, schema)
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def placed(batches: Iterator[pa.RecordBatch], capacity: int, length: str, sequence: int) -> Iterator[pa.RecordBatch]:
+    """The rows with their places in sequences numbered from ``sequence``.
+
+    A row of full length is a sequence by itself and handed on at once. Only
+    shorter ones are held, until their group is complete.
+    """
     held, rows = [], 0
     for batch in batches:
-        held.append(batch)
-        rows += batch.num_rows
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            part = batch.slice(start, SLICE_ROWS)
+            full = pc.fill_null(pc.equal(part.column(length), capacity), False)
+            alone = part.filter(full)
+            if alone.num_rows:
+                yield from _with_places(pa.Table.from_batches([alone]), np.arange(sequence, sequence + alone.num_rows), np.zeros(alone.num_rows, np.int64))
+                sequence += alone.num_rows
+            held.append(part.filter(pc.invert(full)))
+            rows += held[-1].num_rows
         if rows >= 2 * GROUP_PIECES:
-            yield pa.Table.from_batches(held)
+            yield from _pack_group(pa.Table.from_batches(held), capacity, length, sequence)
+            sequence += rows
             held, rows = [], 0
     if rows:
-        yield pa.Table.from_batches(held)
+        yield from _pack_group(pa.Table.from_batches(held), capacity, length, sequence)
+
+
+def _pack_group(group: pa.Table, capacity: int, length: str, sequence: int) -> Iterator[pa.RecordBatch]:
+    lengths = np.nan_to_num(group.column(length).to_numpy(), nan=0).astype(np.int64)
+    bins = best_fit(lengths, capacity)
+    search(bins, lengths, capacity)
+    ids, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
+    for number, members in enumerate(filter(None, bins), sequence):
+        ids[members] = number
+        offsets[members] = np.cumsum(lengths[members]) - lengths[members]
+    return _with_places(group, ids, offsets)
+
+
+def _with_places(rows: pa.Table, ids: np.ndarray, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
+    yield from rows.append_column("sequence_id", pa.array(ids)).append_column("offset", pa.array(offsets)).to_batches()
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:

@@ -10,6 +10,7 @@ its pieces with numpy. The result equals that of encoding the whole text at once
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 import os
 from itertools import chain
@@ -176,3 +177,6 @@ def release() -> None:
     """Free what the last encoder remembers, for tasks that need the worker's memory otherwise."""
     _encoders.clear()
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the C library keeps freed blocks, too
+    if trim:
+        trim(0)
