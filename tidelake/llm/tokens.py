@@ -1,11 +1,15 @@
 """Token ids of whole texts, encoding every distinct piece of text only once.
 
 A text is cut at places where no token can reach across: before white space,
-and between an ASCII letter and punctuation. Sentencepiece models put a space
+and between a Latin letter and punctuation. Sentencepiece models put a space
 before every text they encode, so for them a text is cut at single spaces only,
 which are left out. Each distinct piece is encoded by the tokenizer library the
 first time a worker meets it; the ids of a text are then gathered from those of
 its pieces with numpy. The result equals that of encoding the whole text at once.
+
+Most pieces are a single word of Latin letters. Normalizing and splitting such a
+short text takes the tokenizers library longer than its model needs for the ids,
+so these words go to the model as the library would spell them.
 """
 
 from __future__ import annotations
@@ -13,7 +17,10 @@ from __future__ import annotations
 import ctypes
 import hashlib
 import os
-from itertools import chain
+import re
+import string
+from collections.abc import Callable
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +36,15 @@ SPACE, LETTER, PUNCTUATION = 1, 2, 4
 KIND = np.zeros(256, np.uint8)
 KIND[[9, 10, 11, 12, 13, 32]] = SPACE
 KIND[[*range(65, 91), *range(97, 123)]] = LETTER
-KIND[list(b".,;:!?")] = PUNCTUATION
+KIND[list(b'.,;:!?"()#$%&*')] = PUNCTUATION
+#: Second bytes of the letters U+00C0 to U+00FF in UTF-8, whose first byte is 0xC3.
+ACCENTED = np.zeros(256, bool)
+ACCENTED[0x80:0xC0] = True
+ACCENTED[[0x97, 0xB7]] = False  # the signs for times and divided by
+
+#: Letters that the words given straight to a model consist of.
+LETTERS = string.ascii_letters + "".join(chr(0xC0 + i) for i in range(64) if ACCENTED[0x80 + i])
+WORD = re.compile(f"([ \\n]?)([{LETTERS}]+)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -56,6 +71,7 @@ def piece_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     if len(data) > 3 and (data >= 0x80).any():
         cut[2:] &= ~((data[:-2] == 0xC2) & ((data[1:-1] == 0x85) | (data[1:-1] == 0xA0)))
         cut[3:] &= ~((data[:-3] >= 0xE1) & (data[:-3] <= 0xE3))
+        before[2:][(data[:-2] == 0xC3) & ACCENTED[data[1:-1]]] = LETTER
     cut |= (kind == PUNCTUATION) & (before == LETTER)
     cut[text_starts[text_starts < len(data)]] = True
     return np.flatnonzero(cut)
@@ -74,6 +90,50 @@ def lone_spaces(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     return lone
 
 
+def word_spelling(tokenizer) -> tuple[dict[str, str], dict[int, str]] | None:
+    """How the tokenizer spells a word for its model: what it puts for white space before it, and for each letter.
+
+    None if it does not take each word of ``LETTERS`` as a whole, letter by letter.
+    """
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if not tokenizer.pre_tokenizer or not all(content.strip(LETTERS + " \n") for content in added):
+        return None
+
+    def spelled(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    letters = {ord(letter): "".join(spelled(letter)) for letter in LETTERS}
+    word = (2 * LETTERS).translate(letters)
+    if spelled(2 * LETTERS) != [word]:
+        return None
+    spaced = {space: spelled(space + 2 * LETTERS) for space in ("", " ", "\n")}
+    return {space: words[0].removesuffix(word) for space, words in spaced.items() if len(words) == 1 and words[0].endswith(word)}, letters
+
+
+def library_ids(tokenizer) -> Callable[[list[str]], list[list[int]]]:
+    """A function from pieces of text to the ids that this tokenizer of the tokenizers library gives them."""
+
+    def whole(texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    spelling = word_spelling(tokenizer)
+    if not spelling:
+        return whole
+    (spaces, letters), tokenize = spelling, tokenizer.model.tokenize
+
+    def ids(texts: list[str]) -> list[list[int]]:
+        found = [WORD.fullmatch(text) for text in texts]
+        words = [match and match[1] in spaces for match in found]
+        others = iter(whole([text for text, word in zip(texts, words) if not word]))
+        return [
+            [token.id for token in tokenize(spaces[match[1]] + match[2].translate(letters))] if word else next(others)
+            for match, word in zip(found, words)
+        ]
+
+    return ids
+
+
 class PieceEncoder:
     """Ids of texts by a vocabulary file of the tokenizers library (JSON) or of sentencepiece (model)."""
 
@@ -83,8 +143,7 @@ class PieceEncoder:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             from tokenizers import Tokenizer
 
-            tokenizer = Tokenizer.from_str(vocabulary.decode())
-            self._encode = lambda texts: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            self._encode = library_ids(Tokenizer.from_str(vocabulary.decode()))
         else:
             from sentencepiece import SentencePieceProcessor
 
@@ -118,10 +177,11 @@ class PieceEncoder:
         if self._held > REMEMBERED_BYTES:
             self._forget()
         known = self._rows
-        new = [piece for piece in pieces if piece not in known and len(piece) <= LONGEST_REMEMBERED]
+        rows = np.fromiter(map(known.get, pieces, repeat(-1)), np.int64, len(pieces))
+        new = [i for i in np.flatnonzero(rows < 0).tolist() if len(pieces[i]) <= LONGEST_REMEMBERED]
         if new:
-            self._remember(new)
-        rows = np.fromiter((known.get(piece, -1) for piece in pieces), np.int64, len(pieces))
+            rows[new] = np.arange(len(known), len(known) + len(new))
+            self._remember([pieces[i] for i in new])
         first, last = self._ends[rows], self._ends[rows + 1]
         long = np.flatnonzero(rows < 0)
         if not len(long):
@@ -153,7 +213,7 @@ class PieceEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and the offset of each text plus the end. Null counts as empty."""
         pieces, bounds = self.cut(texts)
-        ids, first, last = self._ids_of(pieces.dictionary.to_pylist())
+        ids, first, last = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
         rows = pieces.indices.to_numpy()
         first, last = first[rows], last[rows]
         ends = np.append(0, np.cumsum(last - first))
